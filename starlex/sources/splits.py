@@ -1,0 +1,15 @@
+"""Parallelism for inputs that Spark cannot split."""
+
+from pyspark.sql import DataFrame
+
+
+def spread(scan: DataFrame, *ids: str) -> DataFrame:
+    """Deal a scan's rows to all cores if it has far fewer splits, as a few gzip files have.
+
+    Tokenising costs much more than this shuffle. A large input has enough splits and is returned
+    as it is. Hashing ``ids`` that identify a row spares the sort that dealing in turn needs.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, *ids)
