@@ -1,0 +1,161 @@
+"""The command line: one subcommand per job."""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from starlex import defaults
+from starlex.jobs.category_report import run_category_report
+from starlex.jobs.ingest import run_ingest
+from starlex.jobs.rating_words import run_rating_words
+from starlex.jobs.refresh import ReportInputs, run_refresh
+from starlex.jobs.word_count import run_word_count
+from starlex.operators.stop_list import StopList
+from starlex.plans.directory import all_queries
+from starlex.session import build_session
+from starlex.sinks.line_files import write_lines
+from starlex.sinks.output import Output
+from starlex.sources.collections import Collection, read_products, read_reviews
+from starlex.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
+from starlex.sources.text_files import MissingInputError
+from starlex.sources.views import query_views
+
+_EXPORTS = {"reviews": REVIEW_EXPORT, "products": PRODUCT_EXPORT}
+_COLLECTION_HELP = "a Parquet path, or format=NAME[,path=PATH][,OPTION=VALUE...]"
+
+
+def collection(text: str) -> Collection:
+    """Parse a collection argument."""
+    if not text.startswith("format="):
+        return Collection(text)
+    options = dict(setting.split("=", 1) for setting in text.split(","))
+    return Collection(options.pop("path", None), options.pop("format"), options)
+
+
+def _word_count(args: Namespace) -> None:
+    """Report the most frequent words of plain or compressed text files."""
+    print(run_word_count(build_session(), args.corpus, args.stop_file, args.output, args.top))
+
+
+def _rating_words(args: Namespace) -> None:
+    """Report the most frequent review words under each star rating."""
+    print(run_rating_words(build_session(), args.reviews, args.stop_file, args.output, args.top))
+
+
+def _category_report(args: Namespace) -> None:
+    """Report the best-rated products of each category."""
+    report = run_category_report(
+        build_session(),
+        args.reviews,
+        args.products,
+        args.output,
+        args.category or defaults.CATEGORIES,
+        args.min_reviews,
+        args.legacy,
+    )
+    print(report)
+
+
+def _refresh(args: Namespace) -> None:
+    """Write all eight reports; repeat the run id to resume after a stop."""
+    inputs = ReportInputs(args.books, args.dialogue, args.stop_file, args.reviews, args.products)
+    run_refresh(build_session(), inputs, args.output, args.run_id).orderBy("report").show()
+
+
+def _ingest(args: Namespace) -> None:
+    """Turn a JSON-lines export into a typed table, setting broken lines aside."""
+    print(run_ingest(build_session(), args.export, _EXPORTS[args.kind], args.output))
+
+
+def _sql(args: Namespace) -> None:
+    """Answer an SQL statement over the views items (reviews) and metadata (products)."""
+    spark = build_session()
+    reviews, products = read_reviews(spark, args.reviews), read_products(spark, args.products)
+    _deliver(query_views(reviews, products, args.statement), args.output)
+
+
+def _query(args: Namespace) -> None:
+    """Run a ready-made query on a data folder."""
+    _deliver(all_queries()[args.name](build_session(), args.data_dir), args.output)
+
+
+def _queries(_: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in all_queries().items():
+        print(f"{name}: {query.__doc__}")
+
+
+def _english_stop_file(args: Namespace) -> None:
+    """Write the standard English stop file."""
+    spark = build_session()
+    with Output(spark, args.output).publishing() as path:
+        print(write_lines(StopList.english(spark).entries, "entry", path))
+
+
+def _current(args: Namespace) -> None:
+    """Print where the current content of an output folder is."""
+    print(Output(build_session(), args.output).path())
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
+        result.show(truncate=60)
+    else:
+        destination = Output(result.sparkSession, output)
+        destination.write_table(result)
+        print(destination.path())
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser("starlex", description="Word and rating analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Callable[[Namespace], None], *positionals: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run, fail=command.error)
+        for positional in positionals:
+            if positional in ("reviews", "products"):
+                command.add_argument(positional, type=collection, help=_COLLECTION_HELP)
+            else:
+                command.add_argument(positional)
+        return command
+
+    command = add("word-count", _word_count, "corpus", "stop_file", "output")
+    command.add_argument("--top", type=int, default=defaults.CORPUS_TOP_WORDS)
+
+    command = add("rating-words", _rating_words, "reviews", "stop_file", "output")
+    command.add_argument("--top", type=int, default=defaults.RATING_TOP_WORDS)
+
+    command = add("category-report", _category_report, "reviews", "products", "output")
+    command.add_argument("--category", action="append", help="may be given several times")
+    command.add_argument("--min-reviews", type=int, default=defaults.MIN_REVIEWS)
+    command.add_argument("--legacy", action="store_true", help="reproduce old reports' quirks")
+
+    inputs = ("books", "dialogue", "stop_file", "reviews", "products")
+    add("refresh", _refresh, *inputs, "output").add_argument("--run-id", required=True)
+
+    command = add("ingest", _ingest, "export", "output")
+    command.add_argument("--kind", choices=_EXPORTS, required=True)
+
+    table_help = "store the whole result here instead of printing its first rows"
+    add("sql", _sql, "reviews", "products", "statement").add_argument("--output", help=table_help)
+
+    command = add("query", _query)
+    command.add_argument("name", choices=all_queries(), metavar="name")
+    command.add_argument("data_dir")
+    command.add_argument("--output", help=table_help)
+
+    add("queries", _queries)
+    add("english-stop-file", _english_stop_file, "output")
+    add("current", _current, "output")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. A missing argument or input ends with a usage error and exit status 2."""
+    args = build_parser().parse_args(argv)
+    try:
+        args.run(args)
+    except (MissingInputError, FileNotFoundError) as error:
+        args.fail(str(error))

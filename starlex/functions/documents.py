@@ -15,22 +15,24 @@ _NUMERIC_TYPE = "^(BIGINT|DECIMAL|DOUBLE)"
 def json_object(line: Column | str, *fields: str) -> Column:
     """A struct of the named top-level fields, or null unless the line is exactly one JSON object.
 
-    Spark's parser stops after the first value and so accepts ``{...} junk``. The line is therefore
-    parsed as the first element of a list whose second element, a checksum, must be reached too.
+    Spark's parser stops after the first value, so it accepts ``{...} junk``, and it goes on after a
+    syntax error inside a declared field. The line is therefore first skimmed with none of its
+    fields declared, as the first element of a list whose second, a checksum, must be reached too.
     """
     checksum = F.xxhash64(line)
     listed = F.concat(
         F.lit("["), line, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]")
     )
-    declared = ", ".join(f"`{field}`: variant" for field in fields)
-    parsed = F.from_json(listed, f"array<struct<{declared}, _checksum: variant>>", _STRICT)
+    skimmed = F.from_json(listed, "array<struct<_checksum: bigint>>", _STRICT)
 
-    def only_object(values: Column) -> Column:
-        reached = F.get(values, 1)["_checksum"].try_cast("bigint") == checksum
-        return F.when((F.size(values) == 2) & reached, F.get(values, 0))
+    def holds_one_object(values: Column) -> Column:
+        reached = F.get(values, 1)["_checksum"] == checksum
+        return (F.size(values) == 2) & F.get(values, 0).isNotNull() & reached
 
-    # Passing the list through a lambda parses it once, however often it is inspected.
-    return F.transform(F.array(parsed), only_object)[0]
+    # Passing the list through a lambda skims it once, however often it is inspected.
+    valid = F.exists(F.array(skimmed), holds_one_object)
+    declared = ", ".join(f"`{field}` variant" for field in fields)
+    return F.when(valid, F.from_json(line, declared, _STRICT))
 
 
 def json_string(value: Column) -> Column:

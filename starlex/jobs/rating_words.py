@@ -11,7 +11,7 @@ from starlex.operators.words import count_words
 from starlex.sinks.output import Output
 from starlex.sinks.reports import Report, write_rating_reports
 from starlex.sources.collections import Collection, read_reviews
-from starlex.sources.splits import spread
+from starlex.operators.parallelism import spread
 from starlex.sources.text_files import read_stop_file
 
 

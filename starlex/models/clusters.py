@@ -1,9 +1,10 @@
 """Clusters of products whose reviews use a similar mix of words."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.defaults import MIN_REVIEWS
@@ -18,30 +19,25 @@ _ATTEMPTS = 10
 _MAX_PASSES = 100
 
 
-def _length(vector: Column) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
-
-
 def word_profiles(
     reviews: DataFrame, stop_list: StopList, words: int = 500, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
-    """``(asin, profile)``: well-reviewed products' counts of the commonest words, at length 1."""
+    """``(asin, features)``: well-reviewed products' counts of the commonest words, at length 1."""
     listed = vocabulary(count_words(reviews, "review_text", stop_list), words)
     counts = count_tokens(reviews_of_well_reviewed(reviews, min_reviews), "review_text", ["asin"])
     slots = F.str_to_map(F.lit(",".join(listed)))
     # Going through shares gives proportional counts bit-identical profiles.
     shares = F.map_zip_with(slots, "counts", lambda _, __, n: F.zeroifnull(n) / F.col("total"))
-    return (
+    mixes = (
         only_words(counts, listed)
         .groupBy("asin")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("word", "count"))).alias("counts"),
             F.sum("count").alias("total"),
         )
-        .select("asin", F.map_values(shares).alias("shares"))
-        .withColumn("length", _length(F.col("shares")))
-        .select("asin", F.transform("shares", lambda x: x / F.col("length")).alias("profile"))
+        .select("asin", array_to_vector(F.map_values(shares)).alias("shares"))
     )
+    return Normalizer(inputCol="shares", outputCol="features").transform(mixes).drop("shares")
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 8) -> DataFrame:
@@ -49,18 +45,19 @@ def cluster_profiles(profiles: DataFrame, k: int = 8) -> DataFrame:
 
     All ``k`` clusters are used, unless there are fewer distinct profiles.
     """
-    points = materialize(profiles.withColumn("features", array_to_vector("profile")))
+    points = materialize(profiles)
     assigned = _assign(points, k)
     mean = vector_to_array(Summarizer.mean(F.col("features")))
     centres = assigned.groupBy("cluster").agg(mean.alias("centre"))
-    distance = _length(F.zip_with("profile", "centre", lambda x, y: x - y))
+    squares = F.zip_with(vector_to_array("features"), "centre", lambda x, y: (x - y) * (x - y))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return assigned.join(F.broadcast(centres), "cluster").select(
         "asin", "cluster", distance.alias("distance")
     )
 
 
 def _assign(points: DataFrame, k: int) -> DataFrame:
-    points = points.withColumn("shape", F.xxhash64("profile"))
+    points = points.withColumn("shape", F.xxhash64("features"))
     shapes, totals = materialize_with(
         top_k(points.select("shape").distinct(), k + 1, ["shape"]), shapes=F.count("*")
     )

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +23,9 @@ def with_polarity(reviews: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, size: int) -> DataFrame:
-    """Hash ``words`` into a vector of length 1, so that a long review weighs as much as a short."""
-    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=size).transform(rows)
-    return Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
+    """Mark which of ``size`` hash buckets each row's ``words`` fall into."""
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=size, binary=True)
+    return hasher.transform(rows)
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,12 @@ class PolarityModel:
 
     @classmethod
     def fit(
-        cls, reviews: DataFrame, stop_list: StopList, features: int = 1 << 17, passes: int = 20
+        cls,
+        reviews: DataFrame,
+        stop_list: StopList,
+        features: int = 1 << 17,
+        penalty: float = 3.0,
+        passes: int = 20,
     ) -> "PolarityModel":
         """Learn from reviews ``with_polarity``.
 
@@ -48,7 +53,7 @@ class PolarityModel:
         examples = _with_features(examples.select("label", "words").union(prior), features)
         examples, totals = materialize_with(examples.select("label", "features"), rows=F.count("*"))
         learner = LogisticRegression(
-            regParam=1 / totals["rows"], standardization=False, maxIter=passes
+            regParam=penalty / totals["rows"], standardization=False, maxIter=passes
         )
         return cls(learner.fit(examples))
 

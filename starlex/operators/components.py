@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.operators.joins import lookup
-from starlex.scratch import materialize, materialize_with
+from starlex.scratch import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,8 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b")
     merges = []
     for seed in count():
-        edges, totals = materialize_with(edges, edges=F.count("*"))
-        if merges and not totals["edges"]:
+        edges = store(edges)
+        if merges and edges.isEmpty():
             break
         merges.append(materialize(_merge_targets(edges, seed)))
         edges = _contract(edges, merges[-1])

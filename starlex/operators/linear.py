@@ -4,45 +4,54 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.operators.joins import HotKeySplit, measure
 from starlex.scratch import materialize_with
+from starlex.operators.parallelism import spread
 
-_VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image")
+JoinCouplings = Callable[[DataFrame], DataFrame]
+
+_VECTORS = ("diagonal", "solution", "residual", "direction", "direction_image", "image")
+_SCALED_RESIDUAL = "residual / diagonal"
 
 
 class ConvergenceError(RuntimeError):
-    """An iteration did not reach its tolerance within the allowed number of passes."""
+    """An iteration did not reach its goal within the allowed number of passes."""
 
 
 def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-10, max_passes: int = 2000
+    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-9, max_passes: int = 2000
 ) -> DataFrame:
     """Solve ``A x = target`` for a symmetric positive definite ``A``, adding ``solution``.
 
     ``equations`` has one row ``(node, diagonal, target, ...)`` per unknown. ``couplings`` holds the
     other entries of ``A`` as ``(node, other, coefficient)``, in both directions, and should be
-    cheap to read again. The iteration ends when the residual has shrunk by ``tolerance``.
+    materialized. The iteration ends when the residual has shrunk by ``tolerance``.
 
     This is the conjugate gradient method with a diagonal preconditioner, arranged as by
     Chronopoulos and Gear (1989) so that a pass is one join, one aggregation and one checkpoint,
     during which both inner products are taken.
     """
     equations, small = measure(equations)
-    zero = F.lit(0.0)
-    state = equations.select("node", "diagonal", zero, "target", zero, zero).toDF("node", *_VECTORS)
-    scaled = F.col("residual") / F.col("diagonal")
+    state = equations.selectExpr(
+        "node",
+        "double(diagonal) AS diagonal",
+        "0D AS solution",
+        "double(target) AS residual",
+        "0D AS direction",
+        "0D AS direction_image",
+    )
+    inner_products = {
+        "size": F.expr(f"sum(residual * {_SCALED_RESIDUAL})"),
+        "curvature": F.expr(f"sum(image * {_SCALED_RESIDUAL})"),
+    }
     first_size = last_size = step = None
 
-    with _coupled(couplings, small) as join_couplings:
+    with _held_in_place(couplings.select("node", "other", "coefficient"), small) as join_couplings:
         for _ in range(max_passes):
-            state, products = materialize_with(
-                _with_image(state, scaled, join_couplings),
-                size=F.sum(F.col("residual") * scaled),
-                curvature=F.sum(F.col("image") * scaled),
-            )
+            state, products = materialize_with(_with_image(state, join_couplings), **inner_products)
             size, curvature = products["size"] or 0.0, products["curvature"]
             first_size = first_size or size
             if size <= tolerance**2 * first_size:
@@ -52,45 +61,52 @@ def solve_symmetric(
             else:
                 carry = size / last_size
                 step = size / (curvature - carry * size / step)
-            state, last_size = _advance(state, scaled, carry, step), size
+            state, last_size = _advance(state, carry, step), size
     raise ConvergenceError(f"no solution within {max_passes} passes")
 
 
 @contextmanager
-def _coupled(couplings: DataFrame, small: bool) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def _held_in_place(couplings: DataFrame, small_vectors: bool) -> Iterator[JoinCouplings]:
     """Yield a function that joins a vector to the couplings without moving them on each call."""
-    if small:
-        yield lambda vector: couplings.join(F.broadcast(vector), "other")
-        return
-    split = HotKeySplit.of(couplings, ["other"])
-    partitions = int(couplings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = split.cold_rows.repartition(partitions, "other").persist()
+    if small_vectors:
+        held = spread(couplings, "node")
+
+        def join(vector: DataFrame) -> DataFrame:
+            return held.join(F.broadcast(vector), "other")
+
+    else:
+        split = HotKeySplit.of(couplings, ["other"])
+        partitions = int(couplings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        held = split.cold_rows.repartition(partitions, "other").sortWithinPartitions("other")
+        join = replace(split, cold_rows=held).join
+    held.persist()
     try:
-        yield replace(split, cold_rows=placed).join
+        yield join
     finally:
-        placed.unpersist()
+        held.unpersist()
 
 
-def _with_image(
-    state: DataFrame, vector: Column, join_couplings: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Add ``image``, the product of the matrix and ``vector``."""
-    entries = state.select(F.col("node").alias("other"), vector.alias("entry"))
-    off_diagonal = join_couplings(entries).select(
-        "node", (F.col("coefficient") * F.col("entry")).alias("image")
-    )
+def _with_image(state: DataFrame, join_couplings: JoinCouplings) -> DataFrame:
+    """Add ``image``, the product of the matrix and the scaled residual."""
+    vector = state.selectExpr("node AS other", f"{_SCALED_RESIDUAL} AS entry")
+    off_diagonal = join_couplings(vector).selectExpr("node", "coefficient * entry AS image")
     return (
-        state.withColumn("image", F.col("diagonal") * vector)
+        state.selectExpr("*", "residual AS image")
         .unionByName(off_diagonal, allowMissingColumns=True)
         .groupBy("node")
-        .agg(*(F.sum(name).alias(name) for name in (*_VECTORS, "image")))
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _VECTORS))
     )
 
 
-def _advance(state: DataFrame, scaled: Column, carry: float, step: float) -> DataFrame:
-    direction = scaled + carry * F.col("direction")
-    direction_image = F.col("image") + carry * F.col("direction_image")
-    solution = F.col("solution") + step * direction
-    residual = F.col("residual") - step * direction_image
-    advanced = state.select("node", "diagonal", solution, residual, direction, direction_image)
-    return advanced.toDF("node", *_VECTORS)
+def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
+    """Turn the search direction, keeping ``carry`` of the old one, and go ``step`` along it."""
+    direction = f"({_SCALED_RESIDUAL} + ({carry!r}D) * direction)"
+    direction_image = f"(image + ({carry!r}D) * direction_image)"
+    return state.selectExpr(
+        "node",
+        "diagonal",
+        f"solution + ({step!r}D) * {direction} AS solution",
+        f"residual - ({step!r}D) * {direction_image} AS residual",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
+    )

@@ -95,4 +95,4 @@ def number_rows(
         (F.col("_earlier")[name] + F.sum(step).over(up_to_row)).alias(name)
         for name, step in steps.items()
     )
-    return ranged.join(offsets, [*by, "_range"]).select(*rows.columns, *totals)
+    return ranged.join(F.broadcast(offsets), [*by, "_range"]).select(*rows.columns, *totals)

@@ -57,10 +57,12 @@ def _fold_before(
     if levels > 1:
         blocks = materialize(blocks)
     carried = _fold_before(blocks, "_carried", fold, combine, bits, levels - 1)
+    # The window below leaves the rows partitioned and sorted just as a merge join needs them.
+    carried = carried.withColumnRenamed("line_no", "_block").hint("merge")
     kept = [column for column in rows.columns if column not in ("_value", "_block")]
     return (
         rows.withColumn("_within", earlier_in("file_name", "_block"))
-        .join(carried.withColumnRenamed("line_no", "_block"), ["file_name", "_block"])
+        .join(carried, ["file_name", "_block"])
         .select(*kept, combine(F.col("_carried"), F.col("_within")).alias(name))
     )
 

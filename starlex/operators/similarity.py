@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import broadcast_if_small, lookup, tiled_join
-from starlex.scratch import materialize, materialize_with
+from starlex.operators.joins import lookup, tiled_join
+from starlex.scratch import materialize, store
 
 BUCKET_LIMIT = 64
 _SLOTS = 256
@@ -39,8 +39,7 @@ def similar_pairs(
     )
     unit = lookup(vectors, norms, "item").withColumn("weight", F.col("weight") / F.col("norm"))
     signatures = materialize(_signatures(unit))
-    mates = _bucket_mates(_buckets(signatures, bucket_limit))
-    likely = _screen(mates, signatures, _SCREEN_SHARE * min_cosine)
+    likely = _screen(_buckets(signatures, bucket_limit), signatures, _SCREEN_SHARE * min_cosine)
     return _cosines(likely, unit).where(F.col("cosine") >= min_cosine)
 
 
@@ -92,11 +91,11 @@ def _buckets(signatures: DataFrame, limit: int) -> DataFrame:
     level = refine(signatures.withColumn("bucket", F.lit(0)), first_slots)
     settled = []
     while True:
-        level, totals = materialize_with(level.drop("parent"), crowded=F.count_if(is_crowded))
+        level = store(level.drop("parent"))
         settled.append(level.where(~is_crowded))
-        if not totals["crowded"]:
-            return reduce(DataFrame.unionByName, settled)
         crowded = level.where(is_crowded)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
         drawn = lookup(crowded, signatures.select("item", "drawn"), "item")
         children = refine(drawn, further_slots)
         savings = crowded.select("bucket", F.col("members").alias("saved")).union(
@@ -108,43 +107,41 @@ def _buckets(signatures: DataFrame, limit: int) -> DataFrame:
         level = lookup(children, split.toDF("parent"), "parent", how="left_semi")
 
 
-def _bucket_mates(buckets: DataFrame) -> DataFrame:
-    others = buckets.withColumnRenamed("item", "other")
-    mates = tiled_join(buckets, others, "bucket", "members", "item", "other")
-    return mates.where("item < other").select("item", "other").distinct()
-
-
-def _screen(pairs: DataFrame, signatures: DataFrame, min_estimate: float) -> DataFrame:
-    """``(shorter, longer)``: the pairs whose signatures promise a cosine of ``min_estimate``.
+def _screen(buckets: DataFrame, signatures: DataFrame, min_estimate: float) -> DataFrame:
+    """``(shorter, longer)``: the bucket mates whose signatures promise a cosine of ``min_estimate``.
 
     Vectors with weights ``x`` and ``y`` on a term both draw it with a probability of at least
     ``1 / (1/x**2 + 1/y**2)``. Scoring an agreement ``x/y + y/x`` thus gives an estimate whose
-    expectation is at least the cosine.
+    expectation is at least the cosine. A signature is shuffled once per bucket, not once per pair.
     """
-    others = signatures.toDF("other", "other_terms", "other_drawn", "other_weights")
-
-    def score(term: Column, slot: Column) -> Column:
-        ratio = F.get("weights", slot) / F.get("other_weights", slot)
-        return F.when(term == F.get("other_drawn", slot), ratio + 1 / ratio).otherwise(0.0)
-
-    total = F.aggregate(F.transform("drawn", score), F.lit(0.0), lambda x, y: x + y)
-    swap = F.col("terms") > F.col("other_terms")
+    members = materialize(lookup(buckets, signatures, "item"))
+    others = members.withColumnsRenamed({name: f"other_{name}" for name in signatures.columns})
+    in_order = F.struct("terms", "item") < F.struct("other_terms", "other_item")
+    slot = F.col("slot")
+    ratio = F.get("weights", slot) / F.get("other_weights", slot)
     return (
-        lookup(lookup(pairs, signatures, "item"), others, "other")
-        .where(total >= min_estimate * _SLOTS)
-        .select(
-            F.when(swap, F.col("other")).otherwise(F.col("item")).alias("shorter"),
-            F.when(swap, F.col("item")).otherwise(F.col("other")).alias("longer"),
-        )
+        tiled_join(members, others, "bucket", "members", "item", "other_item")
+        .where(in_order)
+        .select("*", F.posexplode("drawn").alias("slot", "term_id"))
+        .where(F.col("term_id") == F.get("other_drawn", slot))
+        .groupBy("bucket", F.col("item").alias("shorter"), F.col("other_item").alias("longer"))
+        .agg((F.sum(ratio + 1 / ratio) / _SLOTS).alias("estimate"))
+        .where(F.col("estimate") >= min_estimate)
+        .select("shorter", "longer")
+        .distinct()
     )
 
 
 def _cosines(pairs: DataFrame, unit: DataFrame) -> DataFrame:
     """Exact cosines, looking up the terms of the shorter vector in the longer one."""
     entries = unit.select("item", "term", "weight")
+    # A merge join sorts several times faster when its first key is a number that rarely ties.
+    sort_key = F.xxhash64("longer", "term")
     probes = lookup(entries.toDF("shorter", "term", "x"), pairs, "shorter")
+    targets = entries.toDF("longer", "term", "y").withColumn("sort_key", sort_key)
     return (
-        probes.join(broadcast_if_small(entries).toDF("longer", "term", "y"), ["longer", "term"])
+        probes.withColumn("sort_key", sort_key)
+        .join(targets.hint("merge"), ["sort_key", "longer", "term"])
         .groupBy(
             F.least("shorter", "longer").alias("item_a"),
             F.greatest("shorter", "longer").alias("item_b"),

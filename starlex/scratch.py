@@ -50,3 +50,15 @@ def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, d
     observation = Observation()
     observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
     return materialize(observed), observation.get
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but into a Parquet table, for loops that join a result with itself.
+
+    A checkpoint inherits Spark's size estimate for its plan, and every join multiplies estimates.
+    In such a loop their digits would multiply with each pass until planning stalls. A table's size
+    is read from its files.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,6 +21,9 @@ BROADCAST_BYTES = Setting("spark.starlex.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.starlex.hotKeyRows", 1_000_000)
 INLINE_STOP_WORDS = Setting("spark.starlex.inlineStopWords", 10_000)
 
+# Streaming word counts hold the whole vocabulary, which need not fit on the executors' heaps.
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(name: str = "starlex", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -28,6 +31,8 @@ def build_session(name: str = "starlex", conf: Mapping[str, str] | None = None)
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         **(conf or {}),
     }
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

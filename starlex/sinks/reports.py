@@ -10,6 +10,8 @@ from starlex.filesystem import FileSystem
 from starlex.scratch import materialize_with
 from starlex.sinks.output import Output
 
+SINGLE_FILE_LINES = 10_000
+
 
 @dataclass(frozen=True)
 class Report:
@@ -27,8 +29,12 @@ class Report:
 def write_report(rows: DataFrame, output: Output, label: str | None = None) -> Report:
     """Publish the column ``line`` in the order of ``pos``; a large report gets several files."""
     rows, totals = materialize_with(rows, lines=F.count("*"))
+    if totals["lines"] <= SINGLE_FILE_LINES:
+        in_order = rows.coalesce(1).sortWithinPartitions("pos")
+    else:
+        in_order = rows.orderBy("pos")
     with output.publishing(label) as path:
-        rows.orderBy("pos").select("line").write.text(path)
+        in_order.select("line").write.text(path)
     return Report(path, len(FileSystem(output.spark, path).names(path)), totals["lines"], rows)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starlex.operators.stop_list import StopList
 from starlex.sources import schemas
-from starlex.sources.splits import spread
+from starlex.operators.parallelism import spread
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from starlex.filesystem import FileSystem
 from starlex.operators.joins import broadcast_if_small
 from starlex.operators.stop_list import StopList
 from starlex.scratch import materialize
-from starlex.sources.splits import spread
+from starlex.operators.parallelism import spread
 
 
 class MissingInputError(ValueError):
