@@ -29,24 +29,20 @@ def category_rating_totals(
     def cells_by(entity: str, name: str) -> DataFrame:
         """Each entity's ratings are tallied in one row, which then stands once in each cell."""
         rating = F.col("rating")
-        tallies = F.array(
-            F.struct(F.count("*").alias("num"), F.sum(rating).alias("stars")),
-            *(
-                F.struct(given.alias("num"), (r * given).alias("stars"))
-                for r, given in ((r, F.count_if(rating == r)) for r in RATINGS)
-            ),
-        )
-        by_rating = F.map_from_arrays(F.lit([ALL_RATINGS, *RATINGS]), "tallies")
+        tally = F.array(*(F.count_if(rating == r) for r in RATINGS))
+        is_subtotal = rating == ALL_RATINGS
+        num = F.when(is_subtotal, F.col("reviews")).otherwise(F.get("tally", rating - 1))
+        stars = F.when(is_subtotal, F.col("stars")).otherwise(rating * num)
         return (
             labelled.groupBy("category", entity)
-            .agg(tallies.alias("tallies"))
-            .select("category", entity, F.explode(by_rating).alias("rating", "tally"))
-            .where("tally.num > 0")
+            .agg(tally.alias("tally"), F.count("*").alias("reviews"), F.sum(rating).alias("stars"))
+            .withColumn("rating", F.explode(F.lit([ALL_RATINGS, *RATINGS])))
+            .where(num > 0)
             .groupBy("category", "rating")
             .agg(
                 F.count(entity).alias(name),
-                F.sum("tally.num").alias("num"),
-                (F.sum("tally.stars") / F.sum("tally.num")).alias("avg"),
+                F.sum(num).alias("num"),
+                (F.sum(stars) / F.sum(num)).alias("avg"),
             )
         )
 

@@ -49,7 +49,7 @@ def category_members(
 ) -> DataFrame:
     """Every listing that competes in a category; ``is_first`` marks each category's leader."""
     members = materialize(contenders(candidates(reviews, products, min_reviews), categories))
-    leaders = top_k(members.select("category", "avg", "asin", "meta_id"), 1, by_rating(), ["category"])
+    leaders = top_k(members, 1, by_rating(), ["category"])
     leader_ids = leaders.select("category", F.col("meta_id").alias("leader_id"))
     is_first = F.col("meta_id") == F.col("leader_id")
     return members.join(F.broadcast(leader_ids), "category").select(
@@ -108,9 +108,9 @@ def damped_leaders(
 
 
 def latest_votes(reviews: DataFrame) -> DataFrame:
-    """``(asin, overall, replaced)``: each author's last word on a product, and how many it replaces.
+    """``(asin, overall, replaced)``: each author's last review of a product.
 
-    Every anonymous review is a vote of its own.
+    ``replaced`` counts the earlier ones. Every anonymous review is a vote of its own.
     """
     anonymous_id = F.when(F.col("reviewer_id").isNull(), F.col("review_id"))
     latest = F.max(F.struct("reviewed_at", "review_id", "overall"))

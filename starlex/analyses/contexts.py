@@ -8,17 +8,13 @@ from starlex.operators.joins import lookup
 from starlex.operators.linear import solve_symmetric
 from starlex.operators.sequences import last_before, passages
 from starlex.operators.stop_list import StopList
-from starlex.operators.words import count_elements, vocabulary, with_word_arrays
+from starlex.operators.words import count_words, vocabulary, with_word_arrays
 from starlex.scratch import materialize, materialize_with
 
 
 def _tokenized(lines: DataFrame) -> DataFrame:
-    """Each line's ``tokens``, stored because the callers read them several times."""
-    return materialize(lines.select("file_name", "line_no", tokens("line_text").alias("tokens")))
-
-
-def _word_counts(tokenized: DataFrame, stop_list: StopList) -> DataFrame:
-    return stop_list.drop(count_elements(tokenized, "tokens"))
+    """Each line's ``tokens``. Tokenising again is cheaper than storing them for a second use."""
+    return lines.select("file_name", "line_no", tokens("line_text").alias("tokens"))
 
 
 def collocations(lines: DataFrame, stop_list: StopList, min_count: int = 5) -> DataFrame:
@@ -45,7 +41,8 @@ def collocations(lines: DataFrame, stop_list: StopList, min_count: int = 5) -> D
     )
     pairs = stop_list.drop(stop_list.drop(pairs, "first_word"), "second_word")
 
-    counts, totals = materialize_with(_word_counts(tokenized, stop_list), words=F.sum("count"))
+    counts = count_words(lines, "line_text", stop_list)
+    counts, totals = materialize_with(counts, words=F.sum("count"))
     frequent = counts.where(F.col("count") >= min_count)
     for side in ("first", "second"):
         pairs = lookup(pairs, frequent.toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
@@ -61,8 +58,7 @@ def concordance(
 
     Context includes stop words and runs over line ends, but never into another file.
     """
-    tokenized = _tokenized(lines)
-    wanted = vocabulary(_word_counts(tokenized, stop_list), keywords)
+    wanted = vocabulary(count_words(lines, "line_text", stop_list), keywords)
 
     def index_if_wanted(token: Column, i: Column) -> Column:
         return F.when(token.isin(wanted) & (i >= F.col("own_from")) & (i < F.col("own_until")), i)
@@ -78,7 +74,7 @@ def concordance(
         )
 
     uses = F.transform(F.array_compact(F.transform("tokens", index_if_wanted)), use_at)
-    return passages(tokenized, width).select("file_name", F.inline(uses))
+    return passages(_tokenized(lines), width).select("file_name", F.inline(uses))
 
 
 def word_links(lines: DataFrame, stop_list: StopList) -> DataFrame:

@@ -30,7 +30,7 @@ def top_words_per_category_rating(
     categories: Sequence[str] = CATEGORIES,
     k: int = RATING_TOP_WORDS,
 ) -> DataFrame:
-    """A top list for each category and rating. A review is tokenised once for all its categories."""
+    """A top list per category and rating. A review is tokenised once for all its categories."""
     placed = lookup(with_rating(reviews), category_sets(products, categories), "asin")
     counts = (
         explode_words(placed, "review_text", stop_list, ["categories", "rating"])

@@ -72,7 +72,9 @@ def top_list_overlap(
     places = (
         top_words(counts_by_rating(reviews, stop_list), k, ["rating"])
         .groupBy("word")
-        .agg(*(F.max(F.when(F.col("rating") == r, F.col("pos"))).alias(f"pos_{r}") for r in RATINGS))
+        .pivot("rating", list(RATINGS))
+        .max("pos")
+        .toDF("word", *(f"pos_{rating}" for rating in RATINGS))
     )
 
     def agreement(a: int, b: int) -> Column:

@@ -46,17 +46,14 @@ def frequent_words(reviews: DataFrame, stop_list: StopList, one_in: int = 1000)
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total").alias("total"),
         )
-        .select(
-            "rating",
-            F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("word", "estimate"),
-            "total",
-        )
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
+        .select("rating", F.inline("leaders").alias("word", "estimate"), "total")
         .where(F.col("estimate") >= 0.75 * F.col("total") / one_in)
     )
 
 
 def vocabulary_sketches(reviews: DataFrame, stop_list: StopList) -> DataFrame:
-    """``(rating, year, total, sketch)``: a HyperLogLog sketch of at most 16 kB per rating and year."""
+    """``(rating, year, total, sketch)``: each group's words in a HyperLogLog sketch of 16 kB."""
     dated = reviews.where("reviewed_at IS NOT NULL").withColumn("year", utc_year("reviewed_at"))
     words = explode_words(with_rating(dated), "review_text", stop_list, ["rating", "year"])
     return (

@@ -40,11 +40,14 @@ class ReviewStore:
         self._publish(self._base, rows, {s.name: s.count(added) for s in self._summaries})
 
     def apply(self, changes: DataFrame) -> int:
-        """Merge one batch of the feed and return how many reviews it changed."""
+        """Merge one batch of the feed and return how many reviews it changed.
+
+        Of the stored reviews, only the ids and the fields that a summary must take back are read.
+        """
         base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
-        edits, totals = materialize_with(
-            _edits(base.unionByName(corrections), changes), reviews=F.count("*")
-        )
+        unused = set(_FIELDS).difference(*(summary.fields for summary in self._summaries))
+        stored = base.unionByName(corrections).drop(*unused)
+        edits, totals = materialize_with(_edits(stored, changes), reviews=F.count("*"))
         if not totals["reviews"]:
             return 0
 
@@ -116,7 +119,7 @@ def _edits(stored: DataFrame, changes: DataFrame) -> DataFrame:
     # Structs compare field by field, and a null change id, that of an untouched review, is lowest.
     version = F.struct("last_change_id", "deleted", *_FIELDS)
     return (
-        held.unionByName(offered)
+        held.unionByName(offered, allowMissingColumns=True)
         .groupBy("review_id")
         .agg(F.max(F.when(F.col("stored"), version)).alias("before"), F.max(version).alias("after"))
         .where("after.last_change_id IS DISTINCT FROM before.last_change_id")

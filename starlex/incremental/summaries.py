@@ -18,16 +18,17 @@ class Summary:
     """Integer counts of something that reviews contain, which makes taking back exact.
 
     ``keys`` declares the columns that are counted by. ``occurrences`` turns reviews into one row
-    per thing to count, keeping their column ``sign``.
+    per thing to count, keeping their column ``sign``; it reads only the review ``fields`` named.
     """
 
     name: str
+    fields: tuple[str, ...]
     keys: dict[str, str]
     occurrences: Callable[[DataFrame], DataFrame]
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in {**self.keys, "count": "bigint"}.items())
+        return "".join(f"{name} {kind}, " for name, kind in self.keys.items()) + "count bigint"
 
     def count(self, signed_reviews: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """Add the reviews whose ``sign`` is 1 to ``earlier`` counts and take back those with -1."""
@@ -45,6 +46,7 @@ def product_ratings() -> Summary:
     """
     return Summary(
         "product_ratings",
+        ("asin", "overall"),
         {"asin": "string", "overall": "double"},
         lambda reviews: reviews.where("asin IS NOT NULL").withColumn(
             "overall", finite(F.col("overall"))
@@ -56,6 +58,7 @@ def rating_words(stop_list: StopList) -> Summary:
     """How often each word occurs under each star rating."""
     return Summary(
         "rating_words",
+        ("overall", "review_text"),
         {"rating": "int", "word": "string"},
         lambda reviews: explode_words(
             with_rating(reviews), "review_text", stop_list, ["rating", "sign"]

@@ -59,7 +59,6 @@ def run_category_report(
     label: str | None = None,
 ) -> Report:
     """Publish the category report; it is empty if no product qualifies."""
-    rows = category_report_rows(
-        read_reviews(spark, reviews), read_products(spark, products), categories, min_reviews, legacy
-    )
+    ratings, listings = read_reviews(spark, reviews), read_products(spark, products)
+    rows = category_report_rows(ratings, listings, categories, min_reviews, legacy)
     return write_report(rows, Output(spark, output), label)

@@ -31,7 +31,8 @@ class WordIndex:
         """Index ``(file_name, line_no, line_text)`` rows, replacing any earlier index."""
         postings = (
             explode_words(lines, "line_text", stop_list, ["file_name", "line_no"])
-            .groupBy("word", "file_name", F.floor(F.col("line_no") / lines_per_block).alias("block"))
+            .withColumn("block", F.floor(F.col("line_no") / lines_per_block))
+            .groupBy("word", "file_name", "block")
             .agg(
                 F.count("*").alias("count"),
                 F.sort_array(F.collect_set("line_no")).alias("line_nos"),

@@ -23,7 +23,10 @@ class NaiveBayes:
 
     @classmethod
     def fit(cls, documents: DataFrame, words: DataFrame) -> "NaiveBayes":
-        """Learn, with add-one smoothing, from ``(label)`` per document and ``(label, word)`` per use."""
+        """Learn with add-one smoothing.
+
+        ``documents`` has a ``label`` per document, and ``words`` a row ``(label, word)`` per use.
+        """
         share = F.col("count") / F.sum("count").over(Window.partitionBy())
         priors = materialize(
             documents.groupBy("label").count().select("label", F.log(share).alias("log_prior"))

@@ -69,4 +69,5 @@ class PolarityModel:
         """Add the ``probability`` that each review is pleased."""
         worded = with_word_arrays(reviews, "review_text", stop_list, ["review_id"])
         scored = self.regression.transform(_with_features(worded, self.regression.numFeatures))
-        return scored.select(*reviews.columns, vector_to_array("probability")[1].alias("probability"))
+        pleased = vector_to_array("probability")[1]
+        return scored.select(*reviews.columns, pleased.alias("probability"))

@@ -18,7 +18,7 @@ _AUTHORS_SCHEMA = "reviewer_id bigint, author_offset double"
 
 
 def signed_ratings(reviews: DataFrame) -> DataFrame:
-    """The reviews that have a product, an author and a rating on the star scale, halves included."""
+    """The reviews with a product, an author and a rating on the star scale, halves included."""
     known = reviews.where("asin IS NOT NULL AND reviewer_id IS NOT NULL")
     on_scale = known.where(F.col("overall").between(_LOWEST, _HIGHEST))
     return on_scale.select("review_id", "asin", "reviewer_id", "overall")
@@ -40,7 +40,7 @@ class RatingOffsets:
     def fit(
         cls, ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9
     ) -> "RatingOffsets":
-        """Minimise the squared error on ``signed_ratings`` plus ``penalty`` times each offset squared.
+        """Minimise the squared error on ``signed_ratings`` plus ``penalty`` per squared offset.
 
         The normal equations have one unknown per product and per author, coupled by every review.
         """
@@ -67,10 +67,11 @@ class RatingOffsets:
 
         key, offset = F.substr("node", F.lit(2)), F.col("solution")
         avg = (F.col("stars") / F.col("rated")).alias("avg")
+        author_id = key.try_cast("bigint").alias("reviewer_id")
         return cls(
             mean,
             side(_PRODUCT, key.alias("asin"), "rated", avg, offset.alias("product_offset")),
-            side(_AUTHOR, key.try_cast("bigint").alias("reviewer_id"), offset.alias("author_offset")),
+            side(_AUTHOR, author_id, offset.alias("author_offset")),
         )
 
     def save(self, folder: str) -> None:
@@ -96,7 +97,7 @@ class RatingOffsets:
         return self.products.select("asin", "rated", "avg", adjusted.alias("adjusted"))
 
     def predict(self, pairs: DataFrame) -> DataFrame:
-        """Add ``predicted`` stars to ``(asin, reviewer_id)`` rows; an unknown side has no offset."""
+        """Add ``predicted`` stars to ``(asin, reviewer_id)`` rows; unknown ones get no offset."""
         rows = lookup(pairs, self.products.select("asin", "product_offset"), "asin", how="left")
         rows = lookup(rows, self.authors, "reviewer_id", how="left")
         stars = self.mean + F.zeroifnull("product_offset") + F.zeroifnull("author_offset")

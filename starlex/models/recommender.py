@@ -9,6 +9,9 @@ from starlex.operators.overlap import nearest_sets
 from starlex.operators.ranking import number_rows, top_k
 from starlex.scratch import materialize
 
+# Votes are whole numbers, so their sums, and thus ties, do not depend on the order of addition.
+_VOTE_UNITS = 1e9
+
 
 def recommend(
     reviews: DataFrame,
@@ -27,15 +30,19 @@ def recommend(
     regulars = seen.groupBy("member").agg(F.count("*").alias("known"))
     histories = materialize(lookup(seen, regulars.where(F.col("known") >= min_products), "member"))
 
-    weight = F.col("shared") / (F.col("size") + shrinkage)
+    weight = F.floor(_VOTE_UNITS * F.col("shared") / (F.col("size") + shrinkage))
     links = nearest_sets(seen, neighbours).select("item", "other", weight.alias("vote"))
     votes = lookup(histories, links, "item").select("member", F.col("other").alias("item"), "vote")
     options = (
         votes.unionByName(_popular_options(seen, histories, k), allowMissingColumns=True)
         .unionByName(histories, allowMissingColumns=True)
         .groupBy("member", "item")
-        .agg(F.sum("vote").alias("votes"), F.min("rank").alias("rank"), F.max("known").alias("known"))
-        .where(F.col("known").isNull())
+        .agg(
+            F.sum("vote").alias("votes"),
+            F.min("rank").alias("rank"),
+            (F.count("known") > 0).alias("in_history"),
+        )
+        .where("NOT in_history")
     )
     order = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "item"]
     chosen = top_k(options, k, order, ["member"])

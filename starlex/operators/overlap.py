@@ -1,8 +1,8 @@
 """Exact Jaccard neighbours of sets, given as distinct ``(item, member)`` rows.
 
 Counting shared members by pairing up each member's items is quadratic in the size of the member's
-list, and one member may be in nearly every set. The lists of such busy members are therefore thinned
-by a rule that loses no answer.
+list, and one member may be in nearly every set. The lists of such busy members are therefore
+thinned by a rule that loses no answer.
 
 Rank the busy members, busiest first. Two items are *alike up to* a member if both hold it and they
 hold the same busier ones. Let ``m`` be the least busy member that ``a`` and ``b`` share. Whatever
@@ -81,7 +81,8 @@ def _describe(memberships: DataFrame, busy_above: int) -> DataFrame:
     members = materialize(
         memberships.groupBy("member").agg(F.count("*").alias("items")).where("items > 1")
     )
-    busy = top_k(members.where(F.col("items") > busy_above), _MOST_BUSY, [F.desc("items"), "member"])
+    busiest_first = [F.desc("items"), "member"]
+    busy = top_k(members.where(F.col("items") > busy_above), _MOST_BUSY, busiest_first)
     ranks = F.broadcast(busy.select("member", F.col("pos").alias("rank")))
     ranked = memberships.join(ranks, "member", "left")
     items = ranked.groupBy("item").agg(

@@ -1,6 +1,7 @@
 """Parallelism for inputs that Spark cannot split."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(scan: DataFrame, *ids: str) -> DataFrame:
@@ -9,7 +10,23 @@ def spread(scan: DataFrame, *ids: str) -> DataFrame:
     Tokenising costs much more than this shuffle. A large input has enough splits and is returned
     as it is. Hashing ``ids`` that identify a row spares the sort that dealing in turn needs.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, *ids)
+    return _spread(scan, scan.rdd.getNumPartitions(), ids)
+
+
+def spread_parquet(scan: DataFrame, *ids: str) -> DataFrame:
+    """As ``spread``, allowing for Parquet splits that are empty because a row group spans several.
+
+    That can matter only with about as many splits as cores, and the footers suffice to find out.
+    """
+    splits = scan.rdd.getNumPartitions()
+    if _cores(scan) / 2 < splits <= 2 * _cores(scan):
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return _spread(scan, splits, ids)
+
+
+def _cores(scan: DataFrame) -> int:
+    return scan.sparkSession.sparkContext.defaultParallelism
+
+
+def _spread(scan: DataFrame, splits: int, ids: tuple[str, ...]) -> DataFrame:
+    return scan if splits > _cores(scan) / 2 else scan.repartition(_cores(scan), *ids)

@@ -75,9 +75,9 @@ def _buckets(signatures: DataFrame, limit: int) -> DataFrame:
     """
 
     def refine(rows: DataFrame, slots: Column) -> DataFrame:
-        term = F.get("drawn", F.col("slot"))
+        child = F.xxhash64("bucket", "slot", F.get("drawn", F.col("slot")))
         children = rows.withColumn("slot", F.explode(slots)).select(
-            F.col("bucket").alias("parent"), F.xxhash64("bucket", "slot", term).alias("bucket"), "item"
+            F.col("bucket").alias("parent"), child.alias("bucket"), "item"
         )
         children = materialize(children)
         sizes = children.groupBy("bucket").agg(F.count("*").alias("members"))
@@ -108,7 +108,7 @@ def _buckets(signatures: DataFrame, limit: int) -> DataFrame:
 
 
 def _screen(buckets: DataFrame, signatures: DataFrame, min_estimate: float) -> DataFrame:
-    """``(shorter, longer)``: the bucket mates whose signatures promise a cosine of ``min_estimate``.
+    """``(shorter, longer)``: bucket mates whose signatures promise a cosine of ``min_estimate``.
 
     Vectors with weights ``x`` and ``y`` on a term both draw it with a probability of at least
     ``1 / (1/x**2 + 1/y**2)``. Scoring an agreement ``x/y + y/x`` thus gives an estimate whose

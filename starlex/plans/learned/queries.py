@@ -32,7 +32,8 @@ def rating_from_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "model")
     fit_star_model(reviews.where(~is_held_out()), stop_list).save(folder)
     unseen = reviews.where(is_held_out() | star_rating(F.col("overall")).isNull())
-    return predict_stars(NaiveBayes.load(spark, folder), unseen, stop_list).dropna(subset="predicted")
+    model = NaiveBayes.load(spark, folder)
+    return predict_stars(model, unseen, stop_list).dropna(subset="predicted")
 
 
 def review_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def category_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = BEST_RATINGS_STATEMENT
 ) -> DataFrame:
-    """Answer SQL over the views ``items`` and ``metadata``; by default, every category's best mean."""
+    """Answer SQL over the views ``items`` and ``metadata``; by default, categories' best means."""
     tables = Tables(spark, data_dir)
     return query_views(tables.reviews(), tables.products(), statement, {"min_reviews": MIN_REVIEWS})
 

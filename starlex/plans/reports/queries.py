@@ -71,7 +71,7 @@ def ingest_review_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the product export as a typed row with flat categories, or marked as rejected."""
+    """Every line of the product export as a typed row with flat categories, or as rejected."""
     return _ingest(Tables(spark, data_dir).product_dump(), PRODUCT_EXPORT)
 
 

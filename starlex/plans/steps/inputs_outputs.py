@@ -30,7 +30,7 @@ def scan_text_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words of the stop file that take effect in the prose, with the tokens that they remove."""
+    """The words of the stop file that take effect in the prose, and how many tokens they remove."""
     tables = Tables(spark, data_dir)
     stop_list = read_stop_file(spark, stop_file(tables))
     return stop_list.keep(count_tokens(tables.book_lines(), "line_text"))

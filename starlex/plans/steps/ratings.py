@@ -90,7 +90,7 @@ def best_per_group_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_best_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings of any category that have a category's winning mean, as old reports chose them."""
+    """The listings of any category with a category's winning mean, as old reports chose them."""
     return catalog.matching_best_ratings(_candidates(spark, data_dir))
 
 

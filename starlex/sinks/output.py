@@ -46,8 +46,8 @@ class Output:
         self._written: list[str] = []
 
     def _versions(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, self._files.names(self.folder))
-        return [Version(f"{self.folder}/{m[0]}", int(m["number"]), m["label"]) for m in matches if m]
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.names(self.folder)))
+        return [Version(f"{self.folder}/{m[0]}", int(m["number"]), m["label"]) for m in matches]
 
     def current(self) -> Version | None:
         """The newest published version, if there is one."""

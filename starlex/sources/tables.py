@@ -4,9 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlex.operators.parallelism import spread_parquet
 from starlex.operators.stop_list import StopList
 from starlex.sources import schemas
-from starlex.operators.parallelism import spread
+
+_LINE_ID = ("file_name", "line_no")
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,7 @@ class Tables:
 
     def review_texts(self) -> DataFrame:
         """The reviews, for work on their text."""
-        return spread(self.reviews(), "review_id")
+        return spread_parquet(self.reviews(), "review_id")
 
     def review_changes(self) -> DataFrame:
         return self._read("review_changes", schemas.REVIEW_CHANGES)
@@ -36,10 +38,10 @@ class Tables:
         return self._read("products", schemas.PRODUCTS)
 
     def book_lines(self) -> DataFrame:
-        return spread(self._read("book_lines", schemas.BOOK_LINES), "file_name", "line_no")
+        return spread_parquet(self._read("book_lines", schemas.BOOK_LINES), *_LINE_ID)
 
     def quote_lines(self) -> DataFrame:
-        return spread(self._read("quote_lines", schemas.QUOTE_LINES), "file_name", "line_no")
+        return spread_parquet(self._read("quote_lines", schemas.QUOTE_LINES), *_LINE_ID)
 
     def review_dump(self) -> DataFrame:
         return self._read("review_dump", schemas.EXPORT_LINES)
@@ -48,7 +50,7 @@ class Tables:
         return self._read("product_dump", schemas.EXPORT_LINES)
 
     def documents(self) -> DataFrame:
-        return spread(self._read("documents", schemas.DOCUMENTS), "doc_id")
+        return spread_parquet(self._read("documents", schemas.DOCUMENTS), "doc_id")
 
     def stop_list(self) -> StopList:
         return StopList(self._read("stop_lines", schemas.STOP_LINES))

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from starlex.filesystem import FileSystem
 from starlex.operators.joins import broadcast_if_small
+from starlex.operators.parallelism import spread
 from starlex.operators.stop_list import StopList
 from starlex.scratch import materialize
-from starlex.operators.parallelism import spread
 
 
 class MissingInputError(ValueError):
@@ -48,7 +48,8 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     if FileSystem(spark, path).matches_any(f"{path}/file_name=*"):
         layout = "value string, file_name string, first_line bigint"
         scan = spark.read.schema(layout).text(path, lineSep="\n")
-        file_name, first_line = F.url_decode(F.coalesce("file_name", F.lit(""))), F.col("first_line")
+        file_name = F.url_decode(F.coalesce("file_name", F.lit("")))
+        first_line = F.col("first_line")
     else:
         scan = spark.read.text(path, lineSep="\n")
         file_name, first_line = F.col("_metadata.file_name"), F.lit(1)

@@ -67,7 +67,7 @@ class ThresholdAlerts(StreamJob):
         )
         alerts = Output(self.spark, f"{self.folder}/alerts/{label}")
         if alerts.current() is None:
-            reached = after.where((F.col("num") == self._threshold) & F.col("review_id").isNotNull())
+            reached = after.where(F.col("num") == self._threshold).dropna(subset="review_id")
             mean = mean_rating().alias("avg")
             alerts.write_table(reached.select("asin", "review_id", "stored_at", mean))
         self.output.write_table(after.select("asin", *TOTALS), label=label)

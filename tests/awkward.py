@@ -13,7 +13,7 @@ from tests.support import made_up_word
 
 MUSIC, FILM, GAMES, TOYS = CATEGORIES
 
-STOP_ENTRIES = ["the", " of\t", "and\r\r", "and", "", "  ", "Cat", "it's", "so so", "dont", "unused"]
+STOP_ENTRIES = ["the", " of\t", "and\r\r", "and", "", " ", "Cat", "it's", "so so", "dont", "unused"]
 _COMMON = ["the", "of", "and", "cat", "planet", "planet", "planet", "Planet!", "garden", "don't"]
 _ODD = [
     *("planes", "planes", "planes", "plane", "planets", "gardan", "garrden", "Blu-ray", "&amp;"),
@@ -23,7 +23,7 @@ _ODD = [
 _ODD_RATINGS = [None, math.nan, math.inf, -math.inf, 0.0, 6.0, 4.5, -1.0]
 _START = datetime(2021, 11, 1, tzinfo=UTC)
 
-# Product code, number of reviews, and the ratings to draw from. Several tie or sit at the threshold.
+# Product code, number of reviews, ratings to draw from. Several tie or sit at the threshold.
 _REVIEWED = [
     ("HOT", 900, [1, 2, 3, 4, 5, 5, 5] * 8 + _ODD_RATINGS),
     ("TIE1", 100, [5]),

@@ -216,8 +216,8 @@ def test_a_word_is_looked_up_in_its_own_part_of_the_index(spark, output):
 
 
 def test_a_rating_bucket_can_be_read_alone(spark, output):
-    reviews = frame(spark, REVIEWS, [(1, "A", 5.0, "a\tb\n"), (2, None, 1.0, ""), (3, "A", 4.5, "")])
-    derived.store_rating_buckets(reviews, output)
+    rows = [(1, "A", 5.0, "a\tb\n"), (2, None, 1.0, ""), (3, "A", 4.5, "")]
+    derived.store_rating_buckets(frame(spark, REVIEWS, rows), output)
     path = Path(Output(spark, output).path())
     assert sorted(folder.name for folder in path.glob("rating=*")) == ["rating=1", "rating=5"]
     assert spark.read.parquet(f"{path}/rating=5").collect() == [(1, "A", "a\tb\n")]

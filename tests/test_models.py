@@ -23,10 +23,12 @@ THEMES = {"fruit": 1.0, "metal": 3.0, "river": 5.0}
 def themed_reviews():
     """Made-up reviews, each drawn from the words of one theme and rated by that theme."""
     rng = random.Random(10)
-    return [
-        (i, "A", THEMES[theme], " ".join(theme + made_up_word(rng.randrange(15)) for _ in range(20)))
-        for i, theme in enumerate(rng.choices(list(THEMES), k=900))
-    ]
+
+    def text(theme):
+        return " ".join(theme + made_up_word(rng.randrange(15)) for _ in range(20))
+
+    themes = rng.choices(list(THEMES), k=900)
+    return [(i, "A", THEMES[theme], text(theme)) for i, theme in enumerate(themes)]
 
 
 def test_polarity_separates_held_out_reviews(spark, sample_dir):
@@ -61,7 +63,7 @@ def test_which_products_get_a_predicted_category(big_spark, tmp_path):
         (3, "BLANK", None, [None]),
         (20, "UNREVIEWED", None, [film]),
     ]
-    texts = {"TRAINS": "tune", "ELSE": "pan", "HELD": "Tune", "BOTH": "", "BLANK": "pan", "NEW": "pan"}
+    texts = dict(TRAINS="tune", ELSE="pan", HELD="Tune", BOTH="", BLANK="pan", NEW="pan")
     reviews = [(i, asin, None, text) for i, (asin, text) in enumerate(texts.items())]
     folder = write_tables(tmp_path, reviews=reviews, products=products)
     assert sorted(queries.missing_category_model(big_spark, folder).collect()) == [
@@ -150,8 +152,8 @@ def test_proportional_counts_share_a_cluster(spark, tmp_path, rare_profiles):
     texts = [" ".join(["a b b c c c"] * (1 + i % 7)) for i in range(40)]
     texts += [f"a b b c c c {made_up_word(i)}" for i in range(rare_profiles)]
     reviews = [(100 * p + i, f"P{p:02}", 5.0, t) for p, t in enumerate(texts) for i in range(100)]
-    folder = write_tables(tmp_path, reviews=reviews)
-    clusters = [row.cluster for row in sorted(queries.product_word_clusters(spark, folder).collect())]
+    found = queries.product_word_clusters(spark, write_tables(tmp_path, reviews=reviews))
+    clusters = [row.cluster for row in sorted(found.collect())]
     assert len(set(clusters[:40])) == 1
     assert set(clusters) == set(range(min(8, 1 + rare_profiles)))
 
@@ -168,7 +170,8 @@ def test_topics_recover_planted_themes_and_their_ratings(spark):
 
 
 def test_word_neighbours_share_a_planted_theme(spark, tmp_path):
-    rows = queries.word_neighbours(spark, write_tables(tmp_path, reviews=themed_reviews())).collect()
+    folder = write_tables(tmp_path, reviews=themed_reviews())
+    rows = queries.word_neighbours(spark, folder).collect()
     assert len(rows) == 45 * 10
     assert all(row.word[:5] == row.neighbour[:5] and row.word != row.neighbour for row in rows)
 
@@ -180,4 +183,4 @@ def test_nearest_words_equal_an_exhaustive_search(spark):
     table = frame(spark, "word string, vector array<double>", zip(words, vectors.tolist()))
     nearest = np.argsort(-vectors[:20] @ vectors.T)[:, 1:4]
     expected = [(words[i], pos + 1, words[j]) for (i, pos), j in np.ndenumerate(nearest)]
-    assert sorted(row[:3] for row in nearest_words(table, words[:20], 3).collect()) == sorted(expected)
+    assert sorted(nearest_words(table, words[:20], 3).drop("cosine").collect()) == sorted(expected)

@@ -93,7 +93,7 @@ def test_numbers_and_sums_run_on_across_ranges(scored):
     expected = []
     for group in "ab":
         sums = accumulate(row[1] for row in ranked(group))
-        expected += [(*row, i + 1, total) for i, (row, total) in enumerate(zip(ranked(group), sums))]
+        expected += [(*row, pos, next(sums)) for pos, row in enumerate(ranked(group), 1)]
     numbered = number_rows(scored, [F.desc("score"), "id"], ["team"], running=["score"])
     assert_same_rows(numbered.collect(), expected)
 
@@ -119,7 +119,7 @@ def test_each_token_is_owned_once_and_has_its_margins(lines, length):
     for name, file_lines in groupby(LINES, key=lambda line: line[0]):
         placed = [(line_no, token) for _, line_no, tokens in file_lines for token in tokens]
         tokens = [token for _, token in placed]
-        expected += [(name, i, line_no, context(tokens, i)) for i, (line_no, _) in enumerate(placed)]
+        expected += [(name, i, placed[i][0], context(tokens, i)) for i in range(len(tokens))]
     found = [
         (passage.file_name, passage.offset + i, passage.line_nos[i], context(passage.tokens, i))
         for passage in passages(lines, margin=3, length=length).collect()
