@@ -1,11 +1,11 @@
-"""The command line: one subcommand per job."""
+"""Commands that run a batch job or a query."""
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
+from argparse import Namespace
 
 from pyspark.sql import DataFrame
 
 from starlex import defaults
+from starlex.cli.arguments import Commands
 from starlex.jobs.category_report import run_category_report
 from starlex.jobs.ingest import run_ingest
 from starlex.jobs.rating_words import run_rating_words
@@ -16,21 +16,11 @@ from starlex.plans.directory import all_queries
 from starlex.session import build_session
 from starlex.sinks.line_files import write_lines
 from starlex.sinks.output import Output
-from starlex.sources.collections import Collection, read_products, read_reviews
+from starlex.sources.collections import read_products, read_reviews
 from starlex.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
-from starlex.sources.text_files import MissingInputError
 from starlex.sources.views import query_views
 
 _EXPORTS = {"reviews": REVIEW_EXPORT, "products": PRODUCT_EXPORT}
-_COLLECTION_HELP = "a Parquet path, or format=NAME[,path=PATH][,OPTION=VALUE...]"
-
-
-def collection(text: str) -> Collection:
-    """Parse a collection argument."""
-    if not text.startswith("format="):
-        return Collection(text)
-    options = dict(setting.split("=", 1) for setting in text.split(","))
-    return Collection(options.pop("path", None), options.pop("format"), options)
 
 
 def _word_count(args: Namespace) -> None:
@@ -107,19 +97,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         print(destination.path())
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser("starlex", description="Word and rating analytics on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run: Callable[[Namespace], None], *positionals: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run, fail=command.error)
-        for positional in positionals:
-            if positional in ("reviews", "products"):
-                command.add_argument(positional, type=collection, help=_COLLECTION_HELP)
-            else:
-                command.add_argument(positional)
-        return command
+def add_commands(commands: Commands) -> None:
+    add = commands.add
 
     command = add("word-count", _word_count, "corpus", "stop_file", "output")
     command.add_argument("--top", type=int, default=defaults.CORPUS_TOP_WORDS)
@@ -149,13 +128,3 @@ def build_parser() -> ArgumentParser:
     add("queries", _queries)
     add("english-stop-file", _english_stop_file, "output")
     add("current", _current, "output")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run a command. A missing argument or input ends with a usage error and exit status 2."""
-    args = build_parser().parse_args(argv)
-    try:
-        args.run(args)
-    except (MissingInputError, FileNotFoundError) as error:
-        args.fail(str(error))

@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,17 +30,28 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, folder: str) -> None:
-        self._fs.mkdirs(self._path(folder))
-
     def make_empty_file(self, path: str) -> None:
         """Create an empty file; fails rather than replace an existing one."""
         self._fs.create(self._path(path), False).close()
 
-    def remove(self, folder: str) -> None:
-        """Remove a folder. Callers pass only folders that they created in this run."""
-        self._fs.delete(self._path(folder), True)
 
-    def remove_at_exit(self, folder: str) -> None:
-        """As ``remove``, but when the application ends."""
-        self._fs.deleteOnExit(self._path(folder))
+class OwnFolder(FileSystem):
+    """A folder under a fresh random name, so that nothing but this run can have put data there.
+
+    It is the only kind of path that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex[:12]}"
+        if self.exists(self.path):
+            raise FileExistsError(self.path)
+
+    def make_temporary(self) -> str:
+        """Create the folder, have it removed when the application ends, and return its path."""
+        self._fs.mkdirs(self._path(self.path))
+        self._fs.deleteOnExit(self._path(self.path))
+        return self.path
+
+    def remove(self) -> None:
+        self._fs.delete(self._path(self.path), True)

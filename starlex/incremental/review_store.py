@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlex.filesystem import FileSystem
 from starlex.incremental.summaries import Summary
 from starlex.operators.joins import broadcast_if_small
 from starlex.scratch import materialize_with
@@ -13,6 +14,7 @@ from starlex.sources.schemas import STORED_REVIEWS
 
 _FIELDS = ("asin", "overall", "review_text", "reviewer_id", "reviewed_at")
 _REVIEWS = "reviews"
+_CORRECTIONS = "corrections"
 
 
 class ReviewStore:
@@ -44,6 +46,7 @@ class ReviewStore:
 
         Of the stored reviews, only the ids and the fields that a summary must take back are read.
         """
+        self._require_all_summaries()
         base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
         unused = set(_FIELDS).difference(*(summary.fields for summary in self._summaries))
         stored = base.unionByName(corrections).drop(*unused)
@@ -64,6 +67,7 @@ class ReviewStore:
 
     def compact(self) -> None:
         """Fold the corrections into a new base. Worth doing once they are a sizeable part of it."""
+        self._require_all_summaries()
         counts = {s.name: s.total(self.summary(s)) for s in self._summaries}
         self._publish(self._base, self._rows(), counts)
 
@@ -81,13 +85,20 @@ class ReviewStore:
             .agg(F.sum("count").alias("count"), F.sum("old_count").alias("old_count"))
         )
 
+    def _require_all_summaries(self) -> None:
+        """Refuse to write if a stored summary would fall behind, or an unknown one be made up."""
+        path = self._base.path()
+        stored = set(FileSystem(self._spark, path).names(path)) - {_REVIEWS, _CORRECTIONS}
+        if stored != {summary.name for summary in self._summaries}:
+            raise ValueError(f"the store was loaded with the summaries {sorted(stored)}")
+
     def _rows(self) -> DataFrame:
         base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
         changed = broadcast_if_small(corrections.select("review_id"))
         return base.join(changed, "review_id", "left_anti").unionByName(corrections)
 
     def _corrections(self, base_path: str) -> Output:
-        return Output(self._spark, f"{base_path}/corrections")
+        return Output(self._spark, f"{base_path}/{_CORRECTIONS}")
 
     def _read(self, table: str, schema: str) -> tuple[DataFrame, DataFrame]:
         """One table of the base and its corrections."""

@@ -2,12 +2,11 @@
 
 import re
 import tempfile
-import uuid
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starlex.filesystem import FileSystem
+from starlex.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,11 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Create a new, empty folder in the shared folder; it is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/starlex-{purpose}-{uuid.uuid4().hex}"
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
+    return OwnFolder(spark, shared_folder(spark), f"starlex-{purpose}").make_temporary()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 LINES_PER_PART = 1_000_000
+FILE_NAMES = "_names/table"
 
 
 def _one_line(lines: DataFrame, column: str) -> Column:
@@ -25,20 +26,22 @@ def write_numbered_lines(
 ) -> str:
     """Write lines so that their ``file_name`` and ``line_no`` can be read back; return the folder.
 
-    Each run of consecutive lines goes to ``file_name=<name>/first_line=<number>``. Runs end after
-    ``lines_per_part`` lines, so one huge file is written by many tasks.
+    Each run of consecutive lines goes to ``file=<hash of its name>/first_line=<number>``. Runs end
+    after ``lines_per_part`` lines, so one huge file is written by many tasks. The names themselves,
+    which need not be valid folder names, go to a small table beside the files.
     """
     part = Window.partitionBy("file_name", "_part").orderBy("line_no")
     continues = F.col("line_no").eqNullSafe(F.lag("line_no").over(part) + 1)
+    lines = lines.withColumn("file", F.md5("file_name"))
     (
         lines.withColumn("_part", F.floor(F.col("line_no") / lines_per_part))
         .withColumn("_run_start", F.when(~continues, F.col("line_no")))
         .withColumn("first_line", F.max("_run_start").over(part))
-        .withColumn("file_name", F.url_encode("file_name"))
-        .sortWithinPartitions("file_name", "first_line", "line_no")
-        .select("file_name", "first_line", _one_line(lines, column))
+        .sortWithinPartitions("file", "first_line", "line_no")
+        .select("file", "first_line", _one_line(lines, column))
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy("file_name", "first_line")
+        .partitionBy("file", "first_line")
         .text(folder)
     )
+    lines.select("file", "file_name").distinct().write.parquet(f"{folder}/{FILE_NAMES}")
     return folder

@@ -7,7 +7,6 @@ involved, which makes this safe on object stores too.
 """
 
 import re
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,11 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starlex.filesystem import FileSystem
+from starlex.filesystem import FileSystem, OwnFolder
 
 _MARKER = "_PUBLISHED"
 _LABEL = r"[A-Za-z0-9_.-]+"
-_VERSION_NAME = re.compile(rf"v(?P<number>\d{{10}})-[0-9a-f]{{8}}(?:-(?P<label>{_LABEL}))?")
+_VERSION_NAME = re.compile(rf"v(?P<number>\d{{10}})(?:-(?P<label>{_LABEL}))?-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class Output:
         self.folder = folder.rstrip("/")
         self._files = FileSystem(spark, folder)
         self._keep = keep
-        self._written: list[str] = []
+        self._written: list[OwnFolder] = []
 
     def _versions(self) -> list[Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, self._files.names(self.folder)))
@@ -72,14 +71,13 @@ class Output:
         if label is not None and not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         number = 1 + max((version.number for version in self._versions()), default=0)
-        path = f"{self.folder}/v{number:010d}-{uuid.uuid4().hex[:8]}"
-        if label is not None:
-            path += f"-{label}"
-        yield path
-        self._files.make_empty_file(f"{path}/{_MARKER}")
-        self._written.append(path)
+        name = f"v{number:010d}" if label is None else f"v{number:010d}-{label}"
+        draft = OwnFolder(self.spark, self.folder, name)
+        yield draft.path
+        self._files.make_empty_file(f"{draft.path}/{_MARKER}")
+        self._written.append(draft)
         if self._keep and len(self._written) > self._keep:
-            self._files.remove(self._written.pop(0))
+            self._written.pop(0).remove()
 
     def write_table(
         self, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None

@@ -43,9 +43,9 @@ class Collection:
 
 
 def read_reviews(spark: SparkSession, source: Collection) -> DataFrame:
-    """``(asin, overall, review_text)`` of every review."""
+    """Every review's ``asin``, ``overall`` and ``review_text``; tables also have ids and times."""
     if source.format in TABLE_FORMATS:
-        return source.load(spark, schemas.REVIEWS).select(*REVIEW_EXPORT.columns)
+        return source.load(spark, schemas.REVIEWS)
     if source.format == "json":
         return source.load_export(spark, REVIEW_EXPORT)
     documents = source.load(spark, schemas.REVIEW_DOCUMENTS)

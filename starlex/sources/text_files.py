@@ -8,6 +8,9 @@ from starlex.operators.joins import broadcast_if_small
 from starlex.operators.parallelism import spread
 from starlex.operators.stop_list import StopList
 from starlex.scratch import materialize
+from starlex.sinks.line_files import FILE_NAMES
+
+_NAMES_SCHEMA = "file string, file_name string"
 
 
 class MissingInputError(ValueError):
@@ -44,34 +47,42 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     the file's earlier splits are added. Files written by ``write_numbered_lines`` get back the name
     and the numbers that they had.
     """
-    require_input(spark, path, "input")
-    if FileSystem(spark, path).matches_any(f"{path}/file_name=*"):
-        layout = "value string, file_name string, first_line bigint"
-        scan = spark.read.schema(layout).text(path, lineSep="\n")
-        file_name = F.url_decode(F.coalesce("file_name", F.lit("")))
-        first_line = F.col("first_line")
+    files, names = FileSystem(spark, require_input(spark, path, "input")), f"{path}/{FILE_NAMES}"
+    in_parts = files.matches_any(f"{path}/file=*") and files.exists(names)
+    if in_parts:
+        reader = spark.read.schema("value string, file string, first_line bigint")
+        file, first_line = F.col("file"), F.col("first_line")
     else:
-        scan = spark.read.text(path, lineSep="\n")
-        file_name, first_line = F.col("_metadata.file_name"), F.lit(1)
+        reader, file, first_line = spark.read, F.col("_metadata.file_name"), F.lit(1)
 
+    # Row ids depend on how splits are dealt to tasks, so they are fixed before being used twice.
     lines = materialize(
-        scan.select(
-            file_name.alias("file_name"),
+        reader.text(path, lineSep="\n").select(
+            file.alias("file"),
             first_line.alias("first_line"),
-            F.xxhash64("_metadata.file_path").alias("file_id"),
+            F.xxhash64("_metadata.file_path").alias("path_id"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").alias("line"),
         )
     )
-    up_to_split = Window.partitionBy("file_id").orderBy("split_start")
-    lines_before = F.sum("lines").over(up_to_split) - F.col("lines")
-    shifts = (
-        lines.groupBy("file_id", "split_start")
-        .agg(F.count("*").alias("lines"), F.min("row_id").alias("first_row_id"))
-        .select("file_id", "split_start", (lines_before - F.col("first_row_id")).alias("shift"))
+    splits = _line_number_shifts(lines)
+    if in_parts:
+        splits = splits.join(spark.read.schema(_NAMES_SCHEMA).parquet(names), "file")
+    else:
+        # Spark reports file names escaped as in a URI, where a plus sign stands for itself.
+        name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+        splits = splits.withColumn("file_name", name)
+    return lines.join(broadcast_if_small(splits), ["path_id", "split_start"]).select(
+        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
     )
-    line_no = F.col("first_line") + F.col("row_id") + F.col("shift")
-    return lines.join(broadcast_if_small(shifts), ["file_id", "split_start"]).select(
-        "file_name", line_no.alias("line_no"), "line"
+
+
+def _line_number_shifts(lines: DataFrame) -> DataFrame:
+    """For each split, the ``shift`` that turns its consecutive row ids into line numbers."""
+    splits = lines.groupBy("file", "first_line", "path_id", "split_start").agg(
+        F.count("*").alias("lines"), F.min("row_id").alias("first_row_id")
     )
+    up_to_split = Window.partitionBy("path_id").orderBy("split_start")
+    lines_before = F.sum("lines").over(up_to_split) - F.col("lines")
+    return splits.withColumn("shift", F.col("first_line") + lines_before - F.col("first_row_id"))

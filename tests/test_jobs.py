@@ -167,16 +167,16 @@ def test_a_refresh_resumes_with_the_unfinished_reports(spark, inputs, output):
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {i}" * (i % 4) for i in range(1, 3001)]
-    (tmp_path / "plain.json").write_text("\n".join(lines) + "\n")
+    (tmp_path / "plain 1+%.json").write_text("\n".join(lines) + "\n")
     (tmp_path / "packed.json.gz").write_bytes(gzip.compress(b"\nsecond\r\n"))
     session = new_session(spark, {"spark.sql.files.maxPartitionBytes": "3000"})
-    expected = [("plain.json", i, line) for i, line in enumerate(lines, 1)]
+    expected = [("plain 1+%.json", i, line) for i, line in enumerate(lines, 1)]
     expected += [("packed.json.gz", 1, ""), ("packed.json.gz", 2, "second\r")]
     assert_same_rows(read_numbered_lines(session, str(tmp_path)).collect(), expected)
 
 
 def test_a_file_written_in_parts_is_read_back_whole(spark, output):
-    rows = [("a/b c+d%.json", n, f"text {n}") for n in range(1, 100) if n != 42]
+    rows = [("a/b c+d%.json" * 30, n, f"text {n}") for n in range(1, 100) if n != 42]
     write_numbered_lines(frame(spark, BOOK_LINES, rows), "line_text", output, lines_per_part=30)
     assert len(list(Path(output).glob("*/first_line=*"))) == 5
     assert_same_rows(read_numbered_lines(spark, output).collect(), rows)

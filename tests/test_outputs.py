@@ -47,8 +47,8 @@ def test_a_writer_removes_only_versions_that_it_wrote(spark, tmp_path):
     output = Output(spark, str(tmp_path), keep=2)
     for label in "abcd":
         output.write_table(spark.range(1), label=label)
-    names = [path.name.split("-")[-1] for path in sorted(tmp_path.iterdir())]
-    assert names == ["notes.txt", "earlier", "c", "d"]
+    assert [path.name.split("-")[1] for path in sorted(tmp_path.glob("v*"))] == ["earlier", *"cd"]
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_the_files_of_a_long_report_are_in_order(big_spark, tmp_path):

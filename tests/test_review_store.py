@@ -79,3 +79,9 @@ def test_a_batch_that_stops_before_publishing_is_invisible(shop, monkeypatch):
     assert shop.state() == before
     shop.apply(change)
     assert shop.state()[1] == [(5, "good", 3)]
+
+
+def test_a_writer_must_maintain_every_stored_summary(spark, shop):
+    forgetful = ReviewStore(spark, shop.folder, [shop.ratings])
+    with pytest.raises(ValueError, match="rating_words"):
+        forgetful.apply(frame(spark, REVIEW_CHANGES, [(1, "delete", 1)]))
