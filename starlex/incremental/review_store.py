@@ -12,7 +12,7 @@ from starlex.scratch import materialize_with
 from starlex.sinks.output import Output
 from starlex.sources.schemas import STORED_REVIEWS
 
-_FIELDS = ("asin", "overall", "review_text", "reviewer_id", "reviewed_at")
+REVIEW_FIELDS = ("asin", "overall", "review_text", "reviewer_id", "reviewed_at")
 _REVIEWS = "reviews"
 _CORRECTIONS = "corrections"
 
@@ -27,17 +27,27 @@ class ReviewStore:
 
     The highest change id of a review decides, and deletes are remembered. Changes may therefore
     come in any order and any number of times.
+
+    A store that only serves its summaries can leave out the review ``fields`` that they never read.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, summaries: Sequence[Summary] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        summaries: Sequence[Summary] = (),
+        fields: Sequence[str] = REVIEW_FIELDS,
+    ):
         self._spark = spark
         self._base = Output(spark, folder)
         self._summaries = summaries
+        self._summarized = {name for summary in summaries for name in summary.fields}
+        self._fields = [name for name in REVIEW_FIELDS if name in {*fields, *self._summarized}]
 
     def load(self, reviews: DataFrame) -> None:
         """Start afresh from a full copy of the collection."""
         untouched = F.lit(None).cast("bigint").alias("last_change_id")
-        rows = reviews.select("review_id", *_FIELDS, untouched, F.lit(False).alias("deleted"))
+        rows = reviews.select("review_id", *self._fields, untouched, F.lit(False).alias("deleted"))
         added = reviews.withColumn("sign", F.lit(1))
         self._publish(self._base, rows, {s.name: s.count(added) for s in self._summaries})
 
@@ -48,9 +58,9 @@ class ReviewStore:
         """
         self._require_all_summaries()
         base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
-        unused = set(_FIELDS).difference(*(summary.fields for summary in self._summaries))
-        stored = base.unionByName(corrections).drop(*unused)
-        edits, totals = materialize_with(_edits(stored, changes), reviews=F.count("*"))
+        stored = base.unionByName(corrections).drop(*(set(REVIEW_FIELDS) - self._summarized))
+        edits = _edits(stored, changes, self._fields)
+        edits, totals = materialize_with(edits, reviews=F.count("*"))
         if not totals["reviews"]:
             return 0
 
@@ -60,7 +70,7 @@ class ReviewStore:
         signed = version("after", 1).union(version("before", -1))
         counts = {s.name: s.count(signed, self._read(s.name, s.schema)[1]) for s in self._summaries}
         rows = corrections.join(edits, "review_id", "left_anti").unionByName(
-            edits.select("review_id", "after.*")
+            edits.select("review_id", "after.*"), allowMissingColumns=True
         )
         self._publish(self._corrections(self._base.path()), rows, counts)
         return totals["reviews"]
@@ -116,11 +126,11 @@ class ReviewStore:
                 table.write.parquet(f"{path}/{name}")
 
 
-def _edits(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def _edits(stored: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``(review_id, before, after)`` for each review of which the batch has a newer version."""
     offered = changes.select(
         "review_id",
-        *_FIELDS,
+        *fields,
         F.col("change_id").alias("last_change_id"),
         (F.col("op") == "delete").alias("deleted"),
         F.lit(False).alias("stored"),
@@ -128,7 +138,7 @@ def _edits(stored: DataFrame, changes: DataFrame) -> DataFrame:
     named = broadcast_if_small(changes.select("review_id").distinct())
     held = stored.join(named, "review_id", "left_semi").withColumn("stored", F.lit(True))
     # Structs compare field by field, and a null change id, that of an untouched review, is lowest.
-    version = F.struct("last_change_id", "deleted", *_FIELDS)
+    version = F.struct("last_change_id", "deleted", *fields)
     return (
         held.unionByName(offered, allowMissingColumns=True)
         .groupBy("review_id")

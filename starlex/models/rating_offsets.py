@@ -38,7 +38,7 @@ class RatingOffsets:
 
     @classmethod
     def fit(
-        cls, ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-9
+        cls, ratings: DataFrame, penalty: float = 10.0, tolerance: float = 1e-8
     ) -> "RatingOffsets":
         """Minimise the squared error on ``signed_ratings`` plus ``penalty`` per squared offset.
 

@@ -22,13 +22,14 @@ class ConvergenceError(RuntimeError):
 
 
 def solve_symmetric(
-    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-9, max_passes: int = 2000
+    equations: DataFrame, couplings: DataFrame, tolerance: float = 1e-8, max_passes: int = 2000
 ) -> DataFrame:
     """Solve ``A x = target`` for a symmetric positive definite ``A``, adding ``solution``.
 
     ``equations`` has one row ``(node, diagonal, target, ...)`` per unknown. ``couplings`` holds the
     other entries of ``A`` as ``(node, other, coefficient)``, in both directions, and should be
-    materialized. The iteration ends when the residual has shrunk by ``tolerance``.
+    materialized. The iteration ends when the worst equation's residual has shrunk by ``tolerance``,
+    so that no unknown's error can hide among billions of others.
 
     This is the conjugate gradient method with a diagonal preconditioner, arranged as by
     Chronopoulos and Gear (1989) so that a pass is one join, one aggregation and one checkpoint,
@@ -43,19 +44,20 @@ def solve_symmetric(
         "0D AS direction",
         "0D AS direction_image",
     )
-    inner_products = {
+    totals = {
         "size": F.expr(f"sum(residual * {_SCALED_RESIDUAL})"),
         "curvature": F.expr(f"sum(image * {_SCALED_RESIDUAL})"),
+        "worst": F.expr(f"zeroifnull(max(abs({_SCALED_RESIDUAL})))"),
     }
-    first_size = last_size = step = None
+    first_worst = last_size = step = None
 
     with _held_in_place(couplings.select("node", "other", "coefficient"), small) as join_couplings:
         for _ in range(max_passes):
-            state, products = materialize_with(_with_image(state, join_couplings), **inner_products)
-            size, curvature = products["size"] or 0.0, products["curvature"]
-            first_size = first_size or size
-            if size <= tolerance**2 * first_size:
+            state, seen = materialize_with(_with_image(state, join_couplings), **totals)
+            first_worst = first_worst or seen["worst"]
+            if seen["worst"] <= tolerance * first_worst:
                 return equations.join(state.select("node", "solution"), "node")
+            size, curvature = seen["size"], seen["curvature"]
             if last_size is None:
                 carry, step = 0.0, size / curvature
             else:

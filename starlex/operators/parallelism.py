@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks a scan will have. Nothing is read to find out."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, *ids: str) -> DataFrame:
     """Deal a scan's rows to all cores if it has far fewer splits, as a few gzip files have.
 
     Tokenising costs much more than this shuffle. A large input has enough splits and is returned
     as it is. Hashing ``ids`` that identify a row spares the sort that dealing in turn needs.
     """
-    return _spread(scan, scan.rdd.getNumPartitions(), ids)
+    return _spread(scan, split_count(scan), ids)
 
 
 def spread_parquet(scan: DataFrame, *ids: str) -> DataFrame:
@@ -18,7 +23,7 @@ def spread_parquet(scan: DataFrame, *ids: str) -> DataFrame:
 
     That can matter only with about as many splits as cores, and the footers suffice to find out.
     """
-    splits = scan.rdd.getNumPartitions()
+    splits = split_count(scan)
     if _cores(scan) / 2 < splits <= 2 * _cores(scan):
         splits = scan.select(F.spark_partition_id()).distinct().count()
     return _spread(scan, splits, ids)

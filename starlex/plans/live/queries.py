@@ -17,35 +17,43 @@ from starlex.streaming.top_words import LiveTopWords
 from starlex.streaming.weekly_ratings import WeeklyRatings
 
 
-def _store_after_feed(tables: Tables, *maintained: summaries.Summary) -> ReviewStore:
-    store = ReviewStore(tables.spark, scratch_folder(tables.spark, "store"), maintained)
-    store.load(tables.review_texts())
-    for batch in in_batches(tables.review_changes(), "change_id"):
+def _load_and_feed(store: ReviewStore, reviews: DataFrame, changes: DataFrame) -> ReviewStore:
+    store.load(reviews)
+    for batch in in_batches(changes, "change_id"):
         store.apply(batch)
     return store
 
 
+def _after_feed(summary: summaries.Summary, reviews: DataFrame, changes: DataFrame) -> DataFrame:
+    spark = reviews.sparkSession
+    store = ReviewStore(spark, scratch_folder(spark, "store"), [summary], summary.fields)
+    return _load_and_feed(store, reviews, changes).summary(summary)
+
+
 def _inbox_and_job_folder(spark: SparkSession) -> tuple[str, str]:
     return scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
 
 
 def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored reviews after merging the feed of inserts, updates and deletes."""
-    return _store_after_feed(Tables(spark, data_dir)).reviews()
+    tables = Tables(spark, data_dir)
+    store = ReviewStore(spark, scratch_folder(spark, "store"))
+    return _load_and_feed(store, tables.reviews(), tables.review_changes()).reviews()
 
 
 def product_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's count and mean before and after the feed, without recounting the rest."""
-    ratings = summaries.product_ratings()
-    store = _store_after_feed(Tables(spark, data_dir), ratings)
-    return summaries.product_stats_change(store.summary(ratings))
+    tables = Tables(spark, data_dir)
+    counts = _after_feed(summaries.product_ratings(), tables.reviews(), tables.review_changes())
+    return summaries.product_stats_change(counts)
 
 
 def rating_word_counts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings' top lists after the feed, taking back the words of replaced reviews."""
     tables = Tables(spark, data_dir)
     words = summaries.rating_words(tables.stop_list())
-    return summaries.current_top_words(_store_after_feed(tables, words).summary(words))
+    counts = _after_feed(words, tables.review_texts(), tables.review_changes())
+    return summaries.current_top_words(counts)
 
 
 def stream_corpus_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +91,7 @@ def stream_category_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     inbox, folder = _inbox_and_job_folder(spark)
     job = LiveCategoryWinners(review_stream(spark, inbox), folder, tables.products())
-    replay_reviews(tables.reviews(), inbox, job)
+    replay_reviews(tables.reviews().drop("review_text"), inbox, job)
     return job.result()
 
 
@@ -92,7 +100,7 @@ def stream_weekly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     inbox, folder = _inbox_and_job_folder(spark)
     job = WeeklyRatings(review_stream(spark, inbox), folder, tables.products())
-    replay_reviews(tables.reviews(), inbox, job)
+    replay_reviews(tables.reviews().drop("review_text"), inbox, job)
     return job.result()
 
 
@@ -100,5 +108,5 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per product, raised when its hundredth review makes it eligible for the report."""
     inbox, folder = _inbox_and_job_folder(spark)
     job = ThresholdAlerts(review_stream(spark, inbox), folder)
-    replay_reviews(Tables(spark, data_dir).reviews(), inbox, job)
+    replay_reviews(Tables(spark, data_dir).reviews().drop("review_text"), inbox, job)
     return job.result()

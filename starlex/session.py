@@ -17,6 +17,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+ARCHIVE_BYTES = Setting("spark.starlex.archiveBytes", 256 * 1024 * 1024)
 BROADCAST_BYTES = Setting("spark.starlex.broadcastBytes", 64 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.starlex.hotKeyRows", 1_000_000)
 INLINE_STOP_WORDS = Setting("spark.starlex.inlineStopWords", 10_000)

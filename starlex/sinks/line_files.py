@@ -6,6 +6,7 @@ from pyspark.sql.types import BinaryType
 
 LINES_PER_PART = 1_000_000
 FILE_NAMES = "_names/table"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def _one_line(lines: DataFrame, column: str) -> Column:
@@ -33,12 +34,16 @@ def write_numbered_lines(
     part = Window.partitionBy("file_name", "_part").orderBy("line_no")
     continues = F.col("line_no").eqNullSafe(F.lag("line_no").over(part) + 1)
     lines = lines.withColumn("file", F.md5("file_name"))
+    # Readers drop a byte order mark at the start of a file, so one that is content gets doubled.
+    line = _one_line(lines, column)
+    marked = F.col("_run_start").isNotNull() & line.startswith(_BYTE_ORDER_MARK)
+    line = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
     (
         lines.withColumn("_part", F.floor(F.col("line_no") / lines_per_part))
         .withColumn("_run_start", F.when(~continues, F.col("line_no")))
         .withColumn("first_line", F.max("_run_start").over(part))
         .sortWithinPartitions("file", "first_line", "line_no")
-        .select("file", "first_line", _one_line(lines, column))
+        .select("file", "first_line", line.alias("line"))
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("file", "first_line")
         .text(folder)

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from starlex.filesystem import FileSystem
 from starlex.operators.joins import broadcast_if_small
-from starlex.operators.parallelism import spread
+from starlex.operators.parallelism import split_count, spread
 from starlex.operators.stop_list import StopList
 from starlex.scratch import materialize
+from starlex.session import ARCHIVE_BYTES
 from starlex.sinks.line_files import FILE_NAMES
 
+_UNSPLITTABLE = r"\.(gz|deflate|lz4|snappy|zst)$"
 _NAMES_SCHEMA = "file string, file_name string"
 
 
@@ -29,9 +31,17 @@ def require_input(spark: SparkSession, path: str | None, role: str) -> str:
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """One row per line in the column ``value``; CR, LF and CRLF all end a line.
 
-    Bytes are passed on as they are, so a line that is not valid UTF-8 is kept.
+    Bytes are passed on as they are, so a line that is not valid UTF-8 is kept. A huge archive
+    can be unpacked by one task only, so its lines are dealt out for the far costlier tokenising.
     """
-    return spread(spark.read.text(require_input(spark, path, "corpus"), recursiveFileLookup=True))
+    lines = spark.read.text(require_input(spark, path, "corpus"), recursiveFileLookup=True)
+    is_huge = F.col("_metadata.file_size") > ARCHIVE_BYTES.get(spark)
+    in_huge_archive = is_huge & F.col("_metadata.file_name").rlike(_UNSPLITTABLE)
+    archived = lines.where(in_huge_archive)
+    if not split_count(archived):
+        return spread(lines)
+    dealt = archived.repartition(spark.sparkContext.defaultParallelism)
+    return lines.where(~in_huge_archive).union(dealt)
 
 
 def read_stop_file(spark: SparkSession, path: str) -> StopList:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starlex.defaults import MIN_REVIEWS
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import TOTALS, mean_rating, rating_totals
-from starlex.scratch import materialize
+from starlex.scratch import materialize_with
 from starlex.sinks.output import Output, published_paths
 from starlex.streaming.job import StreamJob
 
@@ -46,6 +46,16 @@ class ThresholdAlerts(StreamJob):
         version = self.output.current()
         paths = [version.path] if version else []
         before = reviews.sparkSession.read.schema(_PROGRESS).parquet(*paths)
+        reached = (F.col("num") == self._threshold) & F.col("review_id").isNotNull()
+        after, totals = materialize_with(self._add(reviews, before), alerts=F.count_if(reached))
+        alerts = Output(self.spark, f"{self.folder}/alerts/{label}")
+        if totals["alerts"] and alerts.current() is None:
+            mean = mean_rating().alias("avg")
+            alerts.write_table(after.where(reached).select("asin", "review_id", "stored_at", mean))
+        self.output.write_table(after.select("asin", *TOTALS), label=label)
+
+    def _add(self, reviews: DataFrame, before: DataFrame) -> DataFrame:
+        """The totals after the batch, with the last of its reviews that each of them took in."""
         added = (
             top_k(reviews, self._threshold, ["review_id"], ["asin"])
             .join(before.select("asin", F.col("num").alias("seen")), "asin", "left")
@@ -57,7 +67,7 @@ class ThresholdAlerts(StreamJob):
                 F.max_by("stored_at", "review_id").alias("stored_at"),
             )
         )
-        after = materialize(
+        return (
             added.unionByName(before, allowMissingColumns=True)
             .groupBy("asin")
             .agg(
@@ -65,9 +75,3 @@ class ThresholdAlerts(StreamJob):
                 *(F.max(name).alias(name) for name in ("review_id", "stored_at")),
             )
         )
-        alerts = Output(self.spark, f"{self.folder}/alerts/{label}")
-        if alerts.current() is None:
-            reached = after.where(F.col("num") == self._threshold).dropna(subset="review_id")
-            mean = mean_rating().alias("avg")
-            alerts.write_table(reached.select("asin", "review_id", "stored_at", mean))
-        self.output.write_table(after.select("asin", *TOTALS), label=label)

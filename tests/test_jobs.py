@@ -176,7 +176,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_a_file_written_in_parts_is_read_back_whole(spark, output):
-    rows = [("a/b c+d%.json" * 30, n, f"text {n}") for n in range(1, 100) if n != 42]
+    rows = [("a/b c+d%.json" * 30, n, f"\ufefftext {n}") for n in range(1, 100) if n != 42]
     write_numbered_lines(frame(spark, BOOK_LINES, rows), "line_text", output, lines_per_part=30)
     assert len(list(Path(output).glob("*/first_line=*"))) == 5
     assert_same_rows(read_numbered_lines(spark, output).collect(), rows)

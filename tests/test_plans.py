@@ -1,5 +1,7 @@
 """Properties of the physical plans that results cannot show."""
 
+import gzip
+
 import pytest
 
 from starlex.analyses.rating_words import counts_by_rating
@@ -7,9 +9,11 @@ from starlex.operators.catalog import candidates
 from starlex.operators.parallelism import spread
 from starlex.operators.ratings import well_reviewed
 from starlex.operators.words import count_words, top_words
+from starlex.session import ARCHIVE_BYTES
 from starlex.sources.collections import Collection, read_reviews
 from starlex.sources.tables import Tables
-from tests.support import plan_of
+from starlex.sources.text_files import read_corpus
+from tests.support import new_session, plan_of
 
 
 @pytest.fixture
@@ -66,3 +70,16 @@ def test_an_export_line_is_not_parsed_again_for_each_field(spark, tmp_path):
     (tmp_path / "export.json").write_text("{}")
     reviews = read_reviews(spark, Collection(str(tmp_path), "json")).where("overall > 1")
     assert plan_of(reviews).count("from_json(StructField(asin") == 1
+
+
+def test_only_the_lines_of_a_huge_archive_are_dealt_out(spark, tmp_path):
+    numbers = [str(i) for i in range(5000)]
+    (tmp_path / "huge.gz").write_bytes(gzip.compress("\n".join(numbers).encode()))
+    (tmp_path / "small.gz").write_bytes(gzip.compress(b"small\n" * 50))
+    (tmp_path / "plain.txt").write_text("plain\n" * 500)
+    lines = read_corpus(new_session(spark, {ARCHIVE_BYTES.key: "1000"}), str(tmp_path))
+    rows = lines.selectExpr("value", "spark_partition_id()").collect()
+    assert sorted(line for line, _ in rows) == sorted(numbers + ["small"] * 50 + ["plain"] * 500)
+    assert len({task for line, task in rows if line == "small"}) == 1
+    dealt_to = {task for line, task in rows if line.isdigit()}
+    assert len(dealt_to) == spark.sparkContext.defaultParallelism
