@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from starlex.defaults import CORPUS_TOP_WORDS
 from starlex.functions.text import clean_text, split_words
-from starlex.operators.joins import lookup
+from starlex.operators.joins import broadcast_if_small, lookup
 from starlex.operators.stop_list import StopList
 from starlex.operators.words import by_frequency
 from starlex.scratch import materialize, materialize_with
 
+_WILDCARD = "?"
+
 
 def _commonest(column: str) -> Column:
     """An aggregate: the most frequent value, first in byte order on a tie, with its count."""
@@ -46,45 +48,50 @@ def raw_spellings(reviews: DataFrame, stop_list: StopList, k: int = CORPUS_TOP_W
     )
 
 
-def _wildcard_patterns(words: DataFrame, inserted: bool) -> DataFrame:
-    """A row per way to put a wildcard in place of one letter or, if ``inserted``, between two."""
-    word, i = F.col("word"), F.col("_letters_before")
-    last = F.length(word) - (0 if inserted else 1)
-    pattern = F.concat(F.left(word, i), F.lit("?"), F.substr(word, i + (1 if inserted else 2)))
-    return words.withColumn("_letters_before", F.explode(F.sequence(F.lit(0), last))).select(
-        "word", "count", F.lit(inserted).alias("inserted"), F.unhex(F.md5(pattern)).alias("pattern")
-    )
+def _patterns(words: DataFrame, removed: int, added: str) -> DataFrame:
+    """A row ``(word, count, pattern)`` per place where ``removed`` letters can become ``added``."""
+    word, before = F.col("word"), F.col("_letters_before")
+    pattern = F.concat(F.left(word, before), F.lit(added), F.substr(word, before + removed + 1))
+    places = F.explode(F.sequence(F.lit(0), F.length(word) - removed))
+    return words.withColumn("_letters_before", places).select("word", "count", _compact(pattern))
+
+
+def _compact(pattern: Column) -> Column:
+    """The pattern or, if that is shorter, its digest."""
+    return F.when(F.octet_length(pattern) < 32, pattern).otherwise(F.md5(pattern)).alias("pattern")
 
 
 def spelling_parents(counts: DataFrame, min_length: int = 5, ratio: int = 10) -> DataFrame:
     """``(word, parent)``: the commonest word one edit away that is ``ratio`` times as frequent.
 
-    Two words are one edit apart if they share a wildcard pattern, unless both inserted the
-    wildcard. Only the commonest word of a pattern can be anyone's parent, so patterns are reduced
-    to that word and no words are compared pair by pair.
+    A frequent word offers the patterns of its misspellings: a letter replaced by a wildcard, a
+    wildcard inserted, or a letter deleted. A rare word asks for itself and for its wildcard forms.
+    Only the commonest word that offers a pattern can be a parent, so offers are reduced to that
+    word, and no words are compared pair by pair.
     """
-    words = counts.withColumn("length", F.length("word")).where(F.col("length") >= min_length)
-    # Patterns cost the square of a word's length. This spares fused giants that can have no parent.
-    ceilings = (
-        words.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)), "count")
-        .groupBy(F.col("col").alias("length"))
-        .agg(F.max("count").alias("ceiling"), F.min("count").alias("floor"))
+    length = F.col("length")
+    words = counts.withColumn("length", F.length("word")).where(length >= min_length)
+    # Patterns cost the square of a word's length. These bounds spare long words that match nothing.
+    count_bounds = (
+        words.withColumn("length", F.explode(F.sequence(length - 1, length + 1)))
+        .groupBy("length")
+        .agg(F.max("count").alias("highest"), F.min("count").alias("lowest"))
     )
-    words = lookup(words, ceilings, "length")
-
-    def patterns(condition: Column) -> DataFrame:
-        chosen = words.where(condition)
-        return _wildcard_patterns(chosen, False).union(_wildcard_patterns(chosen, True))
+    words = lookup(words, count_bounds, "length")
+    frequent = words.where(F.col("count") >= ratio * F.col("lowest"))
+    rare = words.where(ratio * F.col("count") <= F.col("highest"))
 
     offers = (
-        patterns(F.col("count") >= ratio * F.col("floor"))
-        .groupBy("pattern", F.col("inserted").alias("parent_inserted"))
+        _patterns(frequent, 1, _WILDCARD)
+        .union(_patterns(frequent, 0, _WILDCARD))
+        .union(_patterns(frequent, 1, ""))
+        .groupBy("pattern")
         .agg(_commonest("word").alias("offer"))
     )
     return (
-        patterns(ratio * F.col("count") <= F.col("ceiling"))
-        .join(offers, "pattern")
-        .where(~(F.col("inserted") & F.col("parent_inserted")))
+        _patterns(rare, 1, _WILDCARD)
+        .union(rare.select("word", "count", _compact(F.col("word"))))
+        .join(broadcast_if_small(offers), "pattern")
         .where(F.col("offer.count") >= ratio * F.col("count"))
         .select("word", F.col("offer.value").alias("parent"), "offer.count")
         .groupBy("word")

@@ -22,8 +22,8 @@ class ReviewStore:
 
     The folder holds a *base*, which a batch never rewrites, and its *corrections*: the newest
     version of every changed review and the net change of every summary. A batch thus writes in
-    proportion to the changes, not to the collection. All corrections are published together, so a
-    reader sees a batch entirely or not at all.
+    proportion to the changes since the last compaction, not to the collection. All corrections are
+    published together, so a reader sees a batch entirely or not at all.
 
     The highest change id of a review decides, and deletes are remembered. Changes may therefore
     come in any order and any number of times.

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import HotKeySplit, measure
+from starlex.operators.joins import HotKeySplit, lookup, measure
 from starlex.operators.parallelism import spread
-from starlex.scratch import materialize_with
+from starlex.scratch import materialize, materialize_with
 
 JoinCouplings = Callable[[DataFrame], DataFrame]
 
@@ -30,12 +30,26 @@ def solve_symmetric(
     other entries of ``A`` as ``(node, other, coefficient)``, in both directions, and should be
     materialized. The iteration ends when the worst equation's residual has shrunk by ``tolerance``,
     so that no unknown's error can hide among billions of others.
+    """
+    # The passes run on numbers in place of the nodes, which makes their joins cheaper.
+    equations, small = measure(equations.withColumn("_id", F.monotonically_increasing_id()))
+    for end in ("node", "other"):
+        couplings = lookup(couplings, equations.select("node", "_id").toDF(end, f"{end}_id"), end)
+    couplings = couplings.selectExpr("node_id AS node", "other_id AS other", "coefficient")
+    numbered = equations.withColumn("node", F.col("_id"))
+    with _held_in_place(materialize(couplings), small) as join_couplings:
+        solved = _conjugate_gradients(numbered, join_couplings, tolerance, max_passes)
+    return equations.join(solved.selectExpr("node AS _id", "solution"), "_id").drop("_id")
+
+
+def _conjugate_gradients(
+    equations: DataFrame, join_couplings: JoinCouplings, tolerance: float, max_passes: int
+) -> DataFrame:
+    """Conjugate gradients with a diagonal preconditioner.
 
-    This is the conjugate gradient method with a diagonal preconditioner, arranged as by
-    Chronopoulos and Gear (1989) so that a pass is one join, one aggregation and one checkpoint,
-    during which both inner products are taken.
+    They are arranged as by Chronopoulos and Gear (1989), so that a pass is one join, one
+    aggregation and one checkpoint, during which both inner products are taken.
     """
-    equations, small = measure(equations)
     state = equations.selectExpr(
         "node",
         "double(diagonal) AS diagonal",
@@ -50,20 +64,18 @@ def solve_symmetric(
         "worst": F.expr(f"zeroifnull(max(abs({_SCALED_RESIDUAL})))"),
     }
     first_worst = last_size = step = None
-
-    with _held_in_place(couplings.select("node", "other", "coefficient"), small) as join_couplings:
-        for _ in range(max_passes):
-            state, seen = materialize_with(_with_image(state, join_couplings), **totals)
-            first_worst = first_worst or seen["worst"]
-            if seen["worst"] <= tolerance * first_worst:
-                return equations.join(state.select("node", "solution"), "node")
-            size, curvature = seen["size"], seen["curvature"]
-            if last_size is None:
-                carry, step = 0.0, size / curvature
-            else:
-                carry = size / last_size
-                step = size / (curvature - carry * size / step)
-            state, last_size = _advance(state, carry, step), size
+    for _ in range(max_passes):
+        state, seen = materialize_with(_with_image(state, join_couplings), **totals)
+        first_worst = first_worst or seen["worst"]
+        if seen["worst"] <= tolerance * first_worst:
+            return state
+        size, curvature = seen["size"], seen["curvature"]
+        if last_size is None:
+            carry, step = 0.0, size / curvature
+        else:
+            carry = size / last_size
+            step = size / (curvature - carry * size / step)
+        state, last_size = _advance(state, carry, step), size
     raise ConvergenceError(f"no solution within {max_passes} passes")
 
 

@@ -44,7 +44,7 @@ def similar_pairs(
 
 
 def _signatures(unit: DataFrame) -> DataFrame:
-    """``(item, terms, draws)``: in each slot, the term that wins a race of exponential clocks."""
+    """``(item, terms, drawn, weights)``: per slot, the winner of a race of exponential clocks."""
     rate = F.col("weight") * F.col("weight")
     uniform = F.shiftrightunsigned(F.xxhash64("term_id", "slot"), 11) / _HASH_RANGE
     draw = F.struct("slot", "term_id", F.col("weight").cast("float").alias("weight"))
@@ -135,7 +135,7 @@ def _screen(buckets: DataFrame, signatures: DataFrame, min_estimate: float) -> D
 def _cosines(pairs: DataFrame, unit: DataFrame) -> DataFrame:
     """Exact cosines, looking up the terms of the shorter vector in the longer one."""
     entries = unit.select("item", "term", "weight")
-    # A merge join sorts several times faster when its first key is a number that rarely ties.
+    # A merge join sorts faster when its first key is a number that rarely ties.
     sort_key = F.xxhash64("longer", "term")
     probes = lookup(entries.toDF("shorter", "term", "x"), pairs, "shorter")
     targets = entries.toDF("longer", "term", "y").withColumn("sort_key", sort_key)

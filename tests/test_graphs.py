@@ -217,3 +217,10 @@ def test_misspellings_follow_parents_to_the_end(spark):
         "plan": (None, "plan", 1),
         "lpanet": (None, "lpanet", 1),
     }
+
+
+def test_long_words_match_across_the_length_at_which_patterns_are_digested(spark):
+    counts = [("a" * length, 10 ** (3 - abs(length - 32))) for length in range(29, 36)]
+    found = variant_groups(frame(spark, "word string, count bigint", counts))
+    lengths = found.selectExpr("length(word)", "length(parent)").collect()
+    assert dict(lengths) == {29: 30, 30: 31, 31: 32, 32: None, 33: 32, 34: 33, 35: 34}
