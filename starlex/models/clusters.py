@@ -63,9 +63,10 @@ def _assign(points: DataFrame, k: int) -> DataFrame:
     )
     if totals["shapes"] <= k:
         return points.join(F.broadcast(shapes), "shape").withColumn("cluster", F.col("pos") - 1)
-    # An unlucky start can leave a cluster empty; another seed then gets its turn.
-    for seed in range(_ATTEMPTS):
-        model = KMeans(k=k, seed=seed, maxIter=_MAX_PASSES, predictionCol="cluster").fit(points)
+    # An unlucky start can leave a cluster empty; a more thorough start then gets its turn.
+    learner = KMeans(k=k, maxIter=_MAX_PASSES, predictionCol="cluster")
+    for attempt in range(_ATTEMPTS):
+        model = learner.setSeed(attempt).setInitSteps(2 + attempt).fit(points)
         assigned, seen = materialize_with(model.transform(points), used=F.collect_set("cluster"))
         if len(seen["used"]) == k:
             return assigned

@@ -13,7 +13,7 @@ under ``m``. The busiest member has one class, the next at most two, and so on.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.operators.joins import lookup, tiled_join
@@ -43,17 +43,26 @@ def spanning_links(
     If two items are linked, each is also linked to the smallest of the other's class, and those two
     are linked to each other.
     """
-    pairs = _overlaps(memberships, 1, busy_above)
-    similar = F.col("shared") * min_jaccard.denominator >= F.col("united") * min_jaccard.numerator
+    pairs = _overlaps(memberships, 1, busy_above, min_jaccard)
+    similar = _reaches(F.col("shared"), F.col("united"), min_jaccard)
     return pairs.where(similar).select("item", "other")
 
 
-def _overlaps(memberships: DataFrame, per_class: int, busy_above: int) -> DataFrame:
+def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _overlaps(
+    memberships: DataFrame, per_class: int, busy_above: int, min_jaccard: Fraction = Fraction(0)
+) -> DataFrame:
     """``(item, other, size, shared, united)`` with exact counts, for the pairs that can matter."""
     entries = materialize(_describe(materialize(memberships), busy_above))
     is_busy = F.col("rank").isNotNull()
+    # A pair whose least busy shared member is this one shares at most this many.
+    most_shared = F.array_position("busy", F.col("rank"))
+    entries = entries.where(~is_busy | _reaches(most_shared, F.col("size"), min_jaccard))
 
-    busier = F.slice("busy", 1, F.array_position("busy", F.col("rank")).cast("int"))
+    busier = F.slice("busy", 1, most_shared.cast("int"))
     classed = entries.where(is_busy).withColumn("class", busier)
     smallest = top_k(classed, per_class, ["size", "item"], ["class"]).select(*entries.columns)
     partners = entries.where(~is_busy).union(smallest).drop("rank")

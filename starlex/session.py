@@ -31,9 +31,11 @@ def build_session(name: str = "starlex", conf: Mapping[str, str] | None = None)
     settings = {
         "spark.ui.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass": _STATE_ON_DISK,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         **(conf or {}),
     }
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()

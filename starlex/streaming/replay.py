@@ -7,6 +7,8 @@ from starlex.sinks.line_files import write_lines
 from starlex.streaming.job import StreamJob
 
 BATCHES = 3
+# Small row groups let all cores share a delivery that consists of only a few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
 
 
 def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[DataFrame]:
@@ -25,7 +27,7 @@ def in_batches(rows: DataFrame, order: str, batches: int = BATCHES) -> list[Data
 def replay_reviews(reviews: DataFrame, inbox: str, job: StreamJob, batches: int = BATCHES) -> None:
     """Deliver reviews to the job's inbox in arrival order; the job resumes after each delivery."""
     for batch in in_batches(reviews, "review_id", batches):
-        batch.write.mode("append").parquet(inbox)
+        batch.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox)
         job.catch_up()
 
 

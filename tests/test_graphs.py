@@ -73,8 +73,9 @@ def test_thinning_busy_members_loses_no_neighbour(big_spark, busy_above):
     assert_same_rows(nearest.select("item", "pos", "other", "shared").collect(), expected)
 
 
-def test_spanning_links_connect_what_all_links_would(spark):
-    sets, threshold = random_sets(), Fraction(2, 5)
+@pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(2, 5), Fraction(1, 2)])
+def test_spanning_links_connect_what_all_links_would(spark, threshold):
+    sets = random_sets()
     links = [(a, b) for a, b in combinations(sets, 2) if jaccard(sets[a], sets[b]) >= threshold]
     spanning = overlap.spanning_links(memberships(spark, sets), threshold, busy_above=5).collect()
     assert components_of(spanning) == components_of(links)
