@@ -5,9 +5,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import lookup
+from starlex.operators.joins import Measured, lookup, measure
 from starlex.scratch import materialize, store
 
+_ORDERED_PASSES = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of two-column ``links``; the smallest node is the name.
@@ -15,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every pass merges each node into its neighbour with the lowest hash, under a new hash each time.
     The graph shrinks by a constant factor per pass in expectation, so even a long chain takes a
     logarithmic number of passes (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    The first passes merge into the smallest neighbour instead, which ends stars and cliques at once.
     """
     edges = links.toDF("a", "b")
     merges = []
@@ -22,32 +25,36 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = store(edges)
         if merges and edges.isEmpty():
             break
-        merges.append(materialize(_merge_targets(edges, seed)))
+        merges.append(measure(_merge_targets(edges, seed)))
         edges = _contract(edges, merges[-1])
 
     # Going backwards, each step is only as large as the graph was at that pass.
     labels = merges.pop()
     for merge in reversed(merges):
-        onward = lookup(merge, labels.toDF("target", "final"), "target", how="left")
-        labels = onward.select("node", F.coalesce("final", "target").alias("target"))
-    labels = materialize(labels)
-    names = labels.groupBy("target").agg(F.min("node").alias("component"))
-    return lookup(labels, names, "target").select("node", "component")
+        onward = lookup(merge.rows, labels.renamed("target", "final"), "target", how="left")
+        onward = onward.select("node", F.coalesce("final", "target").alias("target"))
+        labels = Measured(materialize(onward), merge.small)
+    if seed <= _ORDERED_PASSES:
+        return labels.rows.toDF("node", "component")
+    names = labels.rows.groupBy("target").agg(F.min("node").alias("component"))
+    return lookup(labels.rows, names, "target").select("node", "component")
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """``(node, target)``: whichever of a node and its neighbours has the lowest hash."""
+    """``(node, target)``: whichever of a node and its neighbours comes first in this pass."""
+    ends = edges.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node")
+    if seed < _ORDERED_PASSES:
+        return ends.agg(F.min(F.least("a", "b")).alias("target"))
     a, b = (
         F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     )
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("target"))
+    return ends.agg(F.min(F.least(a, b))["node"].alias("target"))
 
 
-def _contract(edges: DataFrame, targets: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, targets: Measured) -> DataFrame:
     """The distinct edges that remain between different targets."""
     for end in ("a", "b"):
-        edges = lookup(edges, targets.toDF(end, f"{end}_target"), end)
+        edges = lookup(edges, targets.renamed(end, f"{end}_target"), end)
     low, high = F.least("a_target", "b_target"), F.greatest("a_target", "b_target")
     return edges.where(low != high).select(low.alias("a"), high.alias("b")).distinct()

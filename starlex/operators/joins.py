@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +26,29 @@ def _row_bytes(schema: T.StructType) -> Column:
     return size
 
 
-def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialize a table and tell whether its actual size allows a broadcast."""
+class Measured(NamedTuple):
+    """A table that is cheap to read again, and whether its actual size allows a broadcast."""
+
+    rows: DataFrame
+    small: bool
+
+    def renamed(self, *names: str) -> "Measured":
+        return Measured(self.rows.toDF(*names), self.small)
+
+
+def _measured(table: DataFrame, size: int | None) -> Measured:
+    return Measured(table, (size or 0) <= BROADCAST_BYTES.get(table.sparkSession))
+
+
+def measure(table: DataFrame) -> Measured:
+    """Materialize a table and take its size in the same pass."""
     table, totals = materialize_with(table, size=F.sum(_row_bytes(table.schema)))
-    return table, (totals["size"] or 0) <= BROADCAST_BYTES.get(table.sparkSession)
+    return _measured(table, totals["size"])
+
+
+def measure_stored(table: DataFrame) -> Measured:
+    """Take the size of a checkpoint or a written table, or of a part of one, without copying it."""
+    return _measured(table, table.agg(F.sum(_row_bytes(table.schema))).first()[0])
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -47,12 +67,15 @@ class HotKeySplit:
     hot_keys: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, on: Sequence[str]) -> "HotKeySplit":
-        """Find the hot keys, null included, in one pre-aggregated pass over the key columns."""
+    def of(
+        cls, rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
+    ) -> "HotKeySplit":
+        """Find the hot keys, null included, in ``key_counts`` or else in one pre-aggregated pass."""
         on = list(on)
+        if key_counts is None:
+            key_counts = rows.groupBy(*on).agg(F.count("*"))
         frequent = (
-            rows.groupBy(*on)
-            .agg(F.count("*").alias("_rows"))
+            key_counts.toDF(*on, "_rows")
             .where(F.col("_rows") > HOT_KEY_ROWS.get(rows.sparkSession))
             .orderBy(F.desc("_rows"), *on)
             .limit(_MOST_HOT_KEYS)
@@ -74,16 +97,23 @@ class HotKeySplit:
         return joined.unionByName(self.hot_rows.join(hot_part, self.on, how))
 
 
-def lookup(rows: DataFrame, table: DataFrame, *on: str, how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    *on: str,
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A small table is broadcast. A
-    large one is joined by shuffle, except that the rows of hot keys stay where they are.
+    large one is joined by shuffle, except that the rows of hot keys stay where they are. Finding
+    those takes a pass over ``rows``, unless the caller has ``key_counts``: ``(*on, count)``.
     """
-    table, small = measure(table)
+    table, small = table if isinstance(table, Measured) else measure(table)
     if small:
         return rows.join(F.broadcast(table), list(on), how)
-    return HotKeySplit.of(rows, on).join(table, how)
+    return HotKeySplit.of(rows, on, key_counts).join(table, how)
 
 
 def tiled_join(
