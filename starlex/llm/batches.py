@@ -24,7 +24,11 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def annotate(
-    rows: DataFrame, compute: Callable[..., Sequence], fields: str, *inputs: Column
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    fields: str,
+    *inputs: Column,
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns ``fields`` to ``rows``, replacing any of the same name. Nothing is shuffled.
 
@@ -39,7 +43,7 @@ def annotate(
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for part in slices(columns[0]):
+            for part in slices(columns[0], slice_size):
                 results = function.value(*(column[part] for column in columns))
                 yield pa.StructArray.from_arrays(results, names)
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from starlex.llm.characters import Characters
-from starlex.llm.subwords import Memo, map_units
+from starlex.llm.subwords import UnitMemo
 
 # Bytes that stand for themselves in a byte-level vocabulary; the others take code points from 256.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -61,12 +61,12 @@ class BytePairEncoder:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or r"\A(?!)")
         self.dtype = np.dtype(np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
         self._kinds = np.zeros(0x110000, np.uint8)
-        self._ids = Memo(self._encode_unit)
+        self._ids = UnitMemo(self._encode_unit, self.dtype)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between the texts."""
         units = self.split(texts)
-        ids, bounds = map_units(units.cells(), self._ids, self.dtype)
+        ids, bounds = self._ids(units.cells())
         return ids, bounds[np.searchsorted(units.edges, units.characters.bounds)]
 
     def split(self, texts: pa.Array) -> Units:

@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 
 from starlex.llm.batches import bounds_of, from_binary, owners, to_binary
 
-# The golden ratio in 64 bits, and the two multipliers of the SplitMix64 finaliser.
+# The golden ratio in 64 and 32 bits, and the two multipliers of the SplitMix64 finaliser.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_32 = np.uint32(0x9E3779B1)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.batches import annotate, from_lists, owners, to_lists
-from starlex.llm.characters import Characters
+from starlex.llm.characters import GOLDEN_32, Characters
 from starlex.llm.columns import document_id, whole_text
 from starlex.llm.samples import bounded_sample, sampled_documents
 
@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 _SLOT_BITS = 18
 _SLOTS = (1 << _SLOT_BITS) + 1
 _LONGEST_NGRAM = 4
-_MULTIPLIER = np.uint32(0x9E3779B1)
 _CALIBRATE_EVERY = 5
 
 # The distinct slots of a text, and the share of its n-grams in each.
@@ -114,10 +113,10 @@ def _ngram_slots(characters: Characters) -> Iterator[np.ndarray]:
     size = len(characters.codes)
     codes = np.pad(characters.codes * characters.classify(np.strings.isalpha), (0, _LONGEST_NGRAM))
     letters = codes > 0
-    hashes = (codes[:size] + 1) * _MULTIPLIER
+    hashes = (codes[:size] + 1) * GOLDEN_32
     valid = letters[:size] | letters[1 : size + 1]
     for last in range(1, _LONGEST_NGRAM):
-        hashes = ((hashes ^ (hashes >> 15)) + codes[last : size + last]) * _MULTIPLIER
+        hashes = ((hashes ^ (hashes >> 15)) + codes[last : size + last]) * GOLDEN_32
         yield (((hashes >> (32 - _SLOT_BITS)) + 1) * valid).astype(np.intp)
         valid = valid & letters[last : size + last]
 

@@ -15,6 +15,8 @@ Either way the ids are those that the ``sentencepiece`` library gives.
 
 import re
 from array import array
+from collections.abc import Callable
+from functools import cached_property
 from itertools import pairwise
 from math import inf
 
@@ -26,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.batches import annotate, from_binary, from_lists, to_binary, to_lists
-from starlex.llm.characters import Characters
+from starlex.llm.characters import GOLDEN_32, Characters
 from starlex.llm.columns import whole_text
 from starlex.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
-from starlex.llm.subwords import Memo, MergeOrder, map_units
+from starlex.llm.subwords import UNIT_SLICE_SIZE, MergeOrder, PairMemo, UnitMemo
 
 SPACE_MARK = "▁"
 _START = ""
@@ -38,6 +40,9 @@ _FALLBACK_PENALTY = 10.0
 _JOINT_BITS = 20
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 
+# From a state and a piece to the next state and the weight, or to None for an infinite weight.
+Grammar = Callable[[str, str], tuple[str, float] | None]
+
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add ``ids``, the pieces of the whole text without begin or end marks.
@@ -46,7 +51,13 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     paths, the one whose last piece is longest wins.
     """
     transducer = PieceTransducer(PieceModel.read(model_path))
-    return annotate(docs, lambda texts: [transducer.encode(texts)], "ids array<int>", whole_text())
+    return annotate(
+        docs,
+        lambda texts: [transducer.encode(texts)],
+        "ids array<int>",
+        whole_text(),
+        slice_size=UNIT_SLICE_SIZE,
+    )
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -82,20 +93,28 @@ class PieceTransducer:
     def __init__(self, model: PieceModel):
         self._normalise = Normaliser(model)
         costs = {piece.text: -piece.score for piece in model.pieces if piece.kind == NORMAL}
-        outputs = {piece.text: array("i", [n]).tobytes() for n, piece in enumerate(model.pieces)}
-
-        self._lexicon = ahocorasick.Automaton()
-        for text in costs:
-            self._lexicon.add_word(text, (text, len(text), outputs[text]))
-        self._lexicon.make_automaton()
+        self._outputs = {
+            piece.text: array("i", [number]).tobytes() for number, piece in enumerate(model.pieces)
+        }
+        self._pieces = list(costs)
         self._alphabet = frozenset(text for text in costs if len(text) == 1)
-        self._byte_outputs = [outputs[f"<0x{byte:02X}>"] for byte in range(256)]
         inner_pairs = Characters(pa.array([a + b for text in costs for a, b in pairwise(text)]))
         self._joined = np.zeros(1 << _JOINT_BITS, bool)
         self._joined[_joints(inner_pairs.codes)[::2]] = True
+        self._grammar = PairMemo((_merge_grammar if model.kind == BPE else _unigram_grammar)(costs))
+        self._paths = UnitMemo(self._shortest_path, np.int32)
 
-        self._grammar = Memo(_merge_grammar(costs) if model.kind == BPE else _unigram_grammar(costs))
-        self._paths = Memo(self._shortest_path)
+    @cached_property
+    def _lexicon(self) -> ahocorasick.Automaton:
+        """Its arcs carry a piece, its length, its output, and the grammar's known steps on it."""
+        lexicon = ahocorasick.Automaton()
+        for text in self._pieces:
+            lexicon.add_word(text, self._arc(text, self._outputs[text]))
+        lexicon.make_automaton()
+        return lexicon
+
+    def _arc(self, piece: str, output: bytes) -> tuple:
+        return piece, len(piece), output, self._grammar.table(piece)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """All paths meet where no piece spans two characters, so each stretch is solved alone."""
@@ -104,7 +123,7 @@ class PieceTransducer:
         meeting[1:-1] = ~self._joined.take(_joints(characters.codes))
         meeting[characters.bounds] = True
         edges = np.flatnonzero(meeting)
-        ids, bounds = map_units(characters.cut(edges), self._paths, np.int32)
+        ids, bounds = self._paths(characters.cut(edges))
         return to_lists(ids, bounds[np.searchsorted(edges, characters.bounds)])
 
     def _shortest_path(self, stretch: bytes) -> bytes:
@@ -113,14 +132,18 @@ class PieceTransducer:
         arcs = self._lexicon.iter(text)
         if not self._alphabet.issuperset(text):
             arcs = sorted([*arcs, *self._fallback_arcs(text)], key=lambda arc: arc[0])
-        grammar = self._grammar
         # By position and state of the grammar: a path's weight, last output, and the path before.
         lightest = [{_START: (0.0, b"", None)}] + [{} for _ in text]
-        for last, (piece, length, output) in arcs:
-            for state, path in lightest[last + 1 - length].items():
-                if step := grammar[state, piece]:
+        for last, (piece, length, output, steps) in arcs:
+            departing = lightest[last + 1 - length]
+            for state in departing:
+                try:
+                    step = steps[state]
+                except KeyError:
+                    step = self._grammar.learn(state, piece)
+                if step:
+                    path, arrived = departing[state], lightest[last + 1]
                     target, weight = step[0], path[0] + step[1]
-                    arrived = lightest[last + 1]
                     if target not in arrived or weight < arrived[target][0]:
                         arrived[target] = weight, output, path
         path, outputs = min(lightest[-1].values()), []
@@ -130,30 +153,30 @@ class PieceTransducer:
         return b"".join(reversed(outputs))
 
     def _fallback_arcs(self, text: str) -> list[tuple]:
+        def spelled(character: str) -> bytes:
+            return b"".join(self._outputs[f"<0x{byte:02X}>"] for byte in character.encode())
+
         return [
-            (at, (character, 1, b"".join(self._byte_outputs[byte] for byte in character.encode())))
+            (at, self._arc(character, spelled(character)))
             for at, character in enumerate(text)
             if character not in self._alphabet
         ]
 
 
-def _unigram_grammar(costs: dict[str, float]):
-    """Maps a state and a piece to the next state and the weight."""
+def _unigram_grammar(costs: dict[str, float]) -> Grammar:
     fallback = max(costs.values()) + _FALLBACK_PENALTY
-    return lambda arc: (_START, costs.get(arc[1], fallback))
+    return lambda state, piece: (state, costs.get(piece, fallback))
 
 
-def _merge_grammar(costs: dict[str, float]):
-    """As ``_unigram_grammar``, with None for an infinite weight."""
+def _merge_grammar(costs: dict[str, float]) -> Grammar:
     order = MergeOrder(lambda left, right: costs.get(left + right, inf))
-    return lambda arc: (arc[1], 1.0) if order.may_follow(arc) else None
+    return lambda state, piece: (piece, 1.0) if order.may_follow(state, piece) else None
 
 
 def _joints(codes: np.ndarray) -> np.ndarray:
     """A hash of each two adjacent characters. A collision only makes a stretch longer."""
-    return (codes[:-1] * np.uint32(0x85EBCA6B) + codes[1:]) * np.uint32(0x9E3779B1) >> (
-        32 - _JOINT_BITS
-    )
+    hashes = (codes[:-1] * GOLDEN_32 + codes[1:]) * GOLDEN_32
+    return hashes >> (32 - _JOINT_BITS)
 
 
 class PieceDecoder:

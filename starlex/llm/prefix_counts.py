@@ -8,6 +8,7 @@ budget questions are lookups. Counts can fall as a prefix grows, when a characte
 
 import json
 from array import array
+from functools import cached_property
 from math import inf
 
 import ahocorasick
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from starlex.llm.batches import annotate, to_lists
 from starlex.llm.byte_pairs import BytePairEncoder, Units, as_symbols
 from starlex.llm.columns import whole_text
-from starlex.llm.subwords import Memo, MergeOrder, map_units
+from starlex.llm.subwords import UNIT_SLICE_SIZE, MergeOrder, PairMemo, UnitMemo
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -29,8 +30,13 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     empty text has no entries. Rows are counted one by one, repeated ones too.
     """
     counter = PrefixCounter(tokenizer_path)
-    fields = "prefix_counts array<int>"
-    return annotate(docs, lambda texts: [counter.count(texts)], fields, whole_text())
+    return annotate(
+        docs,
+        lambda texts: [counter.count(texts)],
+        "prefix_counts array<int>",
+        whole_text(),
+        slice_size=UNIT_SLICE_SIZE,
+    )
 
 
 def tokens_in_prefix(characters: Column | int) -> Column:
@@ -64,12 +70,17 @@ class PrefixCounter:
         model = json.loads(self._encoder.tokenizer.to_str())["model"]
         ranks = {" ".join(pair): rank for rank, pair in enumerate(model["merges"])}
         order = MergeOrder(lambda left, right: ranks.get(f"{left} {right}", inf))
-        self._may_follow = Memo(order.may_follow)
-        self._vocabulary = ahocorasick.Automaton()
-        for token in model["vocab"]:
-            self._vocabulary.add_word(token, token)
-        self._vocabulary.make_automaton()
-        self._steps = Memo(self._unit_steps)
+        self._may_follow = PairMemo(order.may_follow)
+        self._steps = UnitMemo(self._unit_steps, np.int16)
+
+    @cached_property
+    def _vocabulary(self) -> ahocorasick.Automaton:
+        """Finds all tokens in a text, by their end and then longest first."""
+        automaton = ahocorasick.Automaton()
+        for token in self._encoder.tokenizer.get_vocab(with_added_tokens=False):
+            automaton.add_word(token, (token, len(token), self._may_follow.table(token)))
+        automaton.make_automaton()
+        return automaton
 
     def count(self, texts: pa.Array) -> pa.ListArray:
         units = self._encoder.split(texts)
@@ -88,7 +99,7 @@ class PrefixCounter:
         return to_lists(counts, bounds)
 
     def _running_totals(self, units: Units) -> np.ndarray:
-        steps, _ = map_units(units.cells(), self._steps, np.int16)
+        steps, _ = self._steps(units.cells())
         totals = np.zeros(len(steps) + 1, np.int32)
         np.cumsum(steps, dtype=np.int32, out=totals[1:])
         return totals
@@ -97,12 +108,15 @@ class PrefixCounter:
         """By how much each character of a unit changes the count."""
         if unit in self._encoder.specials:
             return array("h", [0] * (len(unit.decode()) - 1) + [1]).tobytes()
-        may_follow = self._may_follow
         last_tokens, counts, settled = [""], [0], -1
-        for end, token in self._vocabulary.iter(as_symbols(unit)):
+        for end, (token, length, may_follow) in self._vocabulary.iter(as_symbols(unit)):
             if end > settled:
-                start = end + 1 - len(token)
-                if may_follow[last_tokens[start], token]:
+                start = end + 1 - length
+                try:
+                    fits = may_follow[last_tokens[start]]
+                except KeyError:
+                    fits = self._may_follow.learn(last_tokens[start], token)
+                if fits:
                     last_tokens.append(token)
                     counts.append(counts[start] + 1)
                     settled = end

@@ -17,6 +17,7 @@ from starlex.llm.byte_pairs import BytePairEncoder
 from starlex.llm.characters import WordHasher
 from starlex.llm.columns import document_id, whole_text
 from starlex.llm.repeats import numbered_repeats
+from starlex.llm.subwords import UNIT_SLICE_SIZE
 
 SHARD_BYTES = 1 << 22
 # Counted on top of its bytes, so that a shard of short texts has a bounded number of them.
@@ -66,8 +67,9 @@ def pack_by_retrieval(
     salt = F.pmod(F.xxhash64("doc_id", "text", "copy"), groups.cast("bigint"))
     shards = (statistics.bytes + statistics.documents * _BYTES_PER_TEXT) // shard_bytes + 1
     shard = F.pmod(F.xxhash64("route", salt), F.lit(shards)).alias("shard")
+    rows = numbered_repeats(texts)
     return (
-        annotate(numbered_repeats(texts), encode, _ENCODED, F.col("text"))
+        annotate(rows, encode, _ENCODED, F.col("text"), slice_size=UNIT_SLICE_SIZE)
         .select(shard, "doc_id", "ids", "terms", "weights")
         .groupBy("shard")
         .applyInArrow(lambda members: _pack_shard(members, window, id_type), _PIECES)

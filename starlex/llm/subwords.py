@@ -1,18 +1,21 @@
 """What the subword tokenizers share: their files, bounded memos, and which tokens may be adjacent."""
 
 import os
-from collections.abc import Callable, Hashable
+from collections.abc import Callable
 from itertools import pairwise
 from math import inf
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starlex.llm.batches import from_binary
 
-_MEMO_ENTRIES = 340_000
-_LONGEST_REMEMBERED = 64
+# The larger a slice of texts, the smaller its share of distinct units.
+UNIT_SLICE_SIZE = 1 << 21
+_MEMO_BYTES = 40 << 20
+_MEMO_PAIRS = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -23,33 +26,56 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class Memo(dict):
-    """Results of a function of short keys. It starts afresh when full, which changes no result."""
+class UnitMemo:
+    """A function from a unit's bytes to a packed array, applied once per distinct unit.
 
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
+    Results are held in Arrow arrays of bounded size. When those are full, the half that came last,
+    and so tends to be rare, is forgotten.
+    """
 
-    def __missing__(self, key: Hashable) -> Any:
-        result = self.compute(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = result
+    def __init__(self, compute: Callable[[bytes], bytes], dtype: np.dtype | type):
+        self._compute, self._dtype = compute, dtype
+        self._units = self._results = pa.array([], pa.binary())
+
+    def __call__(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The results for all ``units`` joined, and the bounds between them."""
+        while self._units.nbytes + self._results.nbytes > _MEMO_BYTES:
+            half = len(self._units) // 2
+            self._units, self._results = self._units[:half], self._results[:half]
+        encoded = units.dictionary_encode()
+        met = pc.index_in(self._units, encoded.dictionary)
+        places = np.full(len(encoded.dictionary), -1)
+        places[met.drop_null()] = np.flatnonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._units) + np.arange(len(new))
+        fresh = encoded.dictionary.take(new)
+        results = list(map(self._compute, fresh.to_numpy(zero_copy_only=False)))
+        self._units = pa.concat_arrays([self._units, fresh])
+        self._results = pa.concat_arrays([self._results, pa.array(results, pa.binary())])
+        return from_binary(self._results.take(places).take(encoded.indices), self._dtype)
+
+
+class PairMemo:
+    """A function of two adjacent tokens, remembered in one small table per second token."""
+
+    def __init__(self, compute: Callable[[str, str], Any]):
+        self._compute = compute
+        self._tables: dict[str, dict] = {}
+        self._entries = 0
+
+    def table(self, token: str) -> dict:
+        """The known results for ``token`` by the token before it. Call ``learn`` for the others."""
+        return self._tables.setdefault(token, {})
+
+    def learn(self, previous: str, token: str) -> Any:
+        self._entries += 1
+        if self._entries % _MEMO_PAIRS == 0:
+            for table in self._tables.values():
+                table.clear()
+        result = self.table(token)[previous] = self._compute(previous, token)
         return result
 
 
-def map_units(units: pa.Array, memo: Memo, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
-    """The packed arrays that ``memo`` gives for ``units``, joined, and the bounds between them.
-
-    Python sees each distinct unit of the batch once.
-    """
-    encoded = units.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    results = pa.array(list(map(memo.__getitem__, distinct)), pa.binary())
-    return from_binary(results.take(encoded.indices), dtype)
-
-
 class MergeOrder:
     """Tells which tokens byte-pair encoding can put next to each other.
 
@@ -62,9 +88,8 @@ class MergeOrder:
         self._rank = rank
         self._histories: dict[str, list[tuple[str, str, float]]] = {}
 
-    def may_follow(self, pair: tuple[str, str]) -> bool:
+    def may_follow(self, previous: str, token: str) -> bool:
         """Whether the second token can follow the first, or begin a text if the first is empty."""
-        previous, token = pair
         right = self._history(token)
         if right[-1][0] != token:
             return False
