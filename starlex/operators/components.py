@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.operators.joins import Measured, lookup, measure
-from starlex.scratch import materialize, store
+from starlex.scratch import materialize, store_with
 
 _ORDERED_PASSES = 3
 
@@ -16,14 +16,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Every pass merges each node into its neighbour with the lowest hash, under a new hash each time.
     The graph shrinks by a constant factor per pass in expectation, so even a long chain takes a
-    logarithmic number of passes (randomised contraction; Boegeholz, Brand and Todor, 2020).
-    The first passes merge into the smallest neighbour instead, which ends stars and cliques at once.
+    logarithmic number of passes (randomised contraction; Boegeholz, Brand and Todor, 2020). The
+    first passes merge into the smallest neighbour instead, which ends stars and cliques at once.
     """
     edges = links.toDF("a", "b")
     merges = []
     for seed in count():
-        edges = store(edges)
-        if merges and edges.isEmpty():
+        edges, totals = store_with(edges, edges=F.count("*"))
+        if merges and not totals["edges"]:
             break
         merges.append(measure(_merge_targets(edges, seed)))
         edges = _contract(edges, merges[-1])

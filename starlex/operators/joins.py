@@ -70,7 +70,7 @@ class HotKeySplit:
     def of(
         cls, rows: DataFrame, on: Sequence[str], key_counts: DataFrame | None = None
     ) -> "HotKeySplit":
-        """Find the hot keys, null included, in ``key_counts`` or else in one pre-aggregated pass."""
+        """Find the hot keys, null included, in ``key_counts`` or in one pre-aggregated pass."""
         on = list(on)
         if key_counts is None:
             key_counts = rows.groupBy(*on).agg(F.count("*"))

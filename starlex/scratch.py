@@ -40,10 +40,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *(c.alias(name) for name, c in totals.items())), observation
+
+
 def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """As ``materialize``, also evaluating the named aggregates over all rows in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(total.alias(name) for name, total in totals.items()))
+    observed, observation = _observe(rows, totals)
     return materialize(observed), observation.get
 
 
@@ -57,3 +61,9 @@ def store(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """As ``store``, also evaluating the named aggregates over all rows in the same pass."""
+    observed, observation = _observe(rows, totals)
+    return store(observed), observation.get
