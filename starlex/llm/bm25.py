@@ -70,7 +70,8 @@ class InvertedIndex:
     def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray):
         entries = np.sort(terms.astype(np.uint64) << 32 | np.arange(len(terms), dtype=np.uint64))
         order = entries.astype(np.uint32)
-        posting_bounds = np.flatnonzero(np.diff(entries.view(np.int64) >> 32, prepend=1 << 32, append=1 << 33))
+        changes = np.diff((entries >> 32).view(np.int64), prepend=-1, append=1 << 32)
+        posting_bounds = np.flatnonzero(changes)
         self._documents = to_binary(owners(bounds).take(order), posting_bounds)
         self._weights = to_binary(weights.take(order).astype(np.float64), posting_bounds)
         self._postings_of = np.empty(len(terms), np.int32)

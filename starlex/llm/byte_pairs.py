@@ -1,8 +1,8 @@
 """Byte-level BPE for whole batches, with the ids that the ``tokenizers`` library gives.
 
-No token crosses the edge of a unit: a word with its leading space, a number, a run of punctuation or
-of white space. The edges of a batch are found with array operations, and the library's model sees
-each distinct unit once.
+No token crosses the edge of a unit: a word with its leading space, a number, a run of punctuation
+or of white space. The edges of a batch are found with array operations, and the library's model
+sees each distinct unit once.
 """
 
 import re
@@ -31,7 +31,7 @@ def as_symbols(unit: bytes) -> str:
 
 
 class Units(NamedTuple):
-    """A batch cut at ``edges``. A text that ended at an ``unsettled`` position would be cut otherwise."""
+    """A batch cut at ``edges``. A prefix up to an ``unsettled`` position is cut otherwise."""
 
     characters: Characters
     edges: np.ndarray

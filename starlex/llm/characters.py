@@ -30,7 +30,7 @@ def is_visible(alphabet: np.ndarray) -> np.ndarray:
 
 
 class Characters:
-    """Texts laid end to end; text ``n`` has the ``codes`` from ``bounds[n]`` to ``bounds[n + 1]``."""
+    """Texts laid end to end; the ``codes`` of text ``n`` begin at ``bounds[n]``."""
 
     def __init__(self, texts: pa.Array):
         self.utf8, _ = from_binary(texts, np.uint8)

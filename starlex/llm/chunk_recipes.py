@@ -21,8 +21,9 @@ MAX_CHUNK_BYTES = 1 << 16
 def exact_duplicates(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256, n_chunks)`` for every row.
 
-    Of byte-identical texts, null being empty, the largest ``doc_id`` stays. A repeated row counts and
-    is returned each time, but only one of its copies is ``kept``. A null id ranks below all others.
+    Of byte-identical texts, null being empty, the largest ``doc_id`` stays. A repeated row counts
+    and is returned each time, but only one of its copies is ``kept``. A null id ranks below all
+    others.
     """
     return group_recipes(recipes(identify_chunks(content_defined_chunks(docs, chunk_words))))
 
@@ -30,9 +31,9 @@ def exact_duplicates(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFra
 def content_defined_chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> DataFrame:
     """``(doc_id, text_sha256, position, chunk, hash)``; an empty text has one empty chunk.
 
-    A chunk begins at a word whose hash, taken with the word before, is divisible by ``chunk_words``,
-    so an edit changes only the chunks around it. A longer stretch than ``MAX_CHUNK_BYTES`` without
-    such a word is cut at that size.
+    A chunk begins at a word whose hash, taken with the word before, is divisible by
+    ``chunk_words``, so an edit changes only the chunks around it. A longer stretch than
+    ``MAX_CHUNK_BYTES`` without such a word is cut at that size.
     """
 
     def stretches(words: Column) -> Column:
@@ -50,7 +51,9 @@ def content_defined_chunks(docs: DataFrame, chunk_words: int = CHUNK_WORDS) -> D
         )
 
     def bounded(stretch: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.length(stretch), F.lit(1)), F.lit(MAX_CHUNK_BYTES))
+        starts = F.sequence(
+            F.lit(1), F.greatest(F.length(stretch), F.lit(1)), F.lit(MAX_CHUNK_BYTES)
+        )
         return F.transform(starts, lambda start: F.substring(stretch, start, MAX_CHUNK_BYTES))
 
     chunks = F.flatten(F.transform(let(F.split(whole_text(), " "), stretches), bounded))
@@ -78,7 +81,7 @@ def identify_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def recipes(chunks: DataFrame) -> DataFrame:
-    """``(doc_id, text_sha256, recipe, copies)``: the identifiers in order, and the row's repeats."""
+    """``(doc_id, text_sha256, recipe, copies)``: ordered identifiers, and the row's repeats."""
     steps = F.sort_array(F.collect_set(F.struct("position", "chunk_id")))
     return chunks.groupBy("doc_id", "text_sha256").agg(
         steps["chunk_id"].alias("recipe"), F.count_if(F.col("position") == 0).alias("copies")

@@ -25,4 +25,5 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def indices(count: Column) -> Column:
     """The integers from 0 up to ``count``, exclusive; none if it is not positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    nothing = F.array().cast("array<int>")
+    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(nothing)

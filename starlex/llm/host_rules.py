@@ -76,10 +76,10 @@ def rule_counts(
 ) -> DataFrame:
     """Counts over each whole text, whose words are runs of anything but ASCII white space.
 
-    ``word_chars`` are the characters in words, ``n_symbols`` those among ``#*$%&|<>``, ``n_dup_lines``
-    the worded lines that equal an earlier one, and ``n_repeat_words`` the words in a window of eight
-    that occurs twice or more. ``base_failed`` marks too few words, as in a null or empty text, or too
-    many repeated ones. The column ``host`` may hold host names or URLs.
+    ``word_chars`` are the characters in words, ``n_symbols`` those among ``#*$%&|<>``,
+    ``n_dup_lines`` the worded lines that equal an earlier one, and ``n_repeat_words`` the words in
+    a window of eight that occurs twice or more. ``base_failed`` marks too few words, as in a null
+    or empty text, or too many repeated ones. The column ``host`` may hold host names or URLs.
     """
     text = F.col("text")
     spaced = text
@@ -148,7 +148,9 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(recurring(starts, windows))
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(_WINDOW)))
+        fresh = F.transform(
+            starts, lambda at, n: F.least(at - F.get(starts, n - 1), F.lit(_WINDOW))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
     starts = indices(F.size(words) - _WINDOW + 1)

@@ -1,8 +1,8 @@
 """Language identification from averaged subword embeddings, with calibrated rejection.
 
-A text is the mean of the embeddings of its hashed character n-grams, and a linear softmax turns that
-mean into a language (Joulin et al., 2017). Part of the labelled sample is set aside to calibrate the
-probabilities and to choose when a prediction is not to be trusted.
+A text is the mean of the embeddings of its hashed character n-grams, and a linear softmax turns
+that mean into a language (Joulin et al., 2017). Part of the labelled sample is set aside to
+calibrate the probabilities and to choose when a prediction is not to be trusted.
 """
 
 from collections.abc import Iterator
@@ -70,9 +70,9 @@ def fit_language_model(
     """Learn ``lang`` from at most ``max_rows`` whole documents, shared evenly among the languages.
 
     Rows without an id, a language or a letter are ignored, and an id is learned from once. The
-    rejection threshold is the lowest, from 0.5 up, at which accepted calibration documents are right
-    at the rate ``precision``. With nothing to learn from, every text is ``und`` and only those
-    without a letter are rejected.
+    rejection threshold is the lowest, from 0.5 up, at which accepted calibration documents are
+    right at the rate ``precision``. With nothing to learn from, every text is ``und`` and only
+    those without a letter are rejected.
     """
     labelled = docs.where(F.col("lang").isNotNull()).select(document_id(), "lang", whole_text())
     chosen = bounded_sample(labelled.select("doc_id", "lang"), max_rows, balance="lang")
@@ -169,7 +169,8 @@ def _calibrate(
     model: LanguageModel, bags: list[Bag], labels: np.ndarray, precision: float
 ) -> LanguageModel:
     """Fit a temperature and both rejection thresholds to documents that were not trained on."""
-    logits = np.stack([model.embeddings[:, slots] @ shares for slots, shares in bags]) @ model.output
+    means = np.stack([model.embeddings[:, slots] @ shares for slots, shares in bags])
+    logits = means @ model.output
     # Platt's smoothed targets keep a sample without mistakes from claiming certainty.
     doubt = 1 / (len(labels) + 2)
     targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)

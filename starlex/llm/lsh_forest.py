@@ -1,8 +1,8 @@
 """A MinHash LSH forest over word shingles (Bawa, Condie and Ganesan, 2005).
 
 Each tree labels a text with a string of MinHash digits. Sorted by label, a tree is a prefix trie in
-which every subtree is a range. Two texts of Jaccard similarity s agree on a digit with probability s
-at least, so shorter prefixes find more of the similar pairs, among more candidates.
+which every subtree is a range. Two texts of Jaccard similarity s agree on a digit with probability
+s at least, so shorter prefixes find more of the similar pairs, among more candidates.
 """
 
 from collections.abc import Iterator
@@ -23,7 +23,8 @@ def shingle_columns(
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The first, second, ... word of every shingle, and the bounds between the texts' shingles.
 
-    A text of fewer than ``size`` words has one shingle, filled up with zeros, or none if it is empty.
+    A text of fewer than ``size`` words has one shingle, filled up with zeros, or none if it is
+    empty.
     """
     lengths = np.diff(bounds)
     counts = np.maximum(lengths - size + 1, np.minimum(lengths, 1))
@@ -62,7 +63,7 @@ class Forest:
         return annotate(docs, lambda texts: [self._labels(*hasher(texts))], fields, whole_text())
 
     def leaves(self, labelled: DataFrame, prefix: int) -> DataFrame:
-        """The sorted tries as ``(node, tree, label)``, less most leaves that are alone at ``prefix``.
+        """The sorted tries as ``(node, tree, label)``, less most leaves alone at ``prefix``.
 
         Ranges of the order go to different tasks, so a crowded subtree is spread like any other.
         """

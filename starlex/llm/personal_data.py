@@ -57,13 +57,15 @@ def fit_span_model(
 ) -> SpanModel:
     """Learn entities of up to ``max_tokens`` tokens from at most ``max_rows`` whole documents.
 
-    ``spans`` names a column of type ``SPANS`` with hand labels of any kinds; null marks an unlabelled
-    row. Without it, patterns label the documents that have a digit or an at sign, and also teach the
-    kind ``secret``. With nothing to learn from, the model adds no spans.
+    ``spans`` names a column of type ``SPANS`` with hand labels of any kinds; null marks an
+    unlabelled row. Without it, patterns label the documents that have a digit or an at sign, and
+    also teach the kind ``secret``. With nothing to learn from, the model adds no spans.
     """
     labels = [F.col(spans).cast(SPANS).alias("spans")] if spans else []
     labelled = docs.select(document_id(), whole_text(), *labels)
-    labelled = labelled.where(F.col("spans").isNotNull() if spans else F.col("text").rlike(_TELLTALE))
+    labelled = labelled.where(
+        F.col("spans").isNotNull() if spans else F.col("text").rlike(_TELLTALE)
+    )
     sample = sampled_documents(labelled, bounded_sample(store(labelled.select("doc_id")), max_rows))
     if not spans:
         sample = annotate(sample, _weakly_labelled, f"spans {SPANS}", F.col("text"))
@@ -74,8 +76,8 @@ def fit_span_model(
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Add ``base_spans``, the patterns' finds, and ``spans``, which has the model's as well.
 
-    Both are ordered by start and then kind, and are empty for a null or empty text. Rows are searched
-    one by one, repeated ones too.
+    Both are ordered by start and then kind, and are empty for a null or empty text. Rows are
+    searched one by one, repeated ones too.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

@@ -7,8 +7,8 @@ A model is compiled into three machines, which are composed with each input on t
   other character into the ids of its bytes;
 - the grammar, which weighs pieces in the tropical semiring: weights add up along a path, and the
   lightest path wins. For a unigram model it has one state and charges each piece its negated score.
-  The scores of a BPE model are merge ranks, whose sum means nothing. There the state is the previous
-  piece, and a piece that merging would not leave after it weighs infinity.
+  The scores of a BPE model are merge ranks, whose sum means nothing. There the state is the
+  previous piece, and a piece that merging would not leave after it weighs infinity.
 
 Either way the ids are those that the ``sentencepiece`` library gives.
 """
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.batches import annotate, from_binary, from_lists, to_binary, to_lists
+from starlex.llm.batches import annotate, from_binary, from_lists, ranges, to_binary, to_lists
 from starlex.llm.characters import GOLDEN_32, Characters
 from starlex.llm.columns import whole_text
 from starlex.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
@@ -63,9 +63,9 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the text that the column ``ids`` spells.
 
-    A null or empty list gives the empty text. Control pieces are silent, an id that is null or out of
-    range reads as the unknown piece, and each byte that is not part of a character becomes U+FFFD.
-    Decoding undoes encoding, except that U+2581 in a text comes back as a space.
+    A null or empty list gives the empty text. Control pieces are silent, an id that is null or out
+    of range reads as the unknown piece, and each byte that is not part of a character becomes
+    U+FFFD. Decoding undoes encoding, except that U+2581 in a text comes back as a space.
     """
     decoder = PieceDecoder(PieceModel.read(model_path))
     return annotate(rows, lambda lists: [decoder.decode(lists)], "decoded string", F.col(ids))
@@ -127,7 +127,7 @@ class PieceTransducer:
         return to_lists(ids, bounds[np.searchsorted(edges, characters.bounds)])
 
     def _shortest_path(self, stretch: bytes) -> bytes:
-        """Relax the arcs of the composed machine, which has no cycle, in the order of their ends."""
+        """Relax the arcs of the composed machine, which has no cycle, in order of their ends."""
         text = stretch.decode()
         arcs = self._lexicon.iter(text)
         if not self._alphabet.issuperset(text):
@@ -180,7 +180,7 @@ def _joints(codes: np.ndarray) -> np.ndarray:
 
 
 class PieceDecoder:
-    """The inverse of the lexicon and the normaliser, which is deterministic and needs no weights."""
+    """The inverse of the lexicon and the normaliser: deterministic, and so without weights."""
 
     def __init__(self, model: PieceModel):
         pieces = model.pieces
@@ -205,7 +205,8 @@ class PieceDecoder:
         firsts = openers[np.searchsorted(openers, bounds[:-1])]
         # Bytes on two sides of a silent piece do not make one character.
         cuts = np.union1d(bounds, np.flatnonzero(self._kinds.take(ids) == CONTROL))
-        ids[firsts[firsts < bounds[1:]]] += len(self._kinds)
+        opening = ranges(bounds[:-1], np.minimum(firsts + 1, bounds[1:]) - bounds[:-1])
+        ids[opening] += len(self._kinds)
         utf8, offsets = from_binary(self._surfaces.take(ids), np.uint8)
         parts = list(map(_text, to_binary(utf8, offsets[cuts]).to_pylist()))
         texts = ["".join(parts[a:b]) for a, b in pairwise(np.searchsorted(cuts, bounds))]

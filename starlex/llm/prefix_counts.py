@@ -2,8 +2,9 @@
 
 Dropping the last token of a BPE encoding leaves the encoding of the shorter text. So the last token
 of a prefix is the one vocabulary entry that ends there and may follow the last token before it, and
-the prefix has one token more than the text before that entry. With the counts stored, truncation and
-budget questions are lookups. Counts can fall as a prefix grows, when a character completes a word.
+the prefix has one token more than the text before that entry. With the counts stored, truncation
+and budget questions are lookups. Counts can fall as a prefix grows, when a character completes a
+word.
 """
 
 import json
@@ -24,7 +25,7 @@ from starlex.llm.subwords import UNIT_SLICE_SIZE, MergeOrder, PairMemo, UnitMemo
 
 
 def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add ``prefix_counts``, whose entry ``n``, from 1, counts the tokens of the first n characters.
+    """Add ``prefix_counts``, whose n-th entry counts the tokens of the first n characters.
 
     Each count is that of encoding the prefix on its own, without added special tokens. A null or
     empty text has no entries. Rows are counted one by one, repeated ones too.
@@ -88,7 +89,7 @@ class PrefixCounter:
         totals = self._running_totals(units)
         counts = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
         if len(ends := units.unsettled):
-            # These prefixes are cut otherwise than the whole text, but only in their last two units.
+            # These prefixes are cut otherwise than the whole text, but only in the last two units.
             text_starts = bounds[np.searchsorted(bounds, ends) - 1]
             unit_starts = units.edges[np.maximum(np.searchsorted(units.edges, ends) - 2, 0)]
             starts = np.maximum(unit_starts, text_starts)

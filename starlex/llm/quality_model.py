@@ -1,8 +1,8 @@
 """A quality classifier: a factorisation machine over words, structure and metadata.
 
-Every feature has a weight and a short vector of factors, and every pair of features interacts by the
-dot product of their factors (Rendle, 2010). The sum over all pairs is half of the squared sum minus
-the sum of squares, so a document is scored in time linear in its features.
+Every feature has a weight and a short vector of factors, and every pair of features interacts by
+the dot product of their factors (Rendle, 2010). The sum over all pairs is half of the squared sum
+minus the sum of squares, so a document is scored in time linear in its features.
 """
 
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ _BATCH = 64
 
 
 class Features(NamedTuple):
-    """Sparse rows, none empty; row ``n`` has the entries from ``bounds[n]`` to ``bounds[n + 1]``."""
+    """Sparse rows, none of them empty; the entries of row ``n`` begin at ``bounds[n]``."""
 
     slots: np.ndarray
     values: np.ndarray

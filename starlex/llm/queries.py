@@ -73,7 +73,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     pieces = pack_by_retrieval(docs, tokenizer_file(BYTE_PAIR_FILE), CONTEXT_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Rows that are stored more than once: equal in id and text. Only rows whose id recurs are moved."""
+"""Rows that are equal in id and text. Only rows whose id recurs are ever moved."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,15 @@ def numbered_repeats(docs: DataFrame) -> DataFrame:
 
 
 def each_copy(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered in ``copy``. Many copies are made by many tasks."""
+    """Repeat each row ``copies`` times, numbered in ``copy``. Many copies take many tasks."""
     copies = F.col("copies")
     firsts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BATCH))
     batches = rows.withColumn("copy", F.explode(firsts))
     spread = batches.where(copies > _COPIES_PER_BATCH).repartition("copy")
     steps = indices(F.least(copies - F.col("copy"), F.lit(_COPIES_PER_BATCH)))
     numbers = F.transform(steps, lambda step: F.col("copy") + step)
-    return batches.where(copies <= _COPIES_PER_BATCH).union(spread).withColumn("copy", F.explode(numbers))
+    few = batches.where(copies <= _COPIES_PER_BATCH)
+    return few.union(spread).withColumn("copy", F.explode(numbers))
 
 
 def _split(docs: DataFrame) -> tuple[DataFrame, DataFrame] | None:

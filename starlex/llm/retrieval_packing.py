@@ -1,9 +1,9 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents are routed to shards of bounded size by a characteristic term, so that related ones tend to
-meet, and each shard gets a BM25 inverted index. A seed document opens a window, and the index's best
-unused neighbours fill it. The neighbour that overflows is cut, and its rest seeds the next window, so
-only the last window of a shard needs padding.
+Documents are routed to shards of bounded size by a characteristic term, so that related ones tend
+to meet, and each shard gets a BM25 inverted index. A seed document opens a window, and the index's
+best unused neighbours fill it. The neighbour that overflows is cut, and its rest seeds the next
+window, so only the last window of a shard needs padding.
 """
 
 import numpy as np
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.batches import annotate, bounds_of, from_binary, owners, to_binary
+from starlex.llm.batches import annotate, from_binary, owners, to_binary
 from starlex.llm.bm25 import CorpusStatistics, InvertedIndex
 from starlex.llm.byte_pairs import BytePairEncoder
 from starlex.llm.characters import WordHasher
@@ -40,10 +40,10 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """One row per piece: ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``.
 
-    A document is its token ids and then ``end_id``, which is all that a null or empty text has. Every
-    id lies in exactly one piece; ``ids`` holds them as little-endian 32-bit integers. Each row is
-    packed, repeated ones and those without an id too. Ties go to the smaller ``doc_id``, and the result
-    does not depend on how the input is partitioned.
+    A document is its token ids and then ``end_id``, which is all that a null or empty text has.
+    Every id lies in exactly one piece; ``ids`` holds them as little-endian 32-bit integers. Each
+    row is packed, repeated ones and those without an id too. Ties go to the smaller ``doc_id``, and
+    the result does not depend on how the input is partitioned.
     """
     texts = docs.select(document_id(), whole_text())
     statistics = CorpusStatistics.of(texts)
@@ -63,7 +63,9 @@ def pack_by_retrieval(
 
     # However many documents share a route, they are salted into groups far smaller than a shard.
     route_bytes = F.col("route_documents") * (F.octet_length("text") + float(_BYTES_PER_TEXT))
-    groups = F.pow(2, F.ceil(F.log2(F.greatest(route_bytes / shard_bytes / _GROUP_SHARE, F.lit(1)))))
+    groups = F.pow(
+        2, F.ceil(F.log2(F.greatest(route_bytes / shard_bytes / _GROUP_SHARE, F.lit(1))))
+    )
     salt = F.pmod(F.xxhash64("doc_id", "text", "copy"), groups.cast("bigint"))
     shards = (statistics.bytes + statistics.documents * _BYTES_PER_TEXT) // shard_bytes + 1
     shard = F.pmod(F.xxhash64("route", salt), F.lit(shards)).alias("shard")
@@ -91,8 +93,8 @@ def _routes(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One term per text, and a bound on the number of documents that can have drawn it.
 
-    Terms are drawn in proportion to their weight, with the same random number in every text, so that
-    texts which share weighty terms often draw the same. Texts without words share the route 0.
+    Terms are drawn in proportion to their weight, with the same random number in every text, so
+    that texts which share weighty terms often draw the same. Texts without words share the route 0.
     """
     waits = -np.log((terms + 0.5) / 2**32) / weights
     worded = np.flatnonzero(np.diff(bounds))

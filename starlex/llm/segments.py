@@ -27,7 +27,9 @@ Segment = tuple[int, int]
 def _character_shapes(alphabet: np.ndarray) -> np.ndarray:
     shapes = np.minimum(np.arange(len(alphabet)), 128) + _MARKS
     alphanumeric = np.strings.isalnum(alphabet)
-    cases = [test(alphabet) for test in (np.strings.islower, np.strings.isupper, np.strings.isdigit)]
+    cases = [
+        test(alphabet) for test in (np.strings.islower, np.strings.isupper, np.strings.isdigit)
+    ]
     shapes[alphanumeric] = np.select(cases, [_LOWER, _UPPER, _DIGIT], _CASELESS)[alphanumeric]
     return np.where(np.strings.isspace(alphabet), 0, shapes).astype(np.uint8)
 

@@ -81,7 +81,8 @@ class SemiCrf:
     ) -> "SemiCrf":
         """Maximise the likelihood of the examples' paths by AdaGrad."""
         model = cls(np.zeros((FEATURE_SLOTS, types)), np.zeros((types + 1, types + 1)))
-        weight_history, transition_history = np.ones_like(model.weights), np.ones_like(model.transitions)
+        weight_history = np.ones_like(model.weights)
+        transition_history = np.ones_like(model.transitions)
         turns = np.random.default_rng(0).permutation(len(examples))
         for turn in np.resize(turns, steps if examples else 0):
             lattice, path = examples[turn]
@@ -122,7 +123,7 @@ class SemiCrf:
         return steps[::-1]
 
     def gradient(self, lattice: Lattice, path: list[Step]) -> tuple[np.ndarray, np.ndarray]:
-        """Of the path's log probability: its uses of segments and transitions, less the expected."""
+        """Of a path's log probability: its uses of segments and transitions less the expected."""
         arcs, scores = lattice.arcs(), self.arc_scores(lattice)
         order = sorted(range(len(arcs)), key=arcs.__getitem__)
         moves = self.transitions + scores[:, None]

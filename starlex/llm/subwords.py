@@ -1,4 +1,4 @@
-"""What the subword tokenizers share: their files, bounded memos, and which tokens may be adjacent."""
+"""What the subword tokenizers share: files, bounded memos, and which tokens may be adjacent."""
 
 import os
 from collections.abc import Callable
@@ -79,9 +79,9 @@ class PairMemo:
 class MergeOrder:
     """Tells which tokens byte-pair encoding can put next to each other.
 
-    A sequence of tokens is the encoding of its text exactly if each adjacent pair is the encoding of
-    its own text (Berglund and van der Merwe, 2023). ``rank(left, right)`` is the turn at which two
-    symbols merge, or infinity; of equal turns the leftmost goes first.
+    A sequence of tokens is the encoding of its text exactly if each adjacent pair is the encoding
+    of its own text (Berglund and van der Merwe, 2023). ``rank(left, right)`` is the turn at which
+    two symbols merge, or infinity; of equal turns the leftmost goes first.
     """
 
     def __init__(self, rank: Callable[[str, str], float]):
