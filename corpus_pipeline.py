@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes all that the one before kept, and all but the last return the columns they were
-given. An empty table passes through empty. Null and empty texts go in the first stage; a later stage
-that is run alone treats them as its operator in ``starlex.llm`` does. Texts are always read whole.
+given. An empty table passes through empty. Null and empty texts go in the first stage; a later
+stage that is run alone treats them as its operator in ``starlex.llm`` does. Texts are always read
+whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,8 @@ from starlex.scratch import store
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the language model rejects, such as those without a letter."""
     model = fit_language_model(docs.where(~held_out()))
-    return identify_language(_wrapped(docs, "text"), model).where(~F.col("rejected")).select("row.*")
+    identified = identify_language(_wrapped(docs, "text"), model)
+    return identified.where(~F.col("rejected")).select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
