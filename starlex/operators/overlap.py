@@ -1,27 +1,34 @@
 """Exact Jaccard neighbours of sets, given as distinct ``(item, member)`` rows.
 
 Counting shared members by pairing up each member's items is quadratic in the size of the member's
-list, and one member may be in nearly every set. The lists of such busy members are therefore
-thinned by a rule that loses no answer.
-
-Rank the busy members, busiest first. Two items are *alike up to* a member if both hold it and they
-hold the same busier ones. Let ``m`` be the least busy member that ``a`` and ``b`` share. Whatever
-is alike to ``b`` up to ``m`` shares at least as much with ``a``, and so is at least as similar to
-``a`` if its set is no larger. Hence only the smallest few of each class need be offered as partners
-under ``m``. The busiest member has one class, the next at most two, and so on.
+list, and one member may be in nearly every set. Only light members are paired in full. Pairs that
+share nothing but busy members are pruned by two rules, neither of which loses an answer.
+
+Order the busy members, busiest first, and let ``m`` be the last one that ``a`` and ``b`` share. An
+item's *head* at ``m`` is its members up to there, and holds all that the two share.
+
+- Bounds. The sizes of the sets and the lengths and bitmaps of the heads limit the similarity. A
+  pair is formed only if it can reach the threshold, or the similarity of the last neighbour that is
+  known already.
+- Classes. Whatever has the same head as ``b`` and is no larger is at least as similar to ``a``.
+  Only the smallest few items of each head are offered as partners.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import lookup, tiled_join
+from starlex.operators.joins import lookup, measure, tiled_join
 from starlex.operators.ranking import top_k
-from starlex.scratch import materialize
+from starlex.operators.sparse import dot_products
+from starlex.scratch import materialize, materialize_with
 
 BUSY_ABOVE = 64
-_MOST_BUSY = 10_000
+_TIE_STEPS = 16
+_BANDS_PER_DOUBLING = 4
+_PARTNERS_PER_ROW = 1024
+_PAIR = ["item", "other", "size", "other_size"]
 
 
 def nearest_sets(memberships: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
@@ -29,12 +36,32 @@ def nearest_sets(memberships: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -
 
     Returns ``(item, pos, other, shared, size, jaccard)``, where ``size`` is that of ``item``.
     """
-    pairs = _overlaps(memberships, k + 1, busy_above)
-    scored = pairs.withColumn("jaccard", F.col("shared") / F.col("united"))
-    nearest = top_k(scored, k, [F.desc("jaccard"), "other"], ["item"])
+    nearest = _nearest(neighbour_candidates(memberships, k, busy_above), k)
     return nearest.select("item", "pos", "other", "shared", "size", "jaccard")
 
 
+def neighbour_candidates(memberships: DataFrame, k: int, busy_above: int = BUSY_ABOVE) -> DataFrame:
+    """``(item, other, size, other_size, shared)`` for the pairs that pruning leaves."""
+    light_pairs, busy = _split(memberships, busy_above)
+    if busy is None:
+        return light_pairs
+
+    def with_smallest(*key: str) -> DataFrame:
+        smallest = top_k(busy, k + 1, ["size", "item"], key).select(*key, "item", "size")
+        return lookup(busy, smallest.toDF(*key, "other", "other_size"), *key).select(_PAIR)
+
+    # A member's smallest items are the best of those that share nothing else, and items with the
+    # same head are good first neighbours, which makes the bounds tight.
+    first_pairs = with_smallest("member").union(with_smallest("member", "class"))
+    known = materialize(_counted(light_pairs, first_pairs, busy))
+    last = _nearest(known, k).where(F.col("pos") == k)
+    bounds = last.select("item", F.col("jaccard").alias("bound"))
+    deep = busy.where("head > 1")
+    seekers = lookup(deep, bounds, "item", how="left").fillna({"bound": 0.0})
+    further = _within_bounds(seekers, deep, k + 1).distinct().join(known, _PAIR, "left_anti")
+    return known.unionByName(_counted(known.limit(0), further, busy))
+
+
 def spanning_links(
     memberships: DataFrame, min_jaccard: Fraction, busy_above: int = BUSY_ABOVE
 ) -> DataFrame:
@@ -43,58 +70,119 @@ def spanning_links(
     If two items are linked, each is also linked to the smallest of the other's class, and those two
     are linked to each other.
     """
-    pairs = _overlaps(memberships, 1, busy_above, min_jaccard)
-    similar = _reaches(F.col("shared"), F.col("united"), min_jaccard)
+    pairs, busy = _split(memberships, busy_above)
+    if busy is not None:
+        seekers = busy.withColumn("bound", F.lit(float(min_jaccard)))
+        pairs = _counted(pairs, _within_bounds(seekers, busy, 1), busy)
+    united = F.col("size") + F.col("other_size") - F.col("shared")
+    similar = F.col("shared") * min_jaccard.denominator >= united * min_jaccard.numerator
     return pairs.where(similar).select("item", "other")
 
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
 
 
-def _overlaps(
-    memberships: DataFrame, per_class: int, busy_above: int, min_jaccard: Fraction = Fraction(0)
-) -> DataFrame:
-    """``(item, other, size, shared, united)`` with exact counts, for the pairs that can matter."""
-    entries = materialize(_describe(materialize(memberships), busy_above))
-    is_busy = F.col("rank").isNotNull()
-    # A pair whose least busy shared member is this one shares at most this many.
-    most_shared = F.array_position("busy", F.col("rank"))
-    entries = entries.where(~is_busy | _reaches(most_shared, F.col("size"), min_jaccard))
-
-    busier = F.slice("busy", 1, most_shared.cast("int"))
-    classed = entries.where(is_busy).withColumn("class", busier)
-    smallest = top_k(classed, per_class, ["size", "item"], ["class"]).select(*entries.columns)
-    partners = entries.where(~is_busy).union(smallest).drop("rank")
-    partners = partners.withColumnsRenamed(
-        {"item": "other", "size": "other_size", "busy": "other_busy"}
-    )
+def _nearest(pairs: DataFrame, k: int) -> DataFrame:
+    scored = pairs.withColumn("jaccard", _jaccard(F.col("shared")))
+    return top_k(scored, k, [F.desc("jaccard"), "other"], ["item"])
 
-    # Thinned lists undercount, so shared busy members are taken from the two items' own lists.
-    shared = F.count_if(~is_busy) + F.max(F.size(F.array_intersect("busy", "other_busy")))
-    return (
-        tiled_join(entries, partners, "member", "items", "item", "other")
-        .where("item != other")
-        .groupBy("item", "other", "size", "other_size")
-        .agg(shared.alias("shared"))
-        .withColumn("united", F.col("size") + F.col("other_size") - F.col("shared"))
+
+def _split(memberships: DataFrame, busy_above: int) -> tuple[DataFrame, DataFrame | None]:
+    """All pairs with their ``shared`` light members, and the busy memberships if there are any."""
+    memberships = materialize(memberships)
+    members = memberships.groupBy("member").agg(F.count("*").alias("items")).where("items > 1")
+    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
+    is_busy = F.col("items") > busy_above
+    entries = lookup(lookup(memberships, members, "member"), sizes, "item")
+    entries, totals = materialize_with(entries, busy=F.count_if(is_busy))
+    light = entries.where(~is_busy)
+    others = light.withColumnsRenamed({"item": "other", "size": "other_size"})
+    pairs = tiled_join(light, others, "member", "items", "item", "other").where("item != other")
+    pairs = pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
+    return pairs, materialize(_with_heads(entries.where(is_busy))) if totals["busy"] else None
+
+
+def _with_heads(busy: DataFrame) -> DataFrame:
+    """Add the length of the ``head``, its ``bitmap``, its digest ``class``, and all busy ``terms``.
+
+    Members that tie in the order make one step of it, so even a huge set has few steps to add up.
+    """
+    busy = busy.withColumn("tie", F.pmod(F.xxhash64("member"), F.lit(_TIE_STEPS)))
+    marks = {
+        "high": F.xxhash64(F.lit(0), "member"),
+        "low": F.xxhash64(F.lit(1), "member"),
+        "bitmap": F.expr("shiftleft(1L, hash(member) & 63)"),
+    }
+    whole = Window.partitionBy("item")
+    so_far = whole.orderBy(F.desc("items"), "tie")
+    high, low, bitmap = (F.bit_xor(name).over(so_far).alias(name) for name in marks)
+    steps = (
+        busy.groupBy("item", "items", "tie")
+        .agg(F.count("*").alias("count"), *(F.bit_xor(marks[name]).alias(name) for name in marks))
+        .select(
+            "item",
+            "items",
+            "tie",
+            bitmap,
+            F.sum("count").over(so_far).alias("head"),
+            F.struct(high, low).alias("class"),
+            F.sum("count").over(whole).alias("terms"),
+        )
     )
+    return lookup(busy, steps, "item", "items", "tie").drop("items", "tie")
 
 
-def _describe(memberships: DataFrame, busy_above: int) -> DataFrame:
-    """The memberships of members with several items, with what pairing needs to know.
+def _within_bounds(seekers: DataFrame, busy: DataFrame, per_class: int) -> DataFrame:
+    """The pairs of a seeker and an offered partner that can reach the seeker's ``bound``.
 
-    Of the member: its number of ``items`` and, if busy, its ``rank``. Of the item: its ``size`` and
-    the sorted ranks of its ``busy`` members. Members beyond ``_MOST_BUSY`` are paired in full.
+    A member's partners are kept in bands of like head and size, which are ruled out as a whole.
+    Within a band, each bit in which two bitmaps differ stands for a member that is not shared.
     """
-    members = materialize(
-        memberships.groupBy("member").agg(F.count("*").alias("items")).where("items > 1")
+    band = F.array(*(F.ceil(F.log2(name) * _BANDS_PER_DOUBLING) for name in ("head", "size")))
+    partner = F.expr(
+        "struct(item AS other, size AS other_size, head AS other_head, bitmap AS other_bitmap)"
+    )
+    partners = top_k(busy, per_class, ["size", "item"], ["member", "class"])
+    partners = materialize(partners.select("member", band.alias("band"), partner.alias("partner")))
+    bands = measure(
+        partners.groupBy("member", "band").agg(
+            F.max("partner.other_head").alias("other_head"),
+            F.min("partner.other_size").alias("other_size"),
+            F.ceil(F.count("*") / _PARTNERS_PER_ROW).alias("rows"),
+        )
+    )
+    lists = (
+        lookup(partners, bands, "member", "band")
+        .groupBy("member", "band", (F.pmod(F.xxhash64("partner"), "rows") + 1).alias("row"))
+        .agg(F.collect_list("partner").alias("partners"))
     )
-    busiest_first = [F.desc("items"), "member"]
-    busy = top_k(members.where(F.col("items") > busy_above), _MOST_BUSY, busiest_first)
-    ranks = F.broadcast(busy.select("member", F.col("pos").alias("rank")))
-    ranked = memberships.join(ranks, "member", "left")
-    items = ranked.groupBy("item").agg(
-        F.count("*").alias("size"), F.sort_array(F.collect_list("rank")).alias("busy")
+    shorter_head, bound = F.least("head", "other_head"), F.col("bound")
+    visits = (
+        lookup(seekers.where(F.col("head") / F.col("size") >= bound), bands, "member")
+        .where(_jaccard(shorter_head) >= bound)
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    )
+    by_bitmaps = F.expr("(head + other_head - bit_count(bitmap ^ other_bitmap)) div 2")
+    return (
+        lookup(visits, lists, "member", "band", "row")
+        .select("item", "size", "head", "bitmap", "bound", F.inline("partners"))
+        .where(_jaccard(F.least(shorter_head, by_bitmaps)) >= bound)
+        .select(_PAIR)
+    )
+
+
+def _counted(light_pairs: DataFrame, others: DataFrame, busy: DataFrame) -> DataFrame:
+    """The distinct pairs of both tables, with their shared busy members added to ``shared``."""
+    others = others.where("item != other").select(*_PAIR, F.lit(0).alias("shared"))
+    ends = F.struct("size", "item"), F.expr("struct(other_size AS size, other AS item)")
+    pairs = materialize(
+        light_pairs.unionByName(others)
+        .groupBy(*_PAIR)
+        .agg(F.sum("shared").alias("shared"))
+        .withColumns({"shorter": F.least(*ends)["item"], "longer": F.greatest(*ends)["item"]})
     )
-    return lookup(lookup(ranked, members, "member"), items, "item")
+    entries = busy.select("item", "terms", F.col("member").alias("term"), F.lit(1).alias("weight"))
+    counts = dot_products(pairs.select("shorter", "longer").distinct(), entries)
+    shared = F.col("shared") + F.zeroifnull("dot")
+    return pairs.join(counts, ["shorter", "longer"], "left").select(*_PAIR, shared.alias("shared"))

@@ -1,150 +1,80 @@
-"""Pairs of sparse vectors with a high cosine, found by locality-sensitive hashing.
+"""All pairs of sparse vectors with a high cosine, by prefix filtering.
 
-Each vector draws a signature of terms, a term with probability proportional to its squared weight.
-All vectors use the same random numbers, so similar ones often draw the same term in the same slot
-(weighted MinHash; Moulton and Jiang, 2018). Vectors that agree in a slot share a bucket, crowded
-buckets are split on further slots, bucket mates are screened on their whole signatures, and the
-survivors get their exact cosine.
+Terms are ordered rarest first, and an entry's ``rest`` is the norm of its unit vector from that
+entry on. What two vectors share from a term on is at most the product of their rests there. So the
+common terms, whose long lists would pair everything, are left out while candidates are sought, and
+only pairs that the rare terms bring close enough get their exact cosine (Anastasiu and Karypis,
+2014).
 """
 
-from functools import reduce
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlex.operators.joins import lookup, tiled_join
-from starlex.scratch import materialize, store
+from starlex.operators.sparse import dot_products
+from starlex.scratch import materialize
 
-BUCKET_LIMIT = 64
-_SLOTS = 256
-_BUCKET_SLOTS = 64
-_BRANCHES = 12
-_SCREEN_SHARE = 0.6
-# A slot's winning time is exponential with mean 1, so later times need not be aggregated.
-_LATEST_TIME = 30.0
-_HASH_RANGE = float(1 << 53)
+# The share of the threshold that may lie in terms which the search leaves out.
+_LEFT_OUT = 2 / 3
+_STEPS_PER_DOUBLING = 8
 
 
-def similar_pairs(
-    vectors: DataFrame, min_cosine: float, bucket_limit: int = BUCKET_LIMIT
-) -> DataFrame:
+def similar_pairs(vectors: DataFrame, min_cosine: float) -> DataFrame:
     """``(item_a, item_b, cosine)`` for non-negative vectors given as ``(item, term, weight)``.
 
-    Every returned cosine is exact and at least ``min_cosine``. The signature is sized so that, from
-    a cosine of 0.3 up, well over nine in ten qualifying pairs are found.
+    Exactly the pairs with a cosine of at least ``min_cosine``, which must be positive.
     """
-    vectors = materialize(vectors.where("weight > 0"))
-    norms = vectors.groupBy("item").agg(
-        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.count("*").alias("terms")
+    entries = materialize(_unit_entries(materialize(vectors.where("weight > 0"))))
+    cosines = dot_products(_candidates(entries, min_cosine), entries)
+    return cosines.where(F.col("dot") >= min_cosine).select(
+        F.least("shorter", "longer").alias("item_a"),
+        F.greatest("shorter", "longer").alias("item_b"),
+        F.col("dot").alias("cosine"),
     )
-    unit = lookup(vectors, norms, "item").withColumn("weight", F.col("weight") / F.col("norm"))
-    signatures = materialize(_signatures(unit))
-    likely = _screen(_buckets(signatures, bucket_limit), signatures, _SCREEN_SHARE * min_cosine)
-    return _cosines(likely, unit).where(F.col("cosine") >= min_cosine)
 
 
-def _signatures(unit: DataFrame) -> DataFrame:
-    """``(item, terms, drawn, weights)``: per slot, the winner of a race of exponential clocks."""
-    rate = F.col("weight") * F.col("weight")
-    uniform = F.shiftrightunsigned(F.xxhash64("term_id", "slot"), 11) / _HASH_RANGE
-    draw = F.struct("slot", "term_id", F.col("weight").cast("float").alias("weight"))
-    return (
-        unit.withColumn("term_id", F.xxhash64("term"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_SLOTS - 1))))
-        .where(uniform < _LATEST_TIME * rate)
-        .groupBy("item", "terms", "slot")
-        .agg(F.min_by(draw, -F.log1p(-uniform) / rate).alias("draw"))
-        .groupBy("item", "terms")
-        .agg(F.sort_array(F.collect_list("draw")).alias("draws"))
-        .select(
-            "item",
-            "terms",
-            F.col("draws.term_id").alias("drawn"),
-            F.col("draws.weight").alias("weights"),
-        )
-    )
+def _unit_entries(vectors: DataFrame) -> DataFrame:
+    """``(item, terms, term, users, weight, rest)`` for the terms of two or more vectors.
 
-
-def _buckets(signatures: DataFrame, limit: int) -> DataFrame:
-    """``(bucket, item, members)`` for buckets that are small or whose members are truly alike.
-
-    A crowded bucket is replaced by several partitions of it, each on one more slot. Similar vectors
-    stay together in some of them, while a crowd that only shares one common term falls apart. If
-    that would not save comparisons, the typical pair in the bucket is near the threshold itself,
-    and the bucket stays whole.
+    Terms of about equal rarity make one step of the order, so a vector of any length has few steps.
     """
-
-    def refine(rows: DataFrame, slots: Column) -> DataFrame:
-        child = F.xxhash64("bucket", "slot", F.get("drawn", F.col("slot")))
-        children = rows.withColumn("slot", F.explode(slots)).select(
-            F.col("bucket").alias("parent"), child.alias("bucket"), "item"
+    users = vectors.groupBy("term").agg(F.count("*").alias("users"))
+    step = F.floor(F.log2("users") * _STEPS_PER_DOUBLING)
+    placed = lookup(vectors, users.withColumn("step", step), "term")
+    whole = Window.partitionBy("item")
+    steps = (
+        placed.groupBy("item", "step")
+        .agg(F.sum(F.col("weight") ** 2).alias("squares"), F.count("*").alias("terms"))
+        .select(
+            "item",
+            "step",
+            F.sum("terms").over(whole).alias("terms"),
+            F.sqrt(F.sum("squares").over(whole)).alias("norm"),
+            F.sqrt(F.sum("squares").over(whole.orderBy(F.desc("step")))).alias("rest"),
         )
-        children = materialize(children)
-        sizes = children.groupBy("bucket").agg(F.count("*").alias("members"))
-        return lookup(children, sizes.where("members > 1"), "bucket")
-
-    further_slots = F.array_distinct(
-        F.array(*(F.pmod(F.hash("bucket", F.lit(i)), F.lit(_SLOTS)) for i in range(_BRANCHES)))
     )
-    is_crowded = F.col("members") > limit
-    first_slots = F.sequence(F.lit(0), F.lit(_BUCKET_SLOTS - 1))
-    level = refine(signatures.withColumn("bucket", F.lit(0)), first_slots)
-    settled = []
-    while True:
-        level = store(level.drop("parent"))
-        settled.append(level.where(~is_crowded))
-        crowded = level.where(is_crowded)
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        drawn = lookup(crowded, signatures.select("item", "drawn"), "item")
-        children = refine(drawn, further_slots)
-        savings = crowded.select("bucket", F.col("members").alias("saved")).union(
-            children.select("parent", -F.col("members"))
-        )
-        split = savings.groupBy("bucket").agg(F.sum("saved").alias("saved")).where("saved > 0")
-        split = materialize(split.select("bucket"))
-        settled.append(lookup(crowded, split, "bucket", how="left_anti"))
-        level = lookup(children, split.toDF("parent"), "parent", how="left_semi")
-
-
-def _screen(buckets: DataFrame, signatures: DataFrame, min_estimate: float) -> DataFrame:
-    """``(shorter, longer)``: bucket mates whose signatures promise a cosine of ``min_estimate``.
-
-    Vectors with weights ``x`` and ``y`` on a term both draw it with a probability of at least
-    ``1 / (1/x**2 + 1/y**2)``. Scoring an agreement ``x/y + y/x`` thus gives an estimate whose
-    expectation is at least the cosine. A signature is shuffled once per bucket, not once per pair.
-    """
-    members = materialize(lookup(buckets, signatures, "item"))
-    others = members.withColumnsRenamed({name: f"other_{name}" for name in signatures.columns})
-    in_order = F.struct("terms", "item") < F.struct("other_terms", "other_item")
-    slot = F.col("slot")
-    ratio = F.get("weights", slot) / F.get("other_weights", slot)
-    return (
-        tiled_join(members, others, "bucket", "members", "item", "other_item")
-        .where(in_order)
-        .select("*", F.posexplode("drawn").alias("slot", "term_id"))
-        .where(F.col("term_id") == F.get("other_drawn", slot))
-        .groupBy("bucket", F.col("item").alias("shorter"), F.col("other_item").alias("longer"))
-        .agg((F.sum(ratio + 1 / ratio) / _SLOTS).alias("estimate"))
-        .where(F.col("estimate") >= min_estimate)
-        .select("shorter", "longer")
-        .distinct()
+    scaled = ((F.col(name) / F.col("norm")).alias(name) for name in ("weight", "rest"))
+    shared = lookup(placed.where("users > 1"), steps, "item", "step")
+    return shared.select("item", "terms", "term", "users", *scaled)
+
+
+def _candidates(entries: DataFrame, min_cosine: float) -> DataFrame:
+    """``(shorter, longer)``: the pairs that the terms left out could lift to ``min_cosine``."""
+    left_out = _LEFT_OUT * min_cosine
+    # Of two rests whose product counts, the larger is at least the square root of the limit.
+    larger = entries.where(F.col("rest") >= math.sqrt(left_out))
+    smaller = entries.where(F.col("rest") >= left_out).withColumnsRenamed(
+        {name: f"other_{name}" for name in ("item", "terms", "weight", "rest")}
     )
-
-
-def _cosines(pairs: DataFrame, unit: DataFrame) -> DataFrame:
-    """Exact cosines, looking up the terms of the shorter vector in the longer one."""
-    entries = unit.select("item", "term", "weight")
-    # A merge join sorts faster when its first key is a number that rarely ties.
-    sort_key = F.xxhash64("longer", "term")
-    probes = lookup(entries.toDF("shorter", "term", "x"), pairs, "shorter")
-    targets = entries.toDF("longer", "term", "y").withColumn("sort_key", sort_key)
+    ends = F.struct("terms", "item"), F.expr("struct(other_terms AS terms, other_item AS item)")
     return (
-        probes.withColumn("sort_key", sort_key)
-        .join(targets.hint("merge"), ["sort_key", "longer", "term"])
-        .groupBy(
-            F.least("shorter", "longer").alias("item_a"),
-            F.greatest("shorter", "longer").alias("item_b"),
-        )
-        .agg(F.sum(F.col("x") * F.col("y")).alias("cosine"))
+        tiled_join(larger, smaller, "term", "users", "item", "other_item")
+        .where(F.struct("rest", "item") > F.struct("other_rest", "other_item"))
+        .where(F.col("rest") * F.col("other_rest") >= left_out)
+        .groupBy(F.least(*ends)["item"].alias("shorter"), F.greatest(*ends)["item"].alias("longer"))
+        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("found"))
+        .where(F.col("found") >= min_cosine - left_out)
+        .drop("found")
     )

@@ -55,9 +55,9 @@ def exact_cosines(vectors, threshold):
     return {pair: cosine for pair, cosine in cosines.items() if cosine >= threshold}
 
 
-def assert_nearly_all_pairs(rows, expected):
+def assert_all_pairs(rows, expected):
     found = {(a, b): cosine for a, b, cosine in rows}
-    assert expected and len(rows) == len(found) >= 0.95 * len(expected)
+    assert expected and len(rows) == len(found) == len(expected)
     assert found == pytest.approx({pair: expected[pair] for pair in found})
 
 
@@ -87,6 +87,16 @@ def test_a_member_of_every_set_yields_linearly_many_links(spark):
     assert links.count() == len(sets) - 1
 
 
+def test_candidate_pairs_grow_far_slower_than_all_pairs(spark):
+    def candidates(items):
+        # Member m is in a share of about 1 / (m + 2) of the sets.
+        holds = np.random.default_rng(3).random((items, items)) < 1 / (np.arange(items) + 2)
+        rows = frame(spark, "item int, member int", zip(*np.nonzero(holds)))
+        return overlap.neighbour_candidates(rows, 10).count()
+
+    assert candidates(4000) < 2.6 * candidates(2000)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     nodes = random.Random(6).sample(range(10_000), 700)
     links = [*pairwise(nodes[:400]), *((nodes[400], n) for n in nodes[401:699]), (nodes[699],) * 2]
@@ -164,7 +174,7 @@ def test_adjusted_ratings_solve_the_ridge_regression(spark, awkward_dir):
     assert [row.adjusted for row in found] == pytest.approx(mean + offsets[: len(rated)], rel=1e-8)
 
 
-def test_similar_products_are_nearly_all_found(spark, sample_dir):
+def test_similar_products_are_all_found(spark, sample_dir):
     reviews = [row for row in with_words(sample_dir) if row["asin"] is not None]
     sizes, counts = Counter(row["asin"] for row in reviews), defaultdict(Counter)
     for row in reviews:
@@ -176,10 +186,10 @@ def test_similar_products_are_nearly_all_found(spark, sample_dir):
         for asin, words in counts.items()
     }
     rows = approx_similar_products(spark, sample_dir).collect()
-    assert_nearly_all_pairs(rows, exact_cosines(vectors, 0.3))
+    assert_all_pairs(rows, exact_cosines(vectors, 0.3))
 
 
-def test_splitting_crowded_buckets_keeps_pairs_and_cliques(big_spark):
+def test_a_common_term_hides_neither_pairs_nor_cliques(big_spark):
     rng = random.Random(8)
     vectors = {}
     for item in range(330):
@@ -191,8 +201,20 @@ def test_splitting_crowded_buckets_keeps_pairs_and_cliques(big_spark):
         }
     rows = [(item, term, w) for item, weights in vectors.items() for term, w in weights.items()]
     table = frame(big_spark, "item int, term string, weight double", [*rows, (999, "common", 0.0)])
-    found = similarity.similar_pairs(table, 0.3, bucket_limit=8).collect()
-    assert_nearly_all_pairs(found, exact_cosines(vectors, 0.3))
+    found = similarity.similar_pairs(table, 0.3).collect()
+    assert_all_pairs(found, exact_cosines(vectors, 0.3))
+
+
+@pytest.mark.parametrize("partners", [100, 1000, 4000])
+def test_all_partners_through_one_crowded_term_are_found(spark, partners):
+    rows, expected = [], []
+    for hub in range(3):
+        others = range((hub + 1) * 10_000, (hub + 1) * 10_000 + partners)
+        rows += [(item, f"shared {hub}", 0.304) for item in (hub, *others)]
+        rows += [(item, f"own {item}", math.sqrt(1 - 0.304**2)) for item in others]
+        expected += [(hub, item, 0.304) for item in others]
+    table = frame(spark, "item int, term string, weight double", rows)
+    assert_same_rows(similarity.similar_pairs(table, 0.3).collect(), expected)
 
 
 def test_misspellings_follow_parents_to_the_end(spark):
