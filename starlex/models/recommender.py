@@ -1,67 +1,94 @@
-"""Item-to-item recommendations from who reviewed what."""
+"""Recommendations from taste groups: people who review the same products.
+
+Groups are found by passing labels back and forth between products and authors, so their number
+grows with the data, and every pass is linear in the reviews. No two products are ever paired.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.analyses.audiences import audiences
-from starlex.operators.joins import lookup
-from starlex.operators.overlap import nearest_sets
+from starlex.operators.joins import Measured, lookup, measure, measure_stored
 from starlex.operators.ranking import number_rows, top_k
-from starlex.scratch import materialize
+from starlex.scratch import materialize_with, store
 
-# Votes are whole numbers, so their sums, and thus ties, do not depend on the order of addition.
-_VOTE_UNITS = 1e9
+# Weights are whole numbers, so their sums, and thus ties, do not depend on the order of addition.
+_WEIGHT_UNITS = 1000
+# A product tells half as much about taste if it has this few authors, or this share of all reviews.
+_THIN_AUDIENCE, _BEST_SELLER_SHARE = 10, 1 / 30
+_POPULARITY_WEIGHT = 0.2
 
 
 def recommend(
-    reviews: DataFrame,
-    k: int = 10,
-    min_products: int = 5,
-    neighbours: int = 30,
-    shrinkage: float = 20.0,
+    reviews: DataFrame, k: int = 10, min_products: int = 5, passes: int = 4, shrinkage: float = 100
 ) -> DataFrame:
     """``(reviewer_id, pos, asin)``: ``k`` new products for everyone who reviewed ``min_products``.
 
-    Each product that a person reviewed votes for its ``neighbours``, by the share of its audience
-    that reviewed the neighbour too. ``shrinkage`` weakens the votes of small audiences. Popular
-    products fill up lists that the votes leave short.
+    Products rank by their share of the reviews in the person's taste group, which ``shrinkage``
+    lowers for small groups, plus a little of their share in all reviews.
     """
-    seen = materialize(audiences(reviews))
-    regulars = seen.groupBy("member").agg(F.count("*").alias("known"))
-    histories = materialize(lookup(seen, regulars.where(F.col("known") >= min_products), "member"))
+    seen, totals = materialize_with(audiences(reviews), reviews=F.count("*"))
+    share = (F.count("*") / max(totals["reviews"], 1)).alias("share")
+    products = measure(seen.groupBy("item").agg(F.count("*").alias("audience"), share))
+    people = seen.groupBy("member").agg(F.count("*").alias("known"))
+    seen = store(lookup(lookup(seen, products, "item"), people, "member"))
+    grouped = lookup(seen, taste_groups(seen.where("known > 1"), passes), "member")
 
-    weight = F.floor(_VOTE_UNITS * F.col("shared") / (F.col("size") + shrinkage))
-    links = nearest_sets(seen, neighbours).select("item", "other", weight.alias("vote"))
-    votes = lookup(histories, links, "item").select("member", F.col("other").alias("item"), "vote")
-    options = (
-        votes.unionByName(_popular_options(seen, histories, k), allowMissingColumns=True)
-        .unionByName(histories, allowMissingColumns=True)
-        .groupBy("member", "item")
-        .agg(
-            F.sum("vote").alias("votes"),
-            F.min("rank").alias("rank"),
-            (F.count("known") > 0).alias("in_history"),
+    sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
+    popularity = _POPULARITY_WEIGHT * F.col("share")
+    favourites = lookup(grouped.groupBy("group", "item", "share").count(), sizes, "group")
+    favourites = favourites.withColumn(
+        "score", F.col("count") / (F.col("size") + shrinkage) + popularity
+    )
+    everyone = {"group": F.lit(0), "score": popularity}
+    is_regular = F.col("known") >= min_products
+    options = _best_unseen(grouped.where(is_regular), favourites, k).union(
+        _best_unseen(
+            seen.where(is_regular).withColumns(everyone), products.rows.withColumns(everyone), k
         )
-        .where("NOT in_history")
     )
-    order = [F.desc_nulls_last("votes"), F.asc_nulls_last("rank"), "item"]
-    chosen = top_k(options, k, order, ["member"])
+    scores = options.groupBy("member", "item").agg(F.max("score").alias("score"))
+    unseen = scores.join(seen, ["member", "item"], "left_anti")
+    chosen = top_k(unseen, k, [F.desc("score"), "item"], ["member"])
     return chosen.select("member", "pos", "item").toDF("reviewer_id", "pos", "asin")
 
 
-def _popular_options(seen: DataFrame, histories: DataFrame, k: int) -> DataFrame:
-    """``(member, item, rank)``, including each member's ``k`` most popular unseen items.
+def taste_groups(seen: DataFrame, passes: int) -> Measured:
+    """``(member, group)`` from ``(item, member, audience, share)``; each product starts a group."""
+    evidence = F.col("audience") / (F.col("audience") + _THIN_AUDIENCE)
+    weight = F.ceil(_WEIGHT_UNITS * evidence / (1 + F.col("share") / _BEST_SELLER_SHARE))
+    links = seen.select("item", "member", weight.alias("weight"))
+    people = _choose_groups(links.withColumn("group", F.xxhash64("item")), "member")
+    for _ in range(passes - 1):
+        products = _choose_groups(lookup(links, people, "member"), "item")
+        people = _choose_groups(lookup(links, products, "item"), "member")
+    return people
+
+
+def _choose_groups(links: DataFrame, node: str) -> Measured:
+    """Each node joins the group that has the most of its weight beyond what chance would give."""
+    volumes, totals = materialize_with(
+        links.groupBy("group").agg(F.sum("weight").alias("volume")), weight=F.sum("volume")
+    )
+    votes = links.groupBy(node, "group").agg(F.sum("weight").alias("votes"))
+    degrees = links.groupBy(node).agg(F.sum("weight").alias("degree"))
+    excess = F.col("votes") - F.col("degree") * (F.col("volume") / F.lit(totals["weight"]))
+    scored = lookup(lookup(votes, measure_stored(volumes), "group"), degrees, node)
+    best = F.max(F.struct(excess, "group"))["group"].alias("group")
+    return measure_stored(store(scored.groupBy(node).agg(best)))
+
+
+def _best_unseen(histories: DataFrame, scores: DataFrame, k: int) -> DataFrame:
+    """``(member, item, score)``, including the ``k`` best items of the member's group not yet seen.
 
     Those lie within the first ``known + k`` ranks, and at most ``k`` after the start or after a
     seen item. Generating them from the seen items keeps a very long history spread over tasks.
     """
-    ranks = materialize(
-        number_rows(seen.groupBy("item").count(), [F.desc("count"), "item"]).select(
-            "item", F.col("pos").alias("rank")
-        )
-    )
-    seen_early = lookup(histories, ranks, "item").where(F.col("rank") < F.col("known") + k)
-    starts = histories.select("member", F.lit(0).alias("rank")).distinct()
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)).alias("rank")
-    wanted = starts.union(seen_early.select("member", "rank")).select("member", following)
-    return lookup(wanted, ranks, "rank")
+    scores = scores.select("group", "item", "score")
+    ranks = measure(number_rows(scores, [F.desc("score"), "item"], ["group"]))
+    histories = histories.select("member", "group", "item", "known")
+    seen_early = lookup(histories, ranks, "group", "item").where(F.col("pos") < F.col("known") + k)
+    starts = histories.select("member", "group", F.lit(0).alias("pos")).distinct()
+    following = F.explode(F.sequence(F.col("pos") + 1, F.col("pos") + k))
+    wanted = starts.union(seen_early.select("member", "group", "pos")).withColumn("pos", following)
+    return lookup(wanted, ranks, "group", "pos").select("member", "item", "score")

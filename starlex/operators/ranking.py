@@ -38,7 +38,12 @@ def best_with_ties(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
     The groups must come from a fixed list, such as the report's categories, because one row per
     group is broadcast. The rows are materialized so that both uses see bit-identical scores.
     """
-    rows = materialize(rows.where(F.col(score).isNotNull()))
+    return best_of_stored(materialize(rows.where(F.col(score).isNotNull())), score, by)
+
+
+def best_of_stored(rows: DataFrame, score: str, by: Sequence[str]) -> DataFrame:
+    """As ``best_with_ties``, for scores that come from a checkpoint or a written table."""
+    rows = rows.where(F.col(score).isNotNull())
     best = rows.groupBy(*by).agg(F.max(score).alias(score), F.count("*").alias("contenders"))
     return rows.join(F.broadcast(best), [*by, score])
 
@@ -67,7 +72,7 @@ def number_rows(
 
     The sum of column ``x`` up to and including a row is ``running_x``. Rows are cut into ranges of
     the order, each range is numbered by its own task, and the totals of the earlier ranges, one row
-    per range and group, are added. Meant for a few large groups.
+    per range and group, are added.
     """
     steps = {"pos": F.lit(1), **{f"running_{name}": F.col(name) for name in running}}
     # Range bounds come from a sample, so they are fixed before two plans depend on them.
@@ -92,7 +97,9 @@ def number_rows(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = (
-        (F.col("_earlier")[name] + F.sum(step).over(up_to_row)).alias(name)
+        (F.zeroifnull(f"_earlier.{name}") + F.sum(step).over(up_to_row)).alias(name)
         for name, step in steps.items()
     )
-    return ranged.join(F.broadcast(offsets), [*by, "_range"]).select(*rows.columns, *totals)
+    # Only the first group of a range can have begun earlier, so this is one row per range at most.
+    carried = F.broadcast(offsets.where(F.col("_earlier.pos") > 0))
+    return ranged.join(carried, [*by, "_range"], "left").select(*rows.columns, *totals)

@@ -127,6 +127,15 @@ def test_popular_products_fill_lists_as_far_as_products_remain(big_spark):
     assert lists == {1: ["Z", "X", "Y"], 2: ["P150", "Z", "P000", "P001"]}
 
 
+def test_many_busy_authors_are_served_without_pairing_their_products(spark):
+    # Two camps of 30 authors, each with 8,000 of their camp's products: billions of pairs.
+    reviews = spark.range(600_000).selectExpr(
+        "id % 60 AS reviewer_id", "concat(id % 2, '-', id div 60) AS asin"
+    )
+    rows = recommend(reviews.where("xxhash64(*) % 5 != 0")).collect()
+    assert len(rows) == 600 and all(row.asin[0] == str(row.reviewer_id % 2) for row in rows)
+
+
 def test_every_product_is_nearest_to_its_own_cluster_centre(spark, sample_dir):
     reviews = with_words(sample_dir)
     totals, counts = Counter(), defaultdict(Counter)
@@ -169,6 +178,33 @@ def test_topics_recover_planted_themes_and_their_ratings(spark):
     assert sum(row.weight for row in rows if row.pos == 1) == pytest.approx(1)
 
 
+def test_a_theme_of_rare_words_gets_its_own_topic(big_spark):
+    rng, sizes = random.Random(12), {"fruit": 5200, "metal": 20, "river": 3000}
+
+    def review(number, theme):
+        words = (theme + made_up_word(rng.randrange(sizes[theme])) for _ in range(20))
+        return number, None, THEMES[theme], " ".join(words)
+
+    rows = map(review, range(6000), ["fruit"] * 4000 + ["metal", "river"] * 1000)
+    found = review_topics(frame(big_spark, REVIEWS, rows), StopList.of(big_spark, []), 3).collect()
+    assert sorted(row.word[:5] for row in found) == sorted([*THEMES] * 10)
+    assert all(row[f"weight_{THEMES[row.word[:5]]:.0f}"] > 0.8 for row in found)
+
+
+def test_a_minority_vocabulary_and_lone_words_get_neighbours_of_their_own(spark, tmp_path):
+    rng = random.Random(13)
+    texts = [
+        " ".join(kind + made_up_word(rng.randrange(words)) for _ in range(length))
+        for kind, words, length, reviews in [
+            ("a", 600, 20, 3000), ("b", 300, 20, 400), ("c", 12, 1, 99)
+        ]
+        for _ in range(reviews)
+    ]
+    folder = write_tables(tmp_path, reviews=[(n, None, 5.0, text) for n, text in enumerate(texts)])
+    rows = queries.word_neighbours(spark, folder).collect()
+    assert len(rows) == 912 * 10 and all(row.word[0] == row.neighbour[0] for row in rows)
+
+
 def test_word_neighbours_share_a_planted_theme(spark, tmp_path):
     folder = write_tables(tmp_path, reviews=themed_reviews())
     rows = queries.word_neighbours(spark, folder).collect()
