@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``: local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -34,6 +36,28 @@ class FileSystem:
         """Create an empty file; fails rather than replace an existing one."""
         self._fs.create(self._path(path), False).close()
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create a small file; fails rather than replace an existing one."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(bytearray(text.encode()))
+
+    def read_text(self, path: str) -> str:
+        with closing(self._fs.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_into_place(self, source: str, target: str) -> None:
+        """Give a finished file the name ``target`` in one step, also where that names a file."""
+        source, target = self._path(source), self._path(target)
+        if self._fs.isDirectory(target):
+            raise IsADirectoryError(target.toString())
+        if not self._fs.rename(source, target):
+            # HDFS renames onto an existing name only through its newer interface.
+            hadoop = self._gateway.jvm.org.apache.hadoop.fs
+            options = self._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+            context.rename(source, target, options)
+
 
 class OwnFolder(FileSystem):
     """A folder under a fresh random name, so that nothing but this run can have put data there.

@@ -1,29 +1,33 @@
 """Merging a change feed into stored reviews and their summaries."""
 
+import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.filesystem import FileSystem
 from starlex.incremental.summaries import Summary
-from starlex.operators.joins import broadcast_if_small
+from starlex.operators.joins import broadcast_if_small, measure_stored
 from starlex.scratch import materialize_with
 from starlex.sinks.output import Output
+from starlex.sinks.parted_output import PartedOutput
 from starlex.sources.schemas import STORED_REVIEWS
 
 REVIEW_FIELDS = ("asin", "overall", "review_text", "reviewer_id", "reviewed_at")
+RANGE_ROWS = 4_000_000
 _REVIEWS = "reviews"
 _CORRECTIONS = "corrections"
+_RANGES = "_RANGES.json"
 
 
 class ReviewStore:
     """A copy of the review collection that follows its feed of inserts, updates and deletes.
 
     The folder holds a *base*, which a batch never rewrites, and its *corrections*: the newest
-    version of every changed review and the net change of every summary. A batch thus writes in
-    proportion to the changes since the last compaction, not to the collection. All corrections are
-    published together, so a reader sees a batch entirely or not at all.
+    version of every changed review and the net change of every summary. Both are cut into ranges of
+    ids and sorted by id, and a batch reads and republishes only the ranges that it touches. All its
+    corrections are published together, so a reader sees a batch entirely or not at all.
 
     The highest change id of a review decides, and deletes are remembered. Changes may therefore
     come in any order and any number of times.
@@ -40,46 +44,50 @@ class ReviewStore:
     ):
         self._spark = spark
         self._base = Output(spark, folder)
+        self._files = FileSystem(spark, folder)
         self._summaries = summaries
         self._summarized = {name for summary in summaries for name in summary.fields}
         self._fields = [name for name in REVIEW_FIELDS if name in {*fields, *self._summarized}]
 
-    def load(self, reviews: DataFrame) -> None:
-        """Start afresh from a full copy of the collection."""
+    def load(self, reviews: DataFrame, range_rows: int = RANGE_ROWS) -> None:
+        """Start afresh from a full copy of the collection, in ranges of about ``range_rows``."""
         untouched = F.lit(None).cast("bigint").alias("last_change_id")
         rows = reviews.select("review_id", *self._fields, untouched, F.lit(False).alias("deleted"))
         added = reviews.withColumn("sign", F.lit(1))
-        self._publish(self._base, rows, {s.name: s.count(added) for s in self._summaries})
+        self._publish_base(rows, {s.name: s.count(added) for s in self._summaries}, range_rows)
 
     def apply(self, changes: DataFrame) -> int:
         """Merge one batch of the feed and return how many reviews it changed.
 
-        Of the stored reviews, only the ids and the fields that a summary must take back are read.
+        Of the base, only the ids and the fields that a summary must take back are read.
         """
         self._require_all_summaries()
-        base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
-        stored = base.unionByName(corrections).drop(*(set(REVIEW_FIELDS) - self._summarized))
-        edits = _edits(stored, changes, self._fields)
-        edits, totals = materialize_with(edits, reviews=F.count("*"))
-        if not totals["reviews"]:
-            return 0
-
-        def version(name: str, sign: int) -> DataFrame:
-            return edits.select(f"{name}.*", F.lit(sign).alias("sign")).where("NOT deleted")
-
-        signed = version("after", 1).union(version("before", -1))
-        counts = {s.name: s.count(signed, self._read(s.name, s.schema)[1]) for s in self._summaries}
-        rows = corrections.join(edits, "review_id", "left_anti").unionByName(
-            edits.select("review_id", "after.*"), allowMissingColumns=True
+        base = self._base.path()
+        part = _id_range(json.loads(self._files.read_text(f"{base}/{_RANGES}")))
+        span = changes.select("review_id", part)
+        lowest, highest, named = span.agg(
+            F.min("review_id"), F.max("review_id"), F.collect_set("part")
+        ).first()
+        corrections = self._corrections(base)
+        nearby = F.col("part").isin(named) & F.col("review_id").between(lowest, highest)
+        corrected = corrections.read(_REVIEWS, STORED_REVIEWS, named)
+        stored = self._base_rows(base).where(nearby).unionByName(corrected)
+        edits = _edits(stored.drop(*(set(REVIEW_FIELDS) - self._summarized)), changes, self._fields)
+        edits, totals = materialize_with(
+            edits.select("*", part), reviews=F.count("*"), touched=F.collect_set("part")
         )
-        self._publish(self._corrections(self._base.path()), rows, counts)
+        if totals["reviews"]:
+            self._correct(corrections, edits, list(totals["touched"]))
         return totals["reviews"]
 
-    def compact(self) -> None:
-        """Fold the corrections into a new base. Worth doing once they are a sizeable part of it."""
+    def compact(self, range_rows: int = RANGE_ROWS) -> None:
+        """Fold the corrections into a new base with new ranges.
+
+        Worth doing once they are a sizeable part of it, or new reviews have swollen the last range.
+        """
         self._require_all_summaries()
         counts = {s.name: s.total(self.summary(s)) for s in self._summaries}
-        self._publish(self._base, self._rows(), counts)
+        self._publish_base(self._rows(), counts, range_rows)
 
     def reviews(self) -> DataFrame:
         """The current reviews; ``last_change_id`` is null for those that never changed."""
@@ -87,43 +95,77 @@ class ReviewStore:
 
     def summary(self, summary: Summary) -> DataFrame:
         """The summary's keys with their ``old_count`` in the base and their current ``count``."""
-        base, corrections = self._read(summary.name, summary.schema)
+        base = self._base.path()
+        counts = self._spark.read.schema(summary.schema).parquet(f"{base}/{summary.name}")
+        changes = self._corrections(base).read(summary.name, summary.schema).drop("part")
         return (
-            base.withColumn("old_count", F.col("count"))
-            .unionByName(corrections.withColumn("old_count", F.lit(0)))
+            counts.withColumn("old_count", F.col("count"))
+            .unionByName(changes.withColumn("old_count", F.lit(0)))
             .groupBy(*summary.keys)
             .agg(F.sum("count").alias("count"), F.sum("old_count").alias("old_count"))
         )
 
+    def _correct(self, corrections: PartedOutput, edits: DataFrame, touched: list[int]) -> None:
+        def version(name: str, sign: int) -> DataFrame:
+            return edits.select("part", f"{name}.*", F.lit(sign).alias("sign")).where("NOT deleted")
+
+        signed = version("after", 1).union(version("before", -1))
+        counts = {
+            s.name: s.count(signed, corrections.read(s.name, s.schema, touched), by=["part"])
+            for s in self._summaries
+        }
+        earlier = corrections.read(_REVIEWS, STORED_REVIEWS, touched)
+        rows = earlier.join(edits, "review_id", "left_anti").unionByName(
+            edits.select("review_id", "part", "after.*"), allowMissingColumns=True
+        )
+        corrections.replace(touched, {_REVIEWS: rows, **counts})
+
     def _require_all_summaries(self) -> None:
         """Refuse to write if a stored summary would fall behind, or an unknown one be made up."""
-        path = self._base.path()
-        stored = set(FileSystem(self._spark, path).names(path)) - {_REVIEWS, _CORRECTIONS}
+        stored = set(self._files.names(self._base.path())) - {_REVIEWS, _CORRECTIONS}
         if stored != {summary.name for summary in self._summaries}:
             raise ValueError(f"the store was loaded with the summaries {sorted(stored)}")
 
     def _rows(self) -> DataFrame:
-        base, corrections = self._read(_REVIEWS, STORED_REVIEWS)
-        changed = broadcast_if_small(corrections.select("review_id"))
-        return base.join(changed, "review_id", "left_anti").unionByName(corrections)
-
-    def _corrections(self, base_path: str) -> Output:
-        return Output(self._spark, f"{base_path}/{_CORRECTIONS}")
-
-    def _read(self, table: str, schema: str) -> tuple[DataFrame, DataFrame]:
-        """One table of the base and its corrections."""
-        base_path = self._base.path()
-        base = self._spark.read.schema(schema).parquet(f"{base_path}/{table}")
-        version = self._corrections(base_path).current()
-        if version is None:
-            return base, base.limit(0)
-        return base, self._spark.read.schema(schema).parquet(f"{version.path}/{table}")
-
-    @staticmethod
-    def _publish(output: Output, reviews: DataFrame, counts: dict[str, DataFrame]) -> None:
-        with output.publishing() as path:
-            for name, table in {_REVIEWS: reviews, **counts}.items():
+        base = self._base.path()
+        corrected = self._corrections(base).read(_REVIEWS, STORED_REVIEWS)
+        changed, small = measure_stored(corrected.select("review_id"))
+        changed = F.broadcast(changed) if small else changed
+        unchanged = self._base_rows(base).join(changed, "review_id", "left_anti")
+        return unchanged.unionByName(corrected).drop("part")
+
+    def _base_rows(self, base: str) -> DataFrame:
+        return self._spark.read.schema(f"{STORED_REVIEWS}, part int").parquet(f"{base}/{_REVIEWS}")
+
+    def _corrections(self, base: str) -> PartedOutput:
+        return PartedOutput(self._spark, f"{base}/{_CORRECTIONS}")
+
+    def _publish_base(self, rows: DataFrame, counts: dict[str, DataFrame], range_rows: int) -> None:
+        ranges, ends = -(-rows.count() // range_rows), []
+        if ranges > 1:
+            shares = [n / ranges for n in range(1, ranges)]
+            ends = rows.agg(F.percentile_approx("review_id", shares, 10 * ranges)).first()[0]
+        placed = rows.select("*", _id_range(ends)).hint("rebalance", "part")
+        with self._base.publishing() as path:
+            in_order = placed.sortWithinPartitions("part", "review_id")
+            in_order.write.partitionBy("part").parquet(f"{path}/{_REVIEWS}")
+            for name, table in counts.items():
                 table.write.parquet(f"{path}/{name}")
+            self._files.write_text(f"{path}/{_RANGES}", json.dumps(ends))
+
+
+def _id_range(ends: list[int]) -> Column:
+    """``part``: how many of the ascending ``ends`` lie below ``review_id``, by binary search."""
+    if not ends:
+        return F.lit(0).alias("part")
+    listed = F.expr(f"array({', '.join(map(str, ends))})")
+    steps = F.lit([1 << bit for bit in reversed(range(len(ends).bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(listed, passed + step - 1) < F.col("review_id")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance).alias("part")
 
 
 def _edits(stored: DataFrame, changes: DataFrame, fields: Sequence[str]) -> DataFrame:

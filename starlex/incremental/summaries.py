@@ -1,6 +1,6 @@
 """Summaries of the reviews that can be corrected by adding and taking back counts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ class Summary:
     """Integer counts of something that reviews contain, which makes taking back exact.
 
     ``keys`` declares the columns that are counted by. ``occurrences`` turns reviews into one row
-    per thing to count, keeping their column ``sign``; it reads only the review ``fields`` named.
+    per thing to count, keeping their other columns; it reads only the review ``fields`` named.
     """
 
     name: str
@@ -30,13 +30,18 @@ class Summary:
     def schema(self) -> str:
         return "".join(f"{name} {kind}, " for name, kind in self.keys.items()) + "count bigint"
 
-    def count(self, signed_reviews: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    def count(
+        self, signed_reviews: DataFrame, earlier: DataFrame | None = None, by: Sequence[str] = ()
+    ) -> DataFrame:
         """Add the reviews whose ``sign`` is 1 to ``earlier`` counts and take back those with -1."""
-        rows = self.occurrences(signed_reviews).select(*self.keys, F.col("sign").alias("count"))
-        return self.total(rows if earlier is None else rows.unionByName(earlier))
+        rows = self.occurrences(signed_reviews).select(
+            *self.keys, *by, F.col("sign").alias("count")
+        )
+        return self.total(rows if earlier is None else rows.unionByName(earlier), by)
 
-    def total(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.keys).agg(F.sum("count").alias("count")).where("count != 0")
+    def total(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        sums = counts.groupBy(*self.keys, *by).agg(F.sum("count").alias("count"))
+        return sums.where("count != 0")
 
 
 def product_ratings() -> Summary:
@@ -61,7 +66,7 @@ def rating_words(stop_list: StopList) -> Summary:
         ("overall", "review_text"),
         {"rating": "int", "word": "string"},
         lambda reviews: explode_words(
-            with_rating(reviews), "review_text", stop_list, ["rating", "sign"]
+            with_rating(reviews), "review_text", stop_list, ["rating", *reviews.columns]
         ),
     )
 

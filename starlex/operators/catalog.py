@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from starlex.defaults import CATEGORIES, MIN_REVIEWS
 from starlex.operators.joins import lookup
-from starlex.operators.ranking import best_with_ties
+from starlex.operators.ranking import best_of_stored
 from starlex.operators.ratings import well_reviewed
 from starlex.scratch import materialize
 
+WINNER_COLUMNS = ("category", "meta_id", "asin", "title", "num", "avg")
+
 
 def by_rating() -> list[Column]:
     """Best mean rating first; product code and listing id make the order total."""
@@ -63,13 +65,13 @@ def best_ratings(listings: DataFrame, categories: Sequence[str] = CATEGORIES) ->
 
 
 def category_winners(listings: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
-    """The candidates with the highest mean in each category, ties included."""
-    winners = best_with_ties(contenders(listings, categories), "avg", ["category"])
-    return winners.select("category", "meta_id", "asin", "title", "num", "avg")
+    """The ``candidates`` with the highest mean in each category, ties included."""
+    winners = best_of_stored(contenders(listings, categories), "avg", ["category"])
+    return winners.select(*WINNER_COLUMNS)
 
 
 def matching_best_ratings(listings: DataFrame, categories: Sequence[str] = CATEGORIES) -> DataFrame:
     """Under each category, the candidates of *any* category whose mean equals its best."""
     listings = materialize(listings)
     matches = listings.join(F.broadcast(best_ratings(listings, categories)), "avg")
-    return matches.select("category", "meta_id", "asin", "title", "num", "avg")
+    return matches.select(*WINNER_COLUMNS)

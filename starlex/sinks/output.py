@@ -91,9 +91,3 @@ class Output:
         """The current content as a table."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path())
-
-
-def published_paths(spark: SparkSession, folders: str) -> list[str]:
-    """Every published version of the outputs that a glob pattern names, for append-only logs."""
-    markers = FileSystem(spark, folders).glob(f"{folders}/*/{_MARKER}")
-    return [marker.removesuffix(f"/{_MARKER}") for marker in markers]

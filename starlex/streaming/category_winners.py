@@ -3,20 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starlex.defaults import CATEGORIES, MIN_REVIEWS
-from starlex.operators.catalog import category_winners
-from starlex.operators.joins import lookup
+from starlex.operators.catalog import WINNER_COLUMNS, explode_categories
+from starlex.operators.joins import lookup, measure_stored
+from starlex.operators.ranking import best_of_stored
 from starlex.operators.ratings import well_reviewed
+from starlex.scratch import materialize, materialize_with
+from starlex.sinks.output import Output
+from starlex.sinks.parted_output import PartedOutput, hash_part
 from starlex.streaming.job import StreamJob
 
+_LISTINGS = "asin string, category string, meta_id bigint, title string"
+_STATS = "asin string, num bigint, avg double"
+_LEADERS = f"{_LISTINGS}, num bigint, avg double"
+
 
 class LiveCategoryWinners(StreamJob):
     """Replaces the published winners after every batch; the catalog is fixed.
 
-    Spark's state store holds three numbers per product. A winner's mean can fall, so all
-    well-reviewed products compete anew each time, not only those that the batch touched.
+    Spark's state store holds three numbers per product and passes on the well-reviewed products
+    that a batch changed. A winner's mean can fall, so their statistics are stored too, in ``parts``
+    by product code, each part with its own leaders. A batch holds the contest anew only in the
+    parts that it touched, against those parts of a catalog that was reduced to the categories once.
     """
 
     def __init__(
@@ -26,14 +37,38 @@ class LiveCategoryWinners(StreamJob):
         products: DataFrame,
         categories: Sequence[str] = CATEGORIES,
         min_reviews: int = MIN_REVIEWS,
+        parts: int | None = None,
     ):
         super().__init__(reviews, folder)
         self._products, self._categories, self._min_reviews = products, categories, min_reviews
+        self._parts = self._state_parts(parts)
 
     def _writer(self) -> DataStreamWriter:
         stats = well_reviewed(self.stream, self._min_reviews)
-        return stats.writeStream.outputMode("complete").foreachBatch(self._publish)
+        return stats.writeStream.outputMode("update").foreachBatch(self._publish)
+
+    def _publish(self, changed: DataFrame, batch_id: int) -> None:
+        """Newer statistics replace older ones, so a batch that comes again changes nothing."""
+        placed = changed.select("*", hash_part("asin", self._parts))
+        changed, totals = materialize_with(placed, touched=F.collect_set("part"))
+        state = self._state()
+        if totals["touched"]:
+            state = self._update(state, changed, list(totals["touched"]))
+        winners = best_of_stored(state.read("leaders", _LEADERS), "avg", ["category"])
+        self.output.write_table(winners.select(*WINNER_COLUMNS), label=f"batch-{batch_id}")
+
+    def _update(self, state: PartedOutput, changed: DataFrame, touched: list[int]) -> PartedOutput:
+        unchanged = state.read("stats", _STATS, touched).join(changed, "asin", "left_anti")
+        stats = materialize(unchanged.unionByName(changed))
+        listings = self._catalog().where(F.col("part").isin(touched))
+        contenders = lookup(listings, measure_stored(stats), "asin", "part")
+        leaders = best_of_stored(contenders, "avg", ["category", "part"])
+        return state.replace(touched, {"stats": stats, "leaders": leaders}, parts=self._parts)
 
-    def _publish(self, stats: DataFrame, batch_id: int) -> None:
-        winners = category_winners(lookup(self._products, stats, "asin"), self._categories)
-        self.output.write_table(winners, label=f"batch-{batch_id}")
+    def _catalog(self) -> DataFrame:
+        catalog = Output(self.spark, f"{self.folder}/catalog")
+        if not catalog.has_label(label := f"parts-{self._parts}"):
+            listings = explode_categories(self._products.dropna(subset="asin"), self._categories)
+            placed = listings.select("*", hash_part("asin", self._parts)).hint("rebalance", "part")
+            catalog.write_table(placed, ["part"], label)
+        return catalog.read_table(f"{_LISTINGS}, part int")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starlex.sinks.output import Output
+from starlex.sinks.parted_output import PartedOutput
 from starlex.sources import schemas
 
 # Enough for a reader to finish with a version while newer ones are being published.
@@ -56,6 +57,15 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
         return self.output.read_table()
 
+    def _state(self) -> PartedOutput:
+        """The tables that a job keeps beside Spark's state store."""
+        return PartedOutput(self.spark, f"{self.folder}/state")
+
+    def _state_parts(self, asked: int | None) -> int:
+        """As many parts as in earlier runs, or as asked for, or as there are shuffle partitions."""
+        default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return self._state().notes.get("parts", asked or default)
+
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         writer = self._writer().option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()

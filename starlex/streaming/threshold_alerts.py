@@ -1,5 +1,7 @@
 """An alert for each product at the moment it has enough reviews for the category report."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,30 +10,46 @@ from starlex.defaults import MIN_REVIEWS
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import TOTALS, mean_rating, rating_totals
 from starlex.scratch import materialize_with
-from starlex.sinks.output import Output, published_paths
+from starlex.sinks.output import Output
+from starlex.sinks.parted_output import hash_part
 from starlex.streaming.job import StreamJob
 
-_PROGRESS = "asin string, num bigint, rated bigint, stars double"
-_ALERTS = "asin string, review_id bigint, stored_at timestamp, avg double"
+_PROGRESS = (
+    "asin string, num bigint, rated bigint, stars double, review_id bigint, stored_at timestamp"
+)
+
+
+class OutOfOrderError(RuntimeError):
+    """A batch has a review that should have come before one of an earlier batch."""
 
 
 class ThresholdAlerts(StreamJob):
-    """Appends one alert per product, with the batch that brings its ``threshold``-th review.
+    """Appends one alert per product to ``alerts``, with the batch of its ``threshold``-th review.
 
-    Batches must arrive in ascending ``review_id`` order; within a batch, order does not matter.
-    The state is a table of totals over each product's first reviews. A grouped state function would
-    receive all of a best-seller's reviews in one task; here every task passes on at most
-    ``threshold`` of them.
+    Batches must arrive in ascending ``review_id`` order, or the job stops with an error; within a
+    batch, order does not matter. The state is a table of totals over each product's first reviews,
+    in ``parts`` by product code, of which a batch reads and rewrites those that it touches. A
+    grouped state function would receive all of a best-seller's reviews in one task; here every task
+    passes on at most ``threshold`` of them.
     """
 
-    def __init__(self, reviews: DataFrame, folder: str, threshold: int = MIN_REVIEWS):
+    def __init__(
+        self,
+        reviews: DataFrame,
+        folder: str,
+        threshold: int = MIN_REVIEWS,
+        parts: int | None = None,
+    ):
         super().__init__(reviews, folder)
-        self._threshold = threshold
+        self._threshold, self._parts = threshold, self._state_parts(parts)
 
     def result(self) -> DataFrame:
         """All alerts so far: the deciding review, and the mean rating up to and including it."""
-        paths = published_paths(self.spark, f"{self.folder}/alerts/*")
-        return self.spark.read.schema(_ALERTS).parquet(*paths)
+        return self._alerts(self._state().read("progress", _PROGRESS))
+
+    def _alerts(self, progress: DataFrame) -> DataFrame:
+        complete = progress.where(F.col("num") == self._threshold)
+        return complete.select("asin", "review_id", "stored_at", mean_rating().alias("avg"))
 
     def _writer(self) -> DataStreamWriter:
         coded = self.stream.where("asin IS NOT NULL")
@@ -40,38 +58,38 @@ class ThresholdAlerts(StreamJob):
 
     def _advance(self, reviews: DataFrame, batch_id: int) -> None:
         """Alerts are published before the totals, and neither twice, so any stop is harmless."""
-        label = f"batch-{batch_id}"
-        if self.output.has_label(label):
+        label, state, part = f"batch-{batch_id}", self._state(), hash_part("asin", self._parts)
+        span = reviews.agg(F.min("review_id"), F.max("review_id"), F.collect_set(part))
+        lowest, highest, touched = span.first()
+        if state.label == label or not touched:
             return
-        version = self.output.current()
-        paths = [version.path] if version else []
-        before = reviews.sparkSession.read.schema(_PROGRESS).parquet(*paths)
-        reached = (F.col("num") == self._threshold) & F.col("review_id").isNotNull()
-        after, totals = materialize_with(self._add(reviews, before), alerts=F.count_if(reached))
+        if lowest <= state.notes.get("highest_id", -math.inf):
+            raise OutOfOrderError(f"review {lowest} came after review {state.notes['highest_id']}")
+        is_new = F.col("review_id") >= lowest
+        after, totals = materialize_with(
+            self._add(reviews, state.read("progress", _PROGRESS, touched)).select("*", part),
+            alerts=F.count_if(is_new & (F.col("num") == self._threshold)),
+        )
         alerts = Output(self.spark, f"{self.folder}/alerts/{label}")
         if totals["alerts"] and alerts.current() is None:
-            mean = mean_rating().alias("avg")
-            alerts.write_table(after.where(reached).select("asin", "review_id", "stored_at", mean))
-        self.output.write_table(after.select("asin", *TOTALS), label=label)
+            alerts.write_table(self._alerts(after.where(is_new)))
+        state.replace(touched, {"progress": after}, label, parts=self._parts, highest_id=highest)
 
     def _add(self, reviews: DataFrame, before: DataFrame) -> DataFrame:
-        """The totals after the batch, with the last of its reviews that each of them took in."""
+        """The totals after the batch, with the last review that each of them took in."""
+        last_review = (
+            F.max("review_id").alias("review_id"),
+            F.max_by("stored_at", "review_id").alias("stored_at"),
+        )
         added = (
             top_k(reviews, self._threshold, ["review_id"], ["asin"])
             .join(before.select("asin", F.col("num").alias("seen")), "asin", "left")
             .where(F.zeroifnull("seen") + F.col("pos") <= self._threshold)
             .groupBy("asin")
-            .agg(
-                *rating_totals(),
-                F.max("review_id").alias("review_id"),
-                F.max_by("stored_at", "review_id").alias("stored_at"),
-            )
+            .agg(*rating_totals(), *last_review)
         )
         return (
             added.unionByName(before, allowMissingColumns=True)
             .groupBy("asin")
-            .agg(
-                *(F.sum(total).alias(total) for total in TOTALS),
-                *(F.max(name).alias(name) for name in ("review_id", "stored_at")),
-            )
+            .agg(*(F.sum(total).alias(total) for total in TOTALS), *last_review)
         )

@@ -85,3 +85,26 @@ def test_a_writer_must_maintain_every_stored_summary(spark, shop):
     forgetful = ReviewStore(spark, shop.folder, [shop.ratings])
     with pytest.raises(ValueError, match="rating_words"):
         forgetful.apply(frame(spark, REVIEW_CHANGES, [(1, "delete", 1)]))
+
+
+def test_a_batch_reads_and_rewrites_only_its_range_of_ids(spark, tmp_path):
+    ratings = summaries.product_ratings()
+    store = ReviewStore(spark, str(tmp_path), [ratings])
+    store.load(frame(spark, REVIEWS, [(n, "A", 5.0) for n in range(500)]), range_rows=100)
+    store.apply(frame(spark, REVIEW_CHANGES, [(n, "delete", n) for n in range(0, 600, 10)]))
+
+    # The files of all other ranges are deliberately corrupted while the batch is applied.
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
+    for file in before:
+        if not file.parent.name.endswith("part=2"):
+            file.write_bytes(b"corrupt")
+    assert store.apply(frame(spark, REVIEW_CHANGES, [(999, "update", 255, "B", 1.0)])) == 1
+    for file, content in before.items():
+        file.write_bytes(content)
+
+    written = set(tmp_path.rglob("*.parquet")) - before.keys()
+    assert {file.parent.name for file in written} == {"in_part=2"}
+    assert sorted(store.summary(ratings).collect()) == [("A", 5.0, 449, 500), ("B", 1.0, 1, 0)]
+    assert sorted(
+        row.review_id for row in store.reviews().collect()
+    ) == [n for n in range(500) if n % 10]

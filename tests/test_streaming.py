@@ -1,12 +1,13 @@
 """The streaming jobs batch by batch, with failures at the worst moments."""
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starlex.filesystem import FileSystem
 from starlex.operators.stop_list import StopList
-from starlex.sinks.output import Output
 from starlex.sources.schemas import PRODUCTS, REVIEWS
 from starlex.streaming.category_winners import LiveCategoryWinners
 from starlex.streaming.job import corpus_stream, export_stream, review_stream
@@ -46,15 +47,15 @@ def fail_and_resume(monkeypatch):
     """Stop a job after a write but before Spark records the batch, then resume with a new job."""
 
     def run(make_job, after_writes=1):
-        write_table, written = Output.write_table, []
+        mark_published, written = FileSystem.make_empty_file, []
 
-        def write_then_fail(*args, **kwargs):
-            written.append(write_table(*args, **kwargs))
+        def publish_then_fail(*args):
+            written.append(mark_published(*args))
             if len(written) == after_writes:
                 raise InterruptedError
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Output, "write_table", write_then_fail)
+            patch.setattr(FileSystem, "make_empty_file", publish_then_fail)
             make_job().catch_up()
         return caught_up(make_job)
 
@@ -92,8 +93,9 @@ def test_a_running_job_publishes_after_every_batch(spark, inbox, folder):
         query.stop()
 
 
+@pytest.mark.parametrize("after_writes", [1, 2])
 def test_a_winner_whose_mean_falls_is_replaced(
-    spark, inbox, folder, deliver, products, fail_and_resume
+    spark, inbox, folder, deliver, products, fail_and_resume, after_writes
 ):
     def make_job():
         return LiveCategoryWinners(review_stream(spark, str(inbox)), folder, products, ["Games"], 2)
@@ -101,7 +103,7 @@ def test_a_winner_whose_mean_falls_is_replaced(
     deliver((1, "A", 5.0), (2, "A", 5.0), (3, "B", 4.0), (4, "B", 4.0))
     assert caught_up(make_job) == [("Games", 1, "A", None, 2, 5.0)]
     deliver((5, "A", 1.0))
-    assert fail_and_resume(make_job) == [("Games", 2, "B", None, 2, 4.0)]
+    assert fail_and_resume(make_job, after_writes) == [("Games", 2, "B", None, 2, 4.0)]
 
 
 def test_late_reviews_are_counted_apart_and_once(
@@ -130,6 +132,38 @@ def test_each_alert_is_raised_once(spark, inbox, folder, deliver, fail_and_resum
     assert fail_and_resume(make_job, after_writes) == [("A", 5, None, 4.5)]
     deliver((8, "A", 1.0), (9, "B", 3.0))
     assert caught_up(make_job) == [("A", 5, None, 4.5), ("B", 9, None, 2.0)]
+    assert sorted(spark.read.parquet(f"{folder}/alerts/*/*").collect()) == caught_up(make_job)
+
+
+def test_a_batch_out_of_order_stops_the_alerts(spark, inbox, folder, deliver):
+    job = ThresholdAlerts(review_stream(spark, str(inbox)), folder, threshold=2)
+    deliver((5, "A", 5.0))
+    job.catch_up()
+    deliver((4, "A", 1.0), (6, "A", 1.0))
+    with pytest.raises(StreamingQueryException, match="review 4 came after review 5"):
+        job.catch_up()
+    assert job.result().collect() == []
+
+
+@pytest.mark.parametrize("winners", [False, True])
+def test_untouched_state_is_not_rewritten(spark, inbox, folder, deliver, winners):
+    codes = [f"P{n}" for n in range(40)]
+    catalog = frame(spark, PRODUCTS, [(n, code, None, ["Games"]) for n, code in enumerate(codes)])
+
+    def run(parts):
+        stream = review_stream(spark, str(inbox))
+        if winners:
+            job = LiveCategoryWinners(stream, folder, catalog, ["Games"], 1, parts)
+        else:
+            job = ThresholdAlerts(stream, folder, 1, parts)
+        rows = caught_up(lambda: job)
+        newest = max(Path(folder, "state").iterdir())
+        return len(rows), len({file.parent.name for file in newest.rglob("*.parquet")})
+
+    deliver(*((n, code, 5.0) for n, code in enumerate(codes[1:])))
+    assert run(parts=4) == (39, 4)
+    deliver((99, codes[0], 5.0))
+    assert run(parts=7) == (40, 1)
 
 
 def test_documents_are_appended_to_their_buckets_once(spark, inbox, folder):
