@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.functions.text import runs, tokens
-from starlex.operators.joins import lookup
+from starlex.operators.joins import lookup, measure_stored
 from starlex.operators.linear import solve_symmetric
 from starlex.operators.sequences import last_before, passages
 from starlex.operators.stop_list import StopList
@@ -24,28 +24,30 @@ def collocations(lines: DataFrame, stop_list: StopList, min_count: int = 5) -> D
     the line is; only each line's first and last token are brought into file order.
     """
     tokenized = _tokenized(lines)
+    # A line's last token is paired with null here, so these counts add up to those of the tokens.
     within_lines = tokenized.select(F.inline(runs("tokens", "first_word", "second_word")))
+    within_lines = materialize(within_lines.groupBy("first_word", "second_word").count())
     line_ends = tokenized.select(
         "file_name",
         "line_no",
         F.get("tokens", 0).alias("second_word"),
         F.try_element_at("tokens", F.lit(-1)).alias("last_token"),
     )
-    across_lines = last_before(line_ends, F.col("last_token"), "first_word")
+    across_lines = last_before(materialize(line_ends), F.col("last_token"), "first_word")
     pairs = (
-        within_lines.unionByName(across_lines.select("first_word", "second_word"))
+        within_lines.union(across_lines.select("first_word", "second_word", F.lit(1)))
         .where("first_word IS NOT NULL AND second_word IS NOT NULL")
         .groupBy("first_word", "second_word")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= min_count)
     )
     pairs = stop_list.drop(stop_list.drop(pairs, "first_word"), "second_word")
 
-    counts = count_words(lines, "line_text", stop_list)
-    counts, totals = materialize_with(counts, words=F.sum("count"))
-    frequent = counts.where(F.col("count") >= min_count)
+    counts = within_lines.groupBy("first_word").agg(F.sum("count").alias("count"))
+    counts, totals = materialize_with(stop_list.drop(counts, "first_word"), words=F.sum("count"))
+    frequent = measure_stored(counts.where(F.col("count") >= min_count))
     for side in ("first", "second"):
-        pairs = lookup(pairs, frequent.toDF(f"{side}_word", f"{side}_count"), f"{side}_word")
+        pairs = lookup(pairs, frequent.renamed(f"{side}_word", f"{side}_count"), f"{side}_word")
     by_chance = F.col("first_count").cast("double") * F.col("second_count") / F.lit(totals["words"])
     lift = F.col("count") / by_chance
     return pairs.select("first_word", "second_word", "count", lift.alias("lift"))

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starlex.defaults import CATEGORIES, MIN_REVIEWS
 from starlex.functions.formatting import format_mean, tsv_line
 from starlex.operators.catalog import candidates, category_winners, matching_best_ratings
-from starlex.operators.ranking import number_rows
 from starlex.sinks.output import Output
-from starlex.sinks.reports import Report, write_report
+from starlex.sinks.reports import Report, in_report_order, write_report
 from starlex.sources.collections import Collection, read_products, read_reviews
 
 # The two categories that legacy reports print under each other's name.
@@ -23,8 +22,8 @@ def category_report_rows(
     categories: Sequence[str] = CATEGORIES,
     min_reviews: int = MIN_REVIEWS,
     legacy: bool = False,
-) -> DataFrame:
-    """The winners in report order, each with its ``line``: label, title, count and mean.
+) -> tuple[DataFrame, int]:
+    """The winners in report order, each with its ``line``, and how many they are.
 
     ``legacy`` reproduces old reports, for comparison with them: a category also lists products of
     other categories that have the same mean, and two labels are swapped.
@@ -35,7 +34,8 @@ def category_report_rows(
     if legacy:
         winners = winners.replace(LEGACY_LABELS, subset="label")
     section = F.array_position(F.lit(list(categories)), F.col("category"))
-    return number_rows(winners, [section, "asin", "meta_id"]).select(
+    numbered, lines = in_report_order(winners, [section, "asin", "meta_id"])
+    rows = numbered.select(
         F.col("pos").cast("int"),
         "category",
         "label",
@@ -46,6 +46,7 @@ def category_report_rows(
         "avg",
         tsv_line("label", "title", "num", format_mean(F.col("avg"))).alias("line"),
     )
+    return rows, lines
 
 
 def run_category_report(
@@ -60,5 +61,5 @@ def run_category_report(
 ) -> Report:
     """Publish the category report; it is empty if no product qualifies."""
     ratings, listings = read_reviews(spark, reviews), read_products(spark, products)
-    rows = category_report_rows(ratings, listings, categories, min_reviews, legacy)
-    return write_report(rows, Output(spark, output), label)
+    rows, lines = category_report_rows(ratings, listings, categories, min_reviews, legacy)
+    return write_report(rows, Output(spark, output), label, lines)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import lookup
+from starlex.operators.joins import lookup, measure_stored
 from starlex.scratch import materialize, materialize_with
 from starlex.sinks.output import Output
 
@@ -14,8 +14,8 @@ from starlex.sinks.output import Output
 class NaiveBayes:
     """A model for a handful of labels.
 
-    ``priors`` is ``(label, log_prior)``. ``likelihoods`` is ``(word, log_likelihoods)``, with one
-    array element per label, in label order.
+    ``priors`` is ``(label, log_prior)``. ``likelihoods`` is ``(word, log_likelihoods, uses)``, with
+    one array element per label, in label order. The uses in training tell which words are hot keys.
     """
 
     priors: DataFrame
@@ -34,7 +34,7 @@ class NaiveBayes:
         labels = sorted(row.label for row in priors.collect())
         per_label = F.array(*(F.count_if(F.col("label") == label) for label in labels))
         counts, totals = materialize_with(
-            words.groupBy("word").agg(per_label.alias("counts")),
+            words.groupBy("word").agg(per_label.alias("counts"), F.count("*").alias("uses")),
             vocabulary=F.count("*"),
             **{f"uses_{i}": F.zeroifnull(F.sum(F.col("counts")[i])) for i in range(len(labels))},
         )
@@ -43,7 +43,7 @@ class NaiveBayes:
             for i in range(len(labels))
         )
         likelihoods = F.array(*logs).cast("array<double>").alias("log_likelihoods")
-        return cls(priors, counts.select("word", likelihoods))
+        return cls(priors, counts.select("word", likelihoods, "uses"))
 
     def save(self, folder: str) -> None:
         with Output(self.priors.sparkSession, folder).publishing() as path:
@@ -67,7 +67,9 @@ class NaiveBayes:
             no_score = F.lit(None).cast("double")
             return documents.withColumns({"predicted": no_label, "log_score": no_score})
         sums = F.array(*(F.sum(F.col("log_likelihoods")[i]) for i in range(len(priors))))
-        evidence = lookup(words, self.likelihoods, "word").groupBy(key).agg(sums.alias("evidence"))
+        known, uses = measure_stored(self.likelihoods), self.likelihoods.select("word", "uses")
+        weighed = lookup(words, known, "word", key_counts=uses)
+        evidence = weighed.groupBy(key).agg(sums.alias("evidence"))
         scores = (
             F.struct(
                 (log_prior + F.zeroifnull(F.col("evidence")[i])).alias("log_score"),

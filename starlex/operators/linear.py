@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import HotKeySplit, lookup, measure
+from starlex.operators.joins import HotKeySplit, Measured, lookup, measure
 from starlex.operators.parallelism import spread
 from starlex.scratch import materialize, materialize_with
 
@@ -33,8 +33,9 @@ def solve_symmetric(
     """
     # The passes run on numbers in place of the nodes, which makes their joins cheaper.
     equations, small = measure(equations.withColumn("_id", F.monotonically_increasing_id()))
+    numbers = Measured(equations.select("node", "_id"), small)
     for end in ("node", "other"):
-        couplings = lookup(couplings, equations.select("node", "_id").toDF(end, f"{end}_id"), end)
+        couplings = lookup(couplings, numbers.renamed(end, f"{end}_id"), end)
     couplings = couplings.selectExpr("node_id AS node", "other_id AS other", "coefficient")
     numbered = equations.withColumn("node", F.col("_id"))
     with _held_in_place(materialize(couplings), small) as join_couplings:

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.filesystem import FileSystem
+from starlex.filesystem import FileSystem, OwnFolder
+from starlex.operators.ranking import Order, number_rows, top_k
 from starlex.scratch import materialize_with
 from starlex.sinks.output import Output
 
@@ -26,16 +27,32 @@ class Report:
         return f"{self.lines} lines in {self.files} files at {self.path}"
 
 
-def write_report(rows: DataFrame, output: Output, label: str | None = None) -> Report:
-    """Publish the column ``line`` in the order of ``pos``; a large report gets several files."""
+def in_report_order(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """Compute a report's rows once, number them in ``pos``, and tell how many they are."""
     rows, totals = materialize_with(rows, lines=F.count("*"))
-    if totals["lines"] <= SINGLE_FILE_LINES:
+    lines = totals["lines"]
+    if lines <= SINGLE_FILE_LINES:
+        return top_k(rows, SINGLE_FILE_LINES, order), lines
+    return number_rows(rows, order), lines
+
+
+def write_report(
+    rows: DataFrame, output: Output, label: str | None = None, lines: int | None = None
+) -> Report:
+    """Publish the column ``line`` in the order of ``pos``; a large report gets several files.
+
+    Rows that come with their number of ``lines`` are taken to be computed already.
+    """
+    if lines is None:
+        rows, totals = materialize_with(rows, lines=F.count("*"))
+        lines = totals["lines"]
+    if lines <= SINGLE_FILE_LINES:
         in_order = rows.coalesce(1).sortWithinPartitions("pos")
     else:
         in_order = rows.orderBy("pos")
     with output.publishing(label) as path:
         in_order.select("line").write.text(path)
-    return Report(path, len(FileSystem(output.spark, path).names(path)), totals["lines"], rows)
+    return Report(path, len(FileSystem(output.spark, path).names(path)), lines, rows)
 
 
 def rating_report_path(path: str, rating: int) -> str:
@@ -59,3 +76,26 @@ def write_rating_reports(
                 files.make_empty_file(f"{folder}/part-00000.txt")
     written = sum(len(files.names(folder)) for folder in folders)
     return Report(path, written, sum(lines.values()), rows)
+
+
+def write_named_reports(rows: DataFrame, names: Sequence[str], folder: str) -> Report:
+    """Leave the lines of each ``file`` under that name in ``folder``; other names get empty files.
+
+    All are written aside first, so each name passes in one step from the old report to the whole
+    new one. A report is a single file, and so is written by one task.
+    """
+    rows, totals = materialize_with(rows, lines=F.count("*"))
+    draft = OwnFolder(rows.sparkSession, folder, "_draft")
+    try:
+        in_order = rows.repartition("file").sortWithinPartitions("file", "pos")
+        writer = in_order.select("file", "line").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file").text(draft.path)
+        for name in names:
+            own = f"{draft.path}/file={name}"
+            if not draft.exists(own):
+                draft.make_empty_file(f"{own}/empty")
+            (written,) = draft.names(own)
+            draft.move_into_place(f"{own}/{written}", f"{folder}/{name}")
+    finally:
+        draft.remove()
+    return Report(folder, len(names), totals["lines"], rows)

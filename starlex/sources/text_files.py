@@ -7,7 +7,6 @@ from starlex.filesystem import FileSystem
 from starlex.operators.joins import broadcast_if_small
 from starlex.operators.parallelism import split_count, spread
 from starlex.operators.stop_list import StopList
-from starlex.scratch import materialize
 from starlex.session import ARCHIVE_BYTES
 from starlex.sinks.line_files import FILE_NAMES
 
@@ -65,16 +64,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     else:
         reader, file, first_line = spark.read, F.col("_metadata.file_name"), F.lit(1)
 
-    # Row ids depend on how splits are dealt to tasks, so they are fixed before being used twice.
-    lines = materialize(
-        reader.text(path, lineSep="\n").select(
-            file.alias("file"),
-            first_line.alias("first_line"),
-            F.xxhash64("_metadata.file_path").alias("path_id"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
+    lines = reader.text(path, lineSep="\n").select(
+        file.alias("file"),
+        first_line.alias("first_line"),
+        F.xxhash64("_metadata.file_path").alias("path_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").alias("line"),
     )
     splits = _line_number_shifts(lines)
     if in_parts:
@@ -83,9 +79,13 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         # Spark reports file names escaped as in a URI, where a plus sign stands for itself.
         name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
         splits = splits.withColumn("file_name", name)
-    return lines.join(broadcast_if_small(splits), ["path_id", "split_start"]).select(
-        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line"
+    # Row ids depend on how splits are dealt to tasks, which must not change after the count.
+    as_counted = (F.col("row_id") - F.col("first_row_id")).between(0, F.col("lines") - 1)
+    line_no = F.when(as_counted, F.col("row_id") + F.col("shift")).otherwise(
+        F.raise_error(f"the files or splits of {path} changed after their lines were counted")
     )
+    numbered = lines.join(broadcast_if_small(splits), ["path_id", "split_start"])
+    return numbered.select("file_name", line_no.alias("line_no"), "line")
 
 
 def _line_number_shifts(lines: DataFrame) -> DataFrame:
