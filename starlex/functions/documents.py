@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMERIC_STRING = r"\A[0-9]+(\.[0-9]+)?\z"
-_NUMERIC_TYPE = "^(BIGINT|DECIMAL|DOUBLE)"
+_NUMERIC_TYPE = "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
 
 
 def json_object(line: Column | str, *fields: str) -> Column:

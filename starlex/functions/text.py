@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # Spelled out because Java compiles listed characters into one table lookup, but ranges such as a-z
 # into a chain of calls. That makes cleaning, the bulk of most jobs, about seven times as fast.
 _KEPT = string.ascii_letters + " "
+KEPT_THEN_DELETED = f"([{_KEPT}]*)[^{_KEPT}]*"
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -23,7 +24,7 @@ def ascii_lower(text: Column | str) -> Column:
 
 def strip_non_letters(text: Column | str) -> Column:
     """Delete every character but ASCII letters and the space."""
-    return F.regexp_replace(text, f"([{_KEPT}]*)[^{_KEPT}]*", "$1")
+    return F.regexp_replace(text, KEPT_THEN_DELETED, "$1")
 
 
 def clean_text(text: Column | str) -> Column:

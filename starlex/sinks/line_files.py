@@ -7,6 +7,7 @@ from pyspark.sql.types import BinaryType
 LINES_PER_PART = 1_000_000
 FILE_NAMES = "_names/table"
 _BYTE_ORDER_MARK = "\ufeff"
+_ROW_IDS_PER_TASK = 1 << 33
 
 
 def _one_line(lines: DataFrame, column: str) -> Column:
@@ -16,9 +17,17 @@ def _one_line(lines: DataFrame, column: str) -> Column:
     return F.replace(column, F.lit("\n"), F.lit("\r"))
 
 
+def _guarded(line: Column, opens_file: Column) -> Column:
+    """Readers drop a byte order mark that opens a file, so one that is content gets doubled."""
+    marked = opens_file & line.startswith(_BYTE_ORDER_MARK)
+    return F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+
+
 def write_lines(lines: DataFrame, column: str, folder: str, compression: str | None = None) -> str:
     """Add the lines to ``folder`` in no particular order, one file per task; return the folder."""
-    lines.select(_one_line(lines, column)).write.mode("append").text(folder, compression)
+    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK == 0
+    writer = lines.select(_guarded(_one_line(lines, column), opens_file)).write
+    writer.option("maxRecordsPerFile", 0).mode("append").text(folder, compression)
     return folder
 
 
@@ -34,10 +43,7 @@ def write_numbered_lines(
     part = Window.partitionBy("file_name", "_part").orderBy("line_no")
     continues = F.col("line_no").eqNullSafe(F.lag("line_no").over(part) + 1)
     lines = lines.withColumn("file", F.md5("file_name"))
-    # Readers drop a byte order mark at the start of a file, so one that is content gets doubled.
-    line = _one_line(lines, column)
-    marked = F.col("_run_start").isNotNull() & line.startswith(_BYTE_ORDER_MARK)
-    line = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    line = _guarded(_one_line(lines, column), F.col("_run_start").isNotNull())
     (
         lines.withColumn("_part", F.floor(F.col("line_no") / lines_per_part))
         .withColumn("_run_start", F.when(~continues, F.col("line_no")))

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,15 +42,22 @@ class Collection:
         accepted = F.when(F.col("status") == ACCEPTED, F.array(F.struct(*export.columns)))
         return parsed.select(F.inline(accepted))
 
+    def load_documents(self, spark: SparkSession, export: ExportSchema, schema: str) -> DataFrame:
+        """Typed rows from an export or a connector; one that finds no types gets ``schema``."""
+        if self.format == "json":
+            return self.load_export(spark, export)
+        try:
+            documents = spark.read.format(self.format).options(**self.options).load(self.path)
+        except AnalysisException:
+            documents = self.load(spark, schema)
+        return export.convert(documents)
+
 
 def read_reviews(spark: SparkSession, source: Collection) -> DataFrame:
     """Every review's ``asin``, ``overall`` and ``review_text``; tables also have ids and times."""
     if source.format in TABLE_FORMATS:
         return source.load(spark, schemas.REVIEWS)
-    if source.format == "json":
-        return source.load_export(spark, REVIEW_EXPORT)
-    documents = source.load(spark, schemas.REVIEW_DOCUMENTS)
-    return documents.withColumnRenamed("reviewText", "review_text")
+    return source.load_documents(spark, REVIEW_EXPORT, schemas.REVIEW_DOCUMENTS)
 
 
 def read_products(spark: SparkSession, source: Collection) -> DataFrame:
@@ -59,9 +67,6 @@ def read_products(spark: SparkSession, source: Collection) -> DataFrame:
     """
     if source.format in TABLE_FORMATS:
         return source.load(spark, schemas.PRODUCTS)
-    if source.format == "json":
-        documents = source.load_export(spark, PRODUCT_EXPORT)
-    else:
-        documents = source.load(spark, schemas.PRODUCT_DOCUMENTS)
+    documents = source.load_documents(spark, PRODUCT_EXPORT, schemas.PRODUCT_DOCUMENTS)
     columns = PRODUCT_EXPORT.columns
     return documents.select(F.xxhash64(*columns).alias("meta_id"), *columns)

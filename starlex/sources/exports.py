@@ -46,6 +46,18 @@ class ExportSchema:
         parsed = lines.withColumn("_document", json_object("line", *names))
         return parsed.withColumns(typed).drop("_document")
 
+    def convert(self, documents: DataFrame) -> DataFrame:
+        """The typed columns of documents that are rows already, by the same rules as for JSON."""
+
+        def value(name: str) -> Column:
+            if name not in documents.columns:
+                return F.lit(None).cast("variant")
+            return F.variant_get(F.to_variant_object(F.array(name)), "$[0]", "variant")
+
+        return documents.select(
+            *(f.convert(value(f.json_name)).alias(f.column) for f in self.fields)
+        )
+
 
 REVIEW_EXPORT = ExportSchema(
     (

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 
 REVIEWS_VIEW = "items"
 PRODUCTS_VIEW = "metadata"
+STOP_WORDS_VIEW = "stop_words"
 
 
 def register_views(reviews: DataFrame, products: DataFrame) -> None:
-    """Offer the reviews as ``items`` and the products as ``metadata``, replacing earlier views."""
+    """Offer the reviews as ``items`` and the products as ``metadata``, replacing earlier views.
+
+    A review's text goes by both its table name and its document name, ``reviewText``.
+    """
+    if "review_text" in reviews.columns:
+        reviews = reviews.withColumn("reviewText", reviews["review_text"])
     reviews.createOrReplaceTempView(REVIEWS_VIEW)
     products.createOrReplaceTempView(PRODUCTS_VIEW)
 
