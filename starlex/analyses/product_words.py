@@ -14,7 +14,7 @@ from starlex.defaults import (
     RATING_TOP_WORDS,
 )
 from starlex.operators.catalog import category_sets
-from starlex.operators.joins import lookup
+from starlex.operators.joins import lookup, measure
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import reviews_of_well_reviewed, well_reviewed, with_rating
 from starlex.operators.similarity import similar_pairs
@@ -63,6 +63,45 @@ def praise_and_complaints(
     return top_words(counts, k, ["asin", "side"])
 
 
+def typical_reviews(
+    reviews: DataFrame, stop_list: StopList, min_reviews: int = MIN_REVIEWS
+) -> DataFrame:
+    """Each well-reviewed product's pleased and displeased review that is most like all the others.
+
+    ``score`` is the cosine between a review's word counts and those of the rest of its side. The
+    rest is the side's total less the review, so no two reviews are ever compared.
+    """
+    sided = with_rating(
+        reviews_of_well_reviewed(reviews, min_reviews), (*DISPLEASED_RATINGS, *PLEASED_RATINGS)
+    ).withColumn(
+        "side", F.when(F.col("rating").isin(*PLEASED_RATINGS), "praise").otherwise("complaint")
+    )
+    side, count = ["asin", "side"], F.col("count")
+    bags = materialize(count_words(sided, "review_text", stop_list, [*side, "review_id"]))
+    totals = measure(bags.groupBy(*side, "word").agg(F.sum(count).alias("total")))
+    squares = totals.rows.groupBy(*side).agg(
+        F.sum(F.col("total").cast("decimal(18,0)") * F.col("total")).alias("all_squares")
+    )
+    products = lookup(bags, totals, *side, "word").groupBy(*side, "review_id").agg(
+        F.sum(count * (F.col("total") - count)).alias("dot"), F.sum(count * count).alias("squares")
+    )
+    other_squares = F.col("all_squares") - 2 * F.col("dot") - F.col("squares")
+    score = F.zeroifnull(
+        F.try_divide("dot", F.sqrt(other_squares.cast("double") * F.col("squares")))
+    )
+    best = F.min(
+        F.struct((-score).alias("distance"), "review_id", score.alias("score"))
+    ).alias("best")
+    chosen = (
+        lookup(products, squares, *side)
+        .groupBy(*side)
+        .agg(F.count("*").alias("candidates"), best)
+        .select(*side, "candidates", "best.review_id", "best.score")
+    )
+    quoted = lookup(reviews.select("review_id", "review_text"), chosen, "review_id")
+    return quoted.select(*chosen.columns, "review_text")
+
+
 def winner_words(
     reviews: DataFrame,
     products: DataFrame,
@@ -100,10 +139,7 @@ def keywords(reviews: DataFrame, stop_list: StopList, k: int = 10) -> DataFrame:
 def similar_products(
     reviews: DataFrame, stop_list: StopList, min_cosine: float = 0.3, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
-    """Pairs of well-reviewed products with similar ``tf_idf`` vectors.
-
-    Every cosine is exact; a few qualifying pairs may be missed.
-    """
+    """All pairs of well-reviewed products with similar ``tf_idf`` vectors."""
     weights = tf_idf(reviews_of_well_reviewed(reviews, min_reviews), stop_list)
     vectors = weights.select("asin", "word", "score").toDF("item", "term", "weight")
     return similar_pairs(vectors, min_cosine).toDF("asin_a", "asin_b", "cosine")

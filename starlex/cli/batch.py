@@ -5,11 +5,13 @@ from argparse import Namespace
 from pyspark.sql import DataFrame
 
 from starlex import defaults
-from starlex.cli.arguments import Commands
+from starlex.cli.arguments import Commands, collection
 from starlex.jobs.category_report import run_category_report
 from starlex.jobs.ingest import run_ingest
 from starlex.jobs.rating_words import run_rating_words
 from starlex.jobs.refresh import ReportInputs, run_refresh
+from starlex.jobs.report_files import run_report_files
+from starlex.jobs.review_search import SearchIndex
 from starlex.jobs.word_count import run_word_count
 from starlex.operators.stop_list import StopList
 from starlex.plans.directory import all_queries
@@ -18,6 +20,7 @@ from starlex.sinks.line_files import write_lines
 from starlex.sinks.output import Output
 from starlex.sources.collections import read_products, read_reviews
 from starlex.sources.exports import PRODUCT_EXPORT, REVIEW_EXPORT
+from starlex.sources.text_files import read_stop_file
 from starlex.sources.views import query_views
 
 _EXPORTS = {"reviews": REVIEW_EXPORT, "products": PRODUCT_EXPORT}
@@ -53,6 +56,27 @@ def _refresh(args: Namespace) -> None:
     run_refresh(build_session(), inputs, args.output, args.run_id).orderBy("report").show()
 
 
+def _report_files(args: Namespace) -> None:
+    """Leave the category and rating reports of any collections as six files with fixed names."""
+    spark = build_session()
+    print(run_report_files(spark, args.reviews, args.products, args.stop_file, args.output))
+
+
+def _index_reviews(args: Namespace) -> None:
+    """Build the search index of a table of reviews."""
+    spark = build_session()
+    reviews, stop_list = read_reviews(spark, args.reviews), read_stop_file(spark, args.stop_file)
+    SearchIndex(spark, args.index).build(reviews, stop_list)
+
+
+def _search(args: Namespace) -> None:
+    """Print the reviews that best match a text."""
+    spark = build_session()
+    searches = spark.sql("SELECT :text AS search", {"text": args.text})
+    found = SearchIndex(spark, args.index).search(searches, "search", "search", args.top)
+    found.drop("search").orderBy("pos").show(args.top)
+
+
 def _ingest(args: Namespace) -> None:
     """Turn a JSON-lines export into a typed table, setting broken lines aside."""
     print(run_ingest(build_session(), args.export, _EXPORTS[args.kind], args.output))
@@ -114,6 +138,13 @@ def add_commands(commands: Commands) -> None:
     inputs = ("books", "dialogue", "stop_file", "reviews", "products")
     add("refresh", _refresh, *inputs, "output").add_argument("--run-id", required=True)
 
+    command = add("report-files", _report_files, "stop_file", "output")
+    for option in ("--reviews", "--products"):
+        command.add_argument(option, type=collection, action="append", required=True)
+
+    add("index-reviews", _index_reviews, "reviews", "stop_file", "index")
+    add("search", _search, "index", "text").add_argument("--top", type=int, default=10)
+
     command = add("ingest", _ingest, "export", "output")
     command.add_argument("--kind", choices=_EXPORTS, required=True)
 

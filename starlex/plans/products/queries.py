@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starlex.analyses import accounting, audiences, contests, product_ratings
+from starlex.analyses.authors import author_profiles
+from starlex.analyses.export_profile import category_tree
 from starlex.defaults import MIN_REVIEWS
 from starlex.sources.tables import Tables
 from starlex.sources.views import query_views
@@ -117,3 +119,14 @@ def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def co_review_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of well-reviewed products that shared audiences tie together."""
     return audiences.audience_groups(Tables(spark, data_dir).reviews())
+
+
+def category_tree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category tree of the product export, with products, reviews and ratings at every node."""
+    tables = Tables(spark, data_dir)
+    return category_tree(tables.product_dump().withColumnRenamed("doc", "line"), tables.reviews())
+
+
+def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much and how fast each author writes, and how far their stars lie from other people's."""
+    return author_profiles(Tables(spark, data_dir).reviews())

@@ -1,11 +1,14 @@
 """The report and ingest jobs, run on a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starlex.analyses.export_profile import field_profile
 from starlex.jobs.category_report import run_category_report
 from starlex.jobs.ingest import run_ingest
 from starlex.jobs.rating_words import run_rating_words
 from starlex.jobs.refresh import ReportInputs, run_refresh
+from starlex.jobs.report_files import run_report_files
 from starlex.jobs.word_count import run_word_count
 from starlex.plans.files import book_files, dialogue_files, export_files, stop_file
 from starlex.scratch import scratch_folder
@@ -86,3 +89,29 @@ def refresh_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         products=Collection(tables.path("products")),
     )
     return run_refresh(spark, inputs, scratch_folder(spark, "reports"), run_id="initial")
+
+
+def reports_from_loose_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The entries of six report files with fixed names, made from tables and exports together."""
+    tables = Tables(spark, data_dir)
+    reviews, products = (
+        [Collection(tables.path(table)), Collection(export_files(export), "json")]
+        for table, export in (
+            ("reviews", tables.review_dump()), ("products", tables.product_dump())
+        )
+    )
+    output = scratch_folder(spark, "reports")
+    report = run_report_files(spark, reviews, products, stop_file(tables), output)
+    return report.rows.drop("pos", "line")
+
+
+def document_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields both exports' documents have, at any depth, of which kinds and how often."""
+    tables = Tables(spark, data_dir)
+
+    def profile(source: str, export: DataFrame) -> DataFrame:
+        fields = field_profile(export.withColumnRenamed("doc", "line"))
+        return fields.select(F.lit(source).alias("source"), "*")
+
+    reviews = profile("review_dump", tables.review_dump())
+    return reviews.union(profile("product_dump", tables.product_dump()))

@@ -1,14 +1,51 @@
 """Queries about the words of a data folder's reviews."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starlex.analyses import product_words, rating_words, review_words, spelling, stop_words
-from starlex.functions.text import clean_text
+from starlex.functions.text import KEPT_THEN_DELETED, clean_text
 from starlex.jobs import derived
+from starlex.jobs.review_search import SearchIndex
+from starlex.operators.ranking import top_k
+from starlex.operators.ratings import product_stats
 from starlex.operators.words import count_words
 from starlex.plans.files import stop_file
 from starlex.scratch import scratch_folder
 from starlex.sources.tables import Tables
+from starlex.sources.views import STOP_WORDS_VIEW, query_views
+
+# Words are joined one by one and reviews are counted by rating, so a best-seller is never gathered.
+TITLE_MENTIONS_STATEMENT = """
+WITH title_words AS (
+    SELECT DISTINCT asin, word
+    FROM (SELECT asin, explode(split(lower(regexp_replace(title, :kept_then_deleted, '$1')), ' '))
+          FROM metadata) AS pieces (asin, word)
+    ANTI JOIN stop_words USING (word)
+    WHERE word != ''
+),
+rated AS (
+    SELECT review_id, asin, if(abs(overall) < double('inf'), overall, NULL) AS rating,
+           split(lower(regexp_replace(reviewText, :kept_then_deleted, '$1')), ' ') AS pieces
+    FROM items
+),
+mentioning AS (
+    SELECT DISTINCT review_id, asin, rating
+    FROM (SELECT review_id, asin, rating, explode(array_distinct(pieces)) AS word FROM rated)
+    SEMI JOIN title_words USING (asin, word)
+),
+tallies AS (
+    SELECT asin, rating, count_if(mention) AS hits, count_if(NOT mention) - hits AS others
+    FROM (SELECT asin, rating, false AS mention FROM rated
+          UNION ALL SELECT asin, rating, true FROM mentioning)
+    GROUP BY asin, rating
+)
+SELECT asin, sum(hits + others) AS num, sum(hits) AS mentions,
+       try_divide(sum(rating * hits), sum(nvl2(rating, hits, 0))) AS mention_avg,
+       try_divide(sum(rating * others), sum(nvl2(rating, others, 0))) AS other_avg
+FROM tallies SEMI JOIN title_words USING (asin)
+GROUP BY asin
+"""
 from starlex.sources.text_files import read_stop_file
 
 
@@ -130,3 +167,27 @@ def product_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten words per product that are frequent in its reviews and rare in those of others."""
     tables = Tables(spark, data_dir)
     return product_words.keywords(tables.review_texts(), tables.stop_list())
+
+
+def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most typical favourable and critical review of every well-reviewed product."""
+    tables = Tables(spark, data_dir)
+    return product_words.typical_reviews(tables.review_texts(), tables.stop_list())
+
+
+def review_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best reviews, by a stored index, for each title of the 100 most-reviewed products."""
+    tables = Tables(spark, data_dir)
+    index = SearchIndex(spark, scratch_folder(spark, "search"))
+    index.build(tables.review_texts(), tables.stop_list())
+    most_reviewed = top_k(product_stats(tables.reviews()), 100, [F.desc("num"), "asin"])
+    listings = tables.products().join(F.broadcast(most_reviewed), "asin", "left_semi")
+    return index.search(listings, "meta_id", "title")
+
+
+def sql_title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In SQL: how often reviews use their product's title words, and how those reviews rate it."""
+    tables = Tables(spark, data_dir)
+    tables.stop_list().words.createOrReplaceTempView(STOP_WORDS_VIEW)
+    parameters = {"kept_then_deleted": KEPT_THEN_DELETED}
+    return query_views(tables.reviews(), tables.products(), TITLE_MENTIONS_STATEMENT, parameters)

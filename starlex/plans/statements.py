@@ -14,8 +14,8 @@ def duckdb_statement(query: Callable) -> str | None:
 
     It is prefixed with the common table expressions of ``shared.sql``.
     """
-    own = files(sys.modules[query.__module__].__package__) / f"{query.__name__}.sql"
-    if not own.is_file():
+    package = sys.modules[query.__module__].__package__
+    if not package or not (own := files(package) / f"{query.__name__}.sql").is_file():
         return None
     shared = files(__package__) / "shared.sql"
     return f"{shared.read_text('utf-8')}SELECT * FROM (\n{own.read_text('utf-8')})"

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader
 
+from starlex.analyses.export_profile import field_profile
 from starlex.cli import main
 from starlex.defaults import CATEGORIES
 from starlex.jobs import derived
@@ -17,9 +18,12 @@ from starlex.jobs.refresh import ReportInputs, run_refresh
 from starlex.jobs.word_count import run_word_count
 from starlex.jobs.word_index import WordIndex
 from starlex.operators.stop_list import StopList
+from starlex.plans.corpus.queries import sorted_vocabulary
+from starlex.plans.reports.queries import corpus_top_words
+from starlex.plans.review_words.queries import stop_word_hits
 from starlex.sinks.line_files import write_numbered_lines
 from starlex.sinks.output import Output
-from starlex.sources.collections import Collection
+from starlex.sources.collections import Collection, read_products, read_reviews
 from starlex.sources.exports import REVIEW_EXPORT, ExportSchema
 from starlex.sources.schemas import BOOK_LINES, REVIEWS
 from starlex.sources.text_files import read_numbered_lines
@@ -136,6 +140,109 @@ def test_a_connector_gets_the_declared_schema_and_its_options(spark, inputs, out
     assert report_text(f"{report.path}/rating=3") == "opinions\t1\n"
 
 
+def test_loose_documents_from_a_connector_are_normalised(spark):
+    class Reader(DataSourceReader):
+        def read(self, partition):
+            yield "A", "4.0", 17, [[MUSIC, None], None, [FILM]]
+            yield "B", "four", None, None
+
+    class LooseStore(DataSource):
+        def schema(self):
+            return "asin string, overall string, title int, categories array<array<string>>"
+
+        def reader(self, schema):
+            return Reader()
+
+    spark.dataSource.register(LooseStore)
+    source = Collection(format="LooseStore")
+    assert read_reviews(spark, source).collect() == [("A", 4.0, None), ("B", None, None)]
+    listings = read_products(spark, source).drop("meta_id")
+    assert listings.collect() == [("A", None, [MUSIC, FILM]), ("B", None, None)]
+
+
+def test_report_files_keep_their_names_through_stops_and_reruns(spark, inputs, output, tmp_path):
+    def run(*exports):
+        sources = [
+            inputs.reviews.path, *(f"format=json,path={tmp_path / name}" for name in exports)
+        ]
+        options = [f"--reviews={source}" for source in sources]
+        main(
+            ["report-files", inputs.stop_file, output, "--products", inputs.products.path, *options]
+        )
+
+    def files():
+        return {file.name: file.read_text() for file in Path(output).glob("[!.]*")}
+
+    run()
+    first = files()
+    assert sorted(first) == ["output.txt", *(f"output{n}.txt" for n in range(1, 6))]
+    assert first["output1.txt"] == ""
+    assert first["output.txt"].startswith(f"{MUSIC}\tNone\t100\t4.97\n")
+
+    # The archive is deliberately not gzip data, so that this run fails.
+    (tmp_path / "broken.gz").write_text("broken")
+    with pytest.raises(Exception, match="broken.gz"):
+        run("broken.gz")
+    assert files() == first
+
+    (tmp_path / "more.json").write_text(
+        '{"asin": "G", "overall": "5"}\n{"overall": 1, "reviewText": "Bad"}'
+    )
+    run("more.json")
+    assert files().keys() == first.keys() and files()["output1.txt"] == "bad\t1\n"
+    assert files()["output.txt"].startswith(f"{MUSIC}\tTitle G\t100\t5.0\n")
+
+
+def test_the_category_report_takes_two_checkpoints(spark, inputs, output, monkeypatch):
+    frame_type, taken = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(
+        frame_type, "checkpoint", lambda rows: taken.append(rows) or checkpoint(rows)
+    )
+    run_category_report(spark, inputs.reviews, inputs.products, output)
+    assert len(taken) == 2
+
+
+def test_a_stop_entry_keeps_a_leading_byte_order_mark(spark, tmp_path):
+    folder = write_tables(tmp_path, stop_lines=[("\ufeffthe",)], book_lines=[("f", 1, "the")])
+    assert stop_word_hits(spark, folder).collect() == [("\ufeffthe", 1, 0, 0)]
+    assert corpus_top_words(spark, folder).first().word == "the"
+    assert sorted_vocabulary(spark, folder).first().word == "the"
+
+
+def test_review_text_goes_by_its_document_name_in_sql(spark):
+    reviews = frame(spark, REVIEWS, [(1, "A", 5.0, "good")])
+    result = query_views(reviews, spark.range(1), "SELECT reviewText, overall FROM items")
+    assert result.collect() == [("good", 5.0)]
+
+
+def test_searches_are_answered_from_the_stored_index(spark, inputs, output, capsys):
+    main(["index-reviews", inputs.reviews.path, inputs.stop_file, output])
+    main(["search", output, "The best!", "--top", "2"])
+    lines = capsys.readouterr().out.replace(" ", "").splitlines()
+    assert [line[:5] for line in lines[3:5]] == ["|1|1|", "|2|3|"]
+
+
+def test_fields_are_profiled_at_every_depth(spark):
+    # Made-up export lines, the last four of them deliberately no JSON objects.
+    lines = ['{"a": [[1, 2.5], "3"], "\\u0062": {"c": null}}', '{"b.c": true}']
+    lines += ["{", "[]", "", '{"a": NaN}']
+    assert_same_rows(
+        field_profile(frame(spark, "line string", zip(lines))).collect(),
+        [
+            ("$", "object", 2, 2),
+            ("$", "rejected", 4, 4),
+            ("$.a", "list", 1, 1),
+            ("$.a[]", "list", 1, 1),
+            ("$.a[]", "string", 1, 1),
+            ("$.a[][]", "number", 2, 1),
+            ("$.b", "object", 1, 1),
+            ("$.b.c", "null", 1, 1),
+            ("$.b.c", "boolean", 1, 1),
+        ],
+    )
+
+
 def test_a_refresh_resumes_with_the_unfinished_reports(spark, inputs, output):
     def versions():
         names = ("books", "dialogue", "ratings", "categories")
