@@ -1,5 +1,6 @@
 """Finding and masking personal data: fixed patterns, and a semi-Markov CRF that adds to them."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,6 +20,7 @@ SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 # No pattern can match a text without one of these characters.
 _TELLTALE = "[0-9@]"
+_CANDIDATES_PER_STEP = 64
 
 
 @dataclass(frozen=True)
@@ -110,10 +112,10 @@ def train(texts: pa.Array, labels: list[list[dict]], max_tokens: int, steps: int
     spans = [[Span(**s) for s in own if s and None not in s.values()] for own in labels]
     kinds = tuple(sorted({span.kind for own in spans for span in own}))
 
-    def batches():
+    def batches() -> Iterator[tuple[Tokens, dict[Segment, int]]]:
         for part in slices(texts):
             tokens = Tokens(texts[part])
-            entities: dict[Segment, int] = {
+            entities = {
                 tokens.segment(row, span.start, span.end): kinds.index(span.kind) + 1
                 for row, own in enumerate(spans[part])
                 for span in own
@@ -126,7 +128,7 @@ def train(texts: pa.Array, labels: list[list[dict]], max_tokens: int, steps: int
     examples = [
         (lattice, lattice.path(entities))
         for tokens, entities in batches()
-        for lattice in lattices(candidates.propose(tokens), tokens.features)
+        for lattice in lattices(candidates.propose(tokens), tokens.features, _CANDIDATES_PER_STEP)
     ]
     return SpanModel(kinds, candidates, SemiCrf.fit(examples, len(kinds), steps))
 

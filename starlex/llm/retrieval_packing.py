@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlex.llm.batches import annotate, from_binary, owners, to_binary
-from starlex.llm.bm25 import CorpusStatistics, InvertedIndex
+from starlex.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex
 from starlex.llm.byte_pairs import BytePairEncoder
 from starlex.llm.characters import WordHasher
 from starlex.llm.columns import document_id, whole_text
@@ -37,6 +37,7 @@ def pack_by_retrieval(
     window: int = 1024,
     end_id: int = 0,
     shard_bytes: int = SHARD_BYTES,
+    term_slots: int = TERM_SLOTS,
 ) -> DataFrame:
     """One row per piece: ``(doc_id, start, length, doc_tokens, sequence_id, offset, ids)``.
 
@@ -44,9 +45,12 @@ def pack_by_retrieval(
     Every id lies in exactly one piece; ``ids`` holds them as little-endian 32-bit integers. Each
     row is packed, repeated ones and those without an id too. Ties go to the smaller ``doc_id``, and
     the result does not depend on how the input is partitioned.
+
+    Document frequencies are counted in ``term_slots`` hashed slots, which are broadcast. With more
+    of them, rare terms stand out in a larger corpus.
     """
     texts = docs.select(document_id(), whole_text())
-    statistics = CorpusStatistics.of(texts)
+    statistics = CorpusStatistics.of(texts, term_slots)
     encoder, hasher = BytePairEncoder(tokenizer_path), WordHasher()
     id_type = np.promote_types(encoder.dtype, np.min_scalar_type(end_id))
 

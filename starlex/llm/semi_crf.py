@@ -5,7 +5,7 @@ each entity's whole-span features for its type and the transitions between adjac
 programming over the segment ends chooses boundaries and types together, or sums over all of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,8 +50,13 @@ class Lattice(NamedTuple):
         return steps
 
 
-def lattices(candidates: list[Segment], describe) -> Iterator[Lattice]:
-    """Split sorted candidates where a token lies in none. The parts' labellings are independent."""
+def lattices(
+    candidates: list[Segment], describe: Callable[[Segment], list[int]], longest: float = np.inf
+) -> Iterator[Lattice]:
+    """Split sorted candidates where a token lies in none. The parts' labellings are independent.
+
+    Training also splits after ``longest`` candidates, so that no step of it takes long.
+    """
 
     def lattice(part: list[Segment]) -> Lattice:
         origin = part[0][0]
@@ -60,7 +65,7 @@ def lattices(candidates: list[Segment], describe) -> Iterator[Lattice]:
 
     first = reach = 0
     for number, (start, end) in enumerate(candidates):
-        if number and start > reach:
+        if number and (start > reach or number - first >= longest):
             yield lattice(candidates[first:number])
             first = number
         reach = max(reach, end)
