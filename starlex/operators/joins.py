@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlex.scratch import materialize_with
+from starlex.scratch import is_materialized, materialize_with
 from starlex.session import BROADCAST_BYTES, HOT_KEY_ROWS
 
 # A key that is not among this many most frequent ones holds under 0.01% of the rows.
@@ -41,7 +41,9 @@ def _measured(table: DataFrame, size: int | None) -> Measured:
 
 
 def measure(table: DataFrame) -> Measured:
-    """Materialize a table and take its size in the same pass."""
+    """Materialize a table, unless that is done already, and take its size in the same pass."""
+    if is_materialized(table):
+        return measure_stored(table)
     table, totals = materialize_with(table, size=F.sum(_row_bytes(table.schema)))
     return _measured(table, totals["size"])
 

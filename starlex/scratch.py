@@ -1,6 +1,8 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import atexit
 import re
+import shutil
 import tempfile
 from typing import Any
 
@@ -24,6 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="starlex-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -40,6 +43,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_materialized(rows: DataFrame) -> bool:
+    """Whether ``rows`` are a checkpoint, or just a repeatable selection from one."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter") and plan.deterministic():
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRDD" and plan.rdd().isCheckpointed()
+
+
 def _observe(rows: DataFrame, totals: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return rows.observe(observation, *(c.alias(name) for name, c in totals.items())), observation

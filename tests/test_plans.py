@@ -6,9 +6,11 @@ import pytest
 
 from starlex.analyses.rating_words import counts_by_rating
 from starlex.operators.catalog import candidates
+from starlex.operators.joins import measure
 from starlex.operators.parallelism import spread
 from starlex.operators.ratings import well_reviewed
 from starlex.operators.words import count_words, top_words
+from starlex.scratch import materialize
 from starlex.session import ARCHIVE_BYTES
 from starlex.sources.collections import Collection, read_reviews
 from starlex.sources.tables import Tables
@@ -61,6 +63,12 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_be_small(spark, big_spar
         assert ("Broadcast" in plan_of(candidates(tables.reviews(), tables.products()))) is expected
 
 
+def test_a_checkpoint_is_measured_without_being_copied(spark):
+    stored = materialize(spark.range(9))
+    selection, drawn = stored.where("id > 3").toDF("key"), stored.selectExpr("rand() AS key")
+    assert measure(selection).rows is selection and measure(drawn).rows is not drawn
+
+
 def test_an_input_with_enough_splits_is_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in plan_of(spread(spark.range(999, numPartitions=cores)))
