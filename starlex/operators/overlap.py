@@ -89,18 +89,22 @@ def _nearest(pairs: DataFrame, k: int) -> DataFrame:
 
 
 def _split(memberships: DataFrame, busy_above: int) -> tuple[DataFrame, DataFrame | None]:
-    """All pairs with their ``shared`` light members, and the busy memberships if there are any."""
+    """All pairs with their ``shared`` light members, and the busy memberships if there are any.
+
+    All members count as light if their lists are short on average, which keeps the pairs linear.
+    """
     memberships = materialize(memberships)
     members = memberships.groupBy("member").agg(F.count("*").alias("items")).where("items > 1")
     sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
-    is_busy = F.col("items") > busy_above
     entries = lookup(lookup(memberships, members, "member"), sizes, "item")
-    entries, totals = materialize_with(entries, busy=F.count_if(is_busy))
+    entries, totals = materialize_with(entries, mean=F.zeroifnull(F.avg("items")))
+    crowded = totals["mean"] > busy_above
+    is_busy = F.lit(crowded) & (F.col("items") > busy_above)
     light = entries.where(~is_busy)
     others = light.withColumnsRenamed({"item": "other", "size": "other_size"})
     pairs = tiled_join(light, others, "member", "items", "item", "other").where("item != other")
     pairs = pairs.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
-    return pairs, materialize(_with_heads(entries.where(is_busy))) if totals["busy"] else None
+    return pairs, materialize(_with_heads(entries.where(is_busy))) if crowded else None
 
 
 def _with_heads(busy: DataFrame) -> DataFrame:
