@@ -1,9 +1,9 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-An LSH forest proposes the candidates, and every link is verified on the words themselves. Pairs never
-become rows: exact copies are merged first, likely neighbours are gathered into blocks of bounded size,
-and two blocks that share a subtree are compared by one matrix product, which returns only link counts
-and a spanning forest.
+An LSH forest proposes the candidates, and every link is verified on the words themselves. Pairs
+never become rows: exact copies are merged first, likely neighbours are gathered into blocks of
+bounded size, and two blocks that share a subtree are compared by one matrix product, which returns
+only link counts and a spanning forest.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starlex.llm.batches import owners
@@ -20,7 +20,7 @@ from starlex.llm.columns import document_id, whole_text
 from starlex.llm.lsh_forest import Forest, shingle_columns
 from starlex.llm.repeats import without_repeats
 from starlex.operators.components import connected_components
-from starlex.operators.joins import lookup
+from starlex.operators.joins import lookup, measure, measure_stored
 from starlex.scratch import store
 
 BLOCK_BYTES = 1 << 20
@@ -40,13 +40,14 @@ def jaccard_join(
     """``(doc_id, class_id, n_links)``: one row per document.
 
     Two documents are linked if their similarity is at least ``threshold``, as that of copies is.
-    ``n_links`` counts a document's partners, and ``class_id`` is the smallest id that chains of links
-    lead to. A text without words, a null one too, has no links. Rows without an id are left out, and
-    rows that share an id are one document, with the text whose digest is greatest.
+    ``n_links`` counts a document's partners, and ``class_id`` is the smallest id that chains of
+    links lead to. A text without words, a null one too, has no links. Rows without an id are left
+    out, and rows that share an id are one document, with the text whose digest is greatest.
 
     The search starts at whole labels. A link that had the chance p of being found stands for 1 / p
-    links, which gives an estimate of the recall. The matched prefix is shortened until that estimate
-    reaches ``target_recall``, or until even pairs right at the threshold are that sure to be found.
+    links, which gives an estimate of the recall. The matched prefix is shortened until that
+    estimate reaches ``target_recall``, or until even pairs right at the threshold are that sure to
+    be found.
     """
     docs = without_repeats(docs.select(document_id(), whole_text()).dropna(subset="doc_id"))
     digested = docs.withColumn("digest", F.unhex(F.sha2("text", 256)))
@@ -77,37 +78,37 @@ def jaccard_join(
 
 
 def _visits(subtrees: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
-    """For each text with company: its ``block``, and the ``partners`` it shares a subtree with.
+    """One row per text and ``home`` with which it shares a subtree, with the text's own ``block``.
 
-    Texts whose smallest companion is the same share a block, or several if they are too many.
+    Texts whose smallest companion is the same have one home, which is cut into ``parts`` blocks. A
+    crowd of near copies has one home or a few, so these rows are linear in its size.
     """
     heads = subtrees.groupBy("subtree").agg(F.min("node").alias("head"), F.count("*").alias("size"))
     members = store(lookup(subtrees, heads.where(F.col("size") > 1).drop("size"), "subtree"))
     homes = members.groupBy("node").agg(F.min("head").alias("home"))
-    homes = store(homes.join(nodes.drop("labels"), "node"))
-    parts = F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / block_bytes).alias("parts")
-    crowded = homes.groupBy("home").agg(parts).where(F.col("parts") > 1)
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    blocks = lookup(homes, crowded, "home", how="left").select(
-        "node", "digest", "copies", F.xxhash64("home", part).alias("block")
-    )
-    placed = lookup(members, blocks.select("node", "block"), "node")
-    present = placed.select("subtree", F.col("block").alias("partner")).distinct()
-    partners = lookup(members, present, "subtree").select("node", "partner").distinct()
-    return blocks.join(partners.groupBy("node").agg(F.collect_list("partner").alias("partners")), "node")
+    residents = store(homes.join(nodes.drop("labels"), "node"))
+    housed = lookup(members, measure_stored(residents.select("node", "home")), "node")
+    present = housed.select("subtree", "home").distinct()
+    visited = lookup(members, present, "subtree").select("node", "home").distinct()
+
+    parts = F.ceil(F.sum(F.col("bytes") + _BYTES_PER_TEXT) / block_bytes)
+    sizes = measure(residents.groupBy("home").agg(F.least(parts, F.count("*")).alias("parts")))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
+    blocks = lookup(residents, sizes, "home").select("node", "digest", "copies", block)
+    return lookup(visited, sizes, "home").join(blocks, "node")
 
 
-def _tiles(texts: DataFrame, visits: DataFrame):
+def _tiles(texts: DataFrame, visits: DataFrame) -> GroupedData:
     """The texts grouped by pair of blocks. Any two texts meet in one tile at most."""
-    visiting = lookup(texts, visits, "node", "digest").withColumn("partner", F.explode("partners"))
-    return visiting.select(
-        F.least("block", "partner").alias("low"),
-        F.greatest("block", "partner").alias("high"),
-        "block",
-        "node",
-        "copies",
-        "text",
-    ).groupBy("low", "high")
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    ends = F.col("block"), F.xxhash64("home", "part")
+    return (
+        lookup(texts, visits, "node", "digest")
+        .withColumn("part", part)
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .select("low", "high", "block", "node", "copies", "text")
+        .groupBy("low", "high")
+    )
 
 
 def _estimated_recall(compared: DataFrame) -> float:
@@ -141,7 +142,7 @@ def _compare(tile: pa.Table, threshold: float, forest: Forest, prefix: int) -> p
     left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     similarities = _similarities(tile["text"].combine_chunks(), left, right, forest.shingle_words)
     linked = similarities >= threshold
-    if left[0] == right[0]:
+    if tile["low"][0] == tile["high"][0]:
         linked = np.triu(linked, 1)
     rows, columns = np.nonzero(linked)
     a, b = left[rows], right[columns]
@@ -169,7 +170,8 @@ def _similarities(texts: pa.Array, left: np.ndarray, right: np.ndarray, size: in
     columns, bounds = shingle_columns(words, np.searchsorted(edges[::2], characters.bounds), size)
     tuples = pa.py_buffer(np.column_stack(columns))
     spelled = pa.Array.from_buffers(pa.binary(4 * size), bounds[-1], [None, tuples])
-    keys = np.sort(spelled.dictionary_encode().indices.to_numpy() * np.int64(len(texts)) + owners(bounds))
+    numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+    keys = np.sort(numbers * len(texts) + owners(bounds))
     shingles, holders = np.divmod(keys[np.diff(keys, prepend=-1) > 0], len(texts))
     sizes = np.bincount(holders)
 
