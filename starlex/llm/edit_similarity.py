@@ -6,6 +6,11 @@ from pyspark.sql import functions as F
 from starlex.llm.columns import indices, let
 
 _LOOKAHEAD_WORDS = 32
+_ROUNDING = 1e-6
+
+
+def allowed_edits(length: Column, other_length: Column, min_similarity: float) -> Column:
+    return F.floor(F.greatest(length, other_length) * (1 - min_similarity) + _ROUNDING)
 
 
 def is_similar(a: Column, b: Column, min_similarity: float) -> Column:
@@ -14,7 +19,7 @@ def is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     Any edit script bounds the distance from above, so the quadratic computation is needed only
     where a greedy script costs too much.
     """
-    allowed = F.floor(F.round(F.greatest(F.length(a), F.length(b)) * (1 - min_similarity), 6))
+    allowed = allowed_edits(F.length(a), F.length(b), min_similarity)
     greedy = let(F.split(a, " "), lambda x: let(F.split(b, " "), lambda y: _greedy_cost(x, y)))
     return (greedy <= allowed) | (F.call_function("levenshtein", a, b, allowed.cast("int")) >= 0)
 

@@ -1,81 +1,88 @@
-"""SimHash fingerprints in built-in functions, with many counters packed into each long.
+"""Sparse SimHash fingerprints in built-in functions, with many counters packed into each long.
 
-A fingerprint is a struct of longs. Each holds four interleaved blocks of 16 bits.
+A fingerprint is a struct of longs, its parts, each with three interleaved blocks of 16 bits. A
+feature votes in one block of each part, and a bit is set if most of its block's voters have it.
+Exchanging one feature for another thus leaves at least one block of every part as it was.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCKS_PER_PART = 3
 # The votes of seven features fit into 4 bits, and those of a stretch into 14 of 16 bits.
 _NIBBLES, _AT_ONCE = 0x1111_1111_1111_1111, 7
 _LANES, _COUNTER_BITS = 0x0001_0001_0001_0001, 14
-_STRETCH = ((1 << _COUNTER_BITS) - 1) // _AT_ONCE * _AT_ONCE
+_FULL = (1 << _COUNTER_BITS) - 1
+_STRETCH = _FULL // _AT_ONCE * _AT_ONCE
 
 
-def simhash(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+def simhash(rows: DataFrame, keys: Sequence[str], parts: int) -> DataFrame:
     """``(*keys, fingerprint)`` for distinct rows with an array ``features`` of 64-bit hashes.
 
-    A bit is set if most of the features have it. A row without features gets no fingerprint, and
-    one with very many gets one for each stretch of about 16,000.
+    A row without features gets no fingerprint, and one with very many gets one for each stretch of
+    about 16,000.
     """
-    first, size = F.col("first"), F.size("features")
+    size = F.size("features")
     firsts = F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_AT_ONCE)))
-    # The places beyond the last feature hold 0, which votes for nothing under any of the hashes.
-    features = {
-        f"hash_0_{n}": F.coalesce(F.get("features", first + n), F.lit(0)) for n in range(_AT_ONCE)
-    }
-    rehashed = {
-        f"hash_{part}_{n}": F.expr(f"xxhash64({part}, hash_0_{n}) ^ xxhash64({part}, 0L)")
-        for part in range(1, _parts(blocks))
-        for n in range(_AT_ONCE)
-    }
-    votes = {
-        f"votes_{b}": F.expr(
-            " + ".join(f"((hash_{b // 4}_{n} >>> {b % 4}) & {_NIBBLES})" for n in range(_AT_ONCE))
-        )
-        for b in range(blocks)
-    }
-    sums = [
-        F.expr(f"sum((votes_{b} >>> {4 * q}) & {15 * _LANES}) AS sum_{b}_{q}")
-        for b in range(blocks)
-        for q in range(4)
-    ]
-    # Added to a counter, the bias carries into the bit above it exactly if it has a majority.
-    half = F.shiftright(F.sum(F.least(size - first, F.lit(_AT_ONCE))), 1)
-    bias = (((1 << _COUNTER_BITS) - 1 - half) * _LANES).alias("bias")
+    places = range(_AT_ONCE)
+    features = {f"feature_{n}": F.expr(f"coalesce(get(features, first + {n}), 0)") for n in places}
+    # Few and small expressions keep the generated methods short enough for the JVM to compile them.
+    ballots = (column for part in range(parts) for n in places for column in _ballot(part, n))
     tallies = (
         rows.withColumn("first", F.explode(firsts))
-        .withColumns(features)
-        .withColumns(rehashed)
-        .withColumns(votes)
+        .withColumns({**features, "absent": F.greatest(F.col("first") + _AT_ONCE - size, F.lit(0))})
+        .select("*", *ballots)
         .groupBy(*keys, F.expr(f"first div {_STRETCH}"))
-        .agg(bias, *sums)
+        .agg(*(total for part in range(parts) for total in _tallies(part)))
     )
-    parts = (_majorities(part, blocks).alias(f"part_{part}") for part in range(_parts(blocks)))
-    return tallies.select(*keys, F.struct(*parts).alias("fingerprint"))
+    return tallies.select(*keys, F.struct(*map(_majorities, range(parts))).alias("fingerprint"))
 
 
 def block(fingerprint: Column, number: int) -> Column:
-    return F.shiftrightunsigned(fingerprint[f"part_{number // 4}"], number % 4).bitwiseAND(_NIBBLES)
+    part, place = divmod(number, BLOCKS_PER_PART)
+    return F.shiftrightunsigned(fingerprint[f"part_{part}"], place).bitwiseAND(_NIBBLES)
 
 
-def hamming_distance(a: Column, b: Column, blocks: int) -> Column:
-    names = (f"part_{part}" for part in range(_parts(blocks)))
-    return reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in names))
+def hamming_distance(a: Column, b: Column, parts: int) -> Column:
+    """The share of their bits in which two fingerprints differ."""
+    names = (f"part_{part}" for part in range(parts))
+    bits = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in names))
+    return bits / (parts * BLOCKS_PER_PART * 16)
 
 
-def _parts(blocks: int) -> int:
-    return -(-blocks // 4)
+def _ballot(part: int, n: int) -> tuple[Column, Column]:
+    """A feature's 16 ``bits`` for a part, and the offset of its block's counter as its ``seat``.
 
+    One hash serves two parts. An absent feature is 0, which has no bits and takes the first seat.
+    """
+    source, seed = f"feature_{n}", part // 2
+    if seed:
+        source = f"(xxhash64({seed}, {source}) ^ xxhash64({seed}, 0L))"
+    bits, choice = (f"(({source} >>> {2 * (part % 2) + shift}) & {_NIBBLES})" for shift in (0, 1))
+    seat = F.expr(f"({choice} % {BLOCKS_PER_PART}) << 4").cast("int")
+    return F.expr(bits).alias(f"bits_{part}_{n}"), seat.alias(f"seat_{part}_{n}")
 
-def _majorities(part: int, blocks: int) -> Column:
-    carries = (
-        f"((((sum_{b}_{q} + bias) >>> {_COUNTER_BITS}) & {_LANES}) << {4 * q + b % 4})"
-        for b in range(4 * part, min(4 * part + 4, blocks))
-        for q in range(4)
-    )
-    return F.expr(" | ".join(carries))
+
+def _tallies(part: int) -> Iterator[Column]:
+    """The packed numbers of ``voters`` in a part's blocks, and four sums of votes per block."""
+    places = [f"{part}_{n}" for n in range(_AT_ONCE)]
+    voters = " + ".join(f"shiftleft(1L, seat_{place})" for place in places)
+    yield F.expr(f"sum({voters} - absent) AS voters_{part}")
+    for b in range(BLOCKS_PER_PART):
+        votes = " + ".join(f"if(seat_{place} = {16 * b}, bits_{place}, 0)" for place in places)
+        for q in range(4):
+            yield F.expr(f"sum((({votes}) >>> {4 * q}) & {15 * _LANES}) AS sum_{part}_{b}_{q}")
+
+
+def _majorities(part: int) -> Column:
+    def carry(b: int, q: int) -> str:
+        # Added to a counter, the bias carries into the bit above it exactly if it has a majority.
+        bias = f"({_FULL} - ((voters_{part} >>> {16 * b + 1}) & {_FULL})) * {_LANES}"
+        return f"((((sum_{part}_{b}_{q} + {bias}) >>> {_COUNTER_BITS}) & {_LANES}) << {4 * q + b})"
+
+    carries = (carry(b, q) for b in range(BLOCKS_PER_PART) for q in range(4))
+    return F.expr(" | ".join(carries)).alias(f"part_{part}")
