@@ -20,12 +20,28 @@ def is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     where a greedy script costs too much.
     """
     allowed = allowed_edits(F.length(a), F.length(b), min_similarity)
-    greedy = let(F.split(a, " "), lambda x: let(F.split(b, " "), lambda y: _greedy_cost(x, y)))
-    return (greedy <= allowed) | (F.call_function("levenshtein", a, b, allowed.cast("int")) >= 0)
 
+    def has_cheap_script(case: Column) -> Column:
+        x, y, limit = case["x"], case["y"], case["limit"]
+        return (_respelling_cost(x, y) <= limit) | (_greedy_cost(x, y, limit) <= limit)
 
-def _greedy_cost(x: Column, y: Column) -> Column:
-    """The characters edited by one walk along both lists of words.
+    case = F.struct(F.split(a, " ").alias("x"), F.split(b, " ").alias("y"), allowed.alias("limit"))
+    distance = F.call_function("levenshtein", a, b, allowed.cast("int"))
+    return let(case, has_cheap_script) | (distance >= 0)
+
+
+def _respelling_cost(x: Column, y: Column) -> Column:
+    """The characters edited by respelling each word as the one in the same place."""
+
+    def cost(left: Column, right: Column) -> Column:
+        dropped = F.length(F.coalesce(left, right)) + 1
+        return F.when(left == right, 0).otherwise(F.coalesce(F.levenshtein(left, right), dropped))
+
+    return F.aggregate(F.zip_with(x, y, cost), F.lit(0), lambda total, own: total + own)
+
+
+def _greedy_cost(x: Column, y: Column, limit: Column) -> Column:
+    """The characters edited by one walk along both lists of words, which ends beyond ``limit``.
 
     It passes over equal words. Where two differ, it drops the one whose list catches up with the
     other soon, or else respells it.
@@ -47,7 +63,8 @@ def _greedy_cost(x: Column, y: Column) -> Column:
         drop_left = state(i + 1, j, cost + F.length(left) + 1)
         drop_right = state(i, j + 1, cost + F.length(right) + 1)
         return (
-            F.when(left.isNull(), F.when(right.isNull(), before).otherwise(drop_right))
+            F.when(cost > limit, before)
+            .when(left.isNull(), F.when(right.isNull(), before).otherwise(drop_right))
             .when(left == right, state(i + 1, j + 1, cost))
             .when(right.isNull() | catches_up(x, i, y, j), drop_left)
             .when(catches_up(y, j, x, i), drop_right)
