@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from starlex.llm.batches import from_binary
 
 # The larger a slice of texts, the smaller its share of distinct units.
-UNIT_SLICE_SIZE = 1 << 21
-_MEMO_BYTES = 40 << 20
+UNIT_SLICE_SIZE = 1 << 20
+_MEMO_BYTES = 24 << 20
 _MEMO_PAIRS = 1 << 20
 
 
@@ -42,6 +42,8 @@ class UnitMemo:
         while self._units.nbytes + self._results.nbytes > _MEMO_BYTES:
             half = len(self._units) // 2
             self._units, self._results = self._units[:half], self._results[:half]
+        # The arrays grow by copying, and Arrow's allocator would hold on to the earlier copies.
+        pa.default_memory_pool().release_unused()
         encoded = units.dictionary_encode()
         met = pc.index_in(self._units, encoded.dictionary)
         places = np.full(len(encoded.dictionary), -1)
