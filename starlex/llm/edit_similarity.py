@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from starlex.llm.columns import indices, let
 
 _LOOKAHEAD_WORDS = 32
+# Up to this many edits, the exact distance costs less than counting characters.
+_NARROW_BAND = 128
 _ROUNDING = 1e-6
 
 
@@ -16,18 +18,53 @@ def allowed_edits(length: Column, other_length: Column, min_similarity: float) -
 def is_similar(a: Column, b: Column, min_similarity: float) -> Column:
     """Whether one minus the Levenshtein distance over the longer length reaches ``min_similarity``.
 
-    Any edit script bounds the distance from above, so the quadratic computation is needed only
-    where a greedy script costs too much.
+    Equal words at both ends are cut off, which changes no distance. Then any edit script bounds the
+    distance from above and the counts of characters bound it from below, so the quadratic
+    computation is needed only close to the limit.
     """
-    allowed = allowed_edits(F.length(a), F.length(b), min_similarity)
 
-    def has_cheap_script(case: Column) -> Column:
+    def within_limit(case: Column) -> Column:
         x, y, limit = case["x"], case["y"], case["limit"]
-        return (_respelling_cost(x, y) <= limit) | (_greedy_cost(x, y, limit) <= limit)
+        left, right = (F.array_join(F.array_append(words, ""), " ") for words in (x, y))
+        surplus = F.greatest(_surplus(left, right), _surplus(right, left))
+        possible = (limit <= _NARROW_BAND) | (surplus <= limit)
+        exact = F.call_function("levenshtein", left, right, limit.cast("int")) >= 0
+        cheap = (_respelling_cost(x, y) <= limit) | (_greedy_cost(x, y, limit) <= limit)
+        return cheap | (possible & exact)
 
+    allowed = allowed_edits(F.length(a), F.length(b), min_similarity)
     case = F.struct(F.split(a, " ").alias("x"), F.split(b, " ").alias("y"), allowed.alias("limit"))
-    distance = F.call_function("levenshtein", a, b, allowed.cast("int"))
-    return let(case, has_cheap_script) | (distance >= 0)
+    return let(let(let(case, _cut_and_turn), _cut_and_turn), within_limit)
+
+
+def _cut_and_turn(case: Column) -> Column:
+    """Drop the words with which both lists begin, and reverse the rest."""
+
+    def rest(name: str, start: Column) -> Column:
+        return F.reverse(F.slice(case[name], start, F.size(case[name]))).alias(name)
+
+    same = F.zip_with(case["x"], case["y"], lambda left, right: left.eqNullSafe(right))
+    return let(
+        F.array_position(F.array_append(same, False), False).cast("int"),
+        lambda start: F.struct(rest("x", start), rest("y", start), case["limit"].alias("limit")),
+    )
+
+
+def _surplus(a: Column, b: Column) -> Column:
+    """How many characters of ``a`` are left over when those of ``b`` are taken away."""
+
+    def surplus(texts: Column) -> Column:
+        def uses(n: int, character: Column) -> Column:
+            removed = F.octet_length(texts[n]) - F.octet_length(F.replace(texts[n], character))
+            return removed / F.greatest(F.octet_length(character), F.lit(1))
+
+        return F.aggregate(
+            F.array_distinct(F.split(texts[0], "")),
+            F.lit(0.0),
+            lambda total, one: total + F.greatest(uses(0, one) - uses(1, one), F.lit(0.0)),
+        )
+
+    return let(F.array(a, b), surplus)
 
 
 def _respelling_cost(x: Column, y: Column) -> Column:
