@@ -3,6 +3,7 @@
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from typing import NamedTuple
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 # Field numbers of the file's messages: the model, a piece, the trainer and the normaliser.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -28,13 +29,24 @@ class PieceModel:
 
     pieces: tuple[Piece, ...]
     kind: int
+    byte_fallback: bool
+    rewrites: dict[str, str]
     dummy_prefix: bool
     squeeze_spaces: bool
     unknown_surface: str
 
+    @property
+    def user_defined(self) -> list[str]:
+        """Pieces such as ``<mask>``, which the model's maker wants to see kept whole."""
+        return [piece.text for piece in self.pieces if piece.kind == USER_DEFINED]
+
+    @property
+    def unknown_id(self) -> int:
+        return [piece.kind for piece in self.pieces].index(UNKNOWN)
+
     @classmethod
     def read(cls, path: str) -> "PieceModel":
-        """Read a unigram or BPE model with byte fallback whose normaliser changes only spaces."""
+        """Read a unigram or BPE model that marks spaces in the usual way, before a word."""
         model = _fields(Path(path).read_bytes())
         trainer = _settings(b"".join(model[_TRAINER]))
         normaliser = _settings(b"".join(model[_NORMALISER]))
@@ -49,23 +61,56 @@ class PieceModel:
         kind = trainer.get(_MODEL_TYPE, UNIGRAM)
         unsupported = {
             "a word or character model": kind not in (UNIGRAM, BPE),
-            "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "a character map": normaliser.get(_CHARACTER_MAP),
-            "user-defined or unused pieces": any(p.kind in (USER_DEFINED, UNUSED) for p in pieces),
+            "rules for decoding": _settings(b"".join(model[_DENORMALISER])).get(_CHARACTER_MAP),
+            "unused pieces": any(piece.kind == UNUSED for piece in pieces),
         }
         if found := [name for name, present in unsupported.items() if present]:
             raise ValueError(f"{path} is not supported: {', '.join(found)}")
         return cls(
             pieces,
             kind,
+            byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+            rewrites=_rewrites(normaliser.get(_CHARACTER_MAP, b"")),
             dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
             squeeze_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
         )
 
 
+def _rewrites(character_map: bytes) -> dict[str, str]:
+    """The rules of a compiled character map: a double-array trie of bytes, then the outputs.
+
+    A cell of the array is an arc, found at its state XOR its label, or else the place of an output.
+    """
+    if not character_map:
+        return {}
+    (size,) = struct.unpack_from("<I", character_map)
+    cells = struct.unpack_from(f"<{size // 4}I", character_map, 4)
+    outputs = character_map[4 + size :]
+    is_output, is_final = 1 << 31, 1 << 8
+    arcs = defaultdict(list)
+    for at, cell in enumerate(cells):
+        if cell & 0xFF and not cell & is_output:
+            arcs[at ^ cell & 0xFF].append(at)
+
+    @cache
+    def rules_after(at: int) -> list[tuple[bytes, str]]:
+        state = at ^ (cells[at] >> 10 << (8 if cells[at] & 1 << 9 else 0))
+        rules = [
+            (bytes([arc ^ state]) + rest, output)
+            for arc in arcs[state]
+            for rest, output in rules_after(arc)
+        ]
+        if cells[at] & is_final:
+            start = cells[state] - is_output
+            rules.append((b"", outputs[start : outputs.index(0, start)].decode()))
+        return rules
+
+    return {source.decode(): output for source, output in rules_after(0)}
+
+
 def _settings(message: bytes) -> dict[int, int | bytes]:
     return {number: values[-1] for number, values in _fields(message).items()}
 

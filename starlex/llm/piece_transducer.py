@@ -2,15 +2,16 @@
 
 A model is compiled into three machines, which are composed with each input on the fly:
 
-- the normaliser, a deterministic transducer that squeezes and marks spaces;
+- the normaliser, a deterministic transducer that rewrites characters and marks spaces;
 - the lexicon, a trie that turns a piece's characters into its id, with fallback arcs that turn any
-  other character into the ids of its bytes;
+  other character into the ids of its bytes, or into the unknown id if the model has no bytes;
 - the grammar, which weighs pieces in the tropical semiring: weights add up along a path, and the
   lightest path wins. For a unigram model it has one state and charges each piece its negated score.
   The scores of a BPE model are merge ranks, whose sum means nothing. There the state is the
   previous piece, and a piece that merging would not leave after it weighs infinity.
 
-Either way the ids are those that the ``sentencepiece`` library gives.
+Either way the ids are those that the ``sentencepiece`` library gives. The one exception is an exact
+tie in a unigram model, as between two orders of the same pieces, which it leaves to rounding.
 """
 
 import re
@@ -27,16 +28,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.llm.batches import annotate, from_binary, from_lists, ranges, to_binary, to_lists
+from starlex.llm.batches import (
+    annotate,
+    bounds_of,
+    from_binary,
+    from_lists,
+    ranges,
+    to_binary,
+    to_lists,
+)
 from starlex.llm.characters import GOLDEN_32, Characters
 from starlex.llm.columns import whole_text
 from starlex.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNKNOWN, Piece, PieceModel
+from starlex.llm.piece_normaliser import SPACE_MARK, Normaliser, longest_of
 from starlex.llm.subwords import UNIT_SLICE_SIZE, MergeOrder, PairMemo, UnitMemo
 
-SPACE_MARK = "▁"
 _START = ""
 # SentencePiece charges an unknown character this much more than its rarest piece.
 _FALLBACK_PENALTY = 10.0
+# In a unigram model, each byte after the first makes a user-defined piece this much lighter.
+_USER_BONUS = 0.1
 _JOINT_BITS = 20
 _BROKEN_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -65,34 +76,24 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFra
 
     A null or empty list gives the empty text. Control pieces are silent, an id that is null or out
     of range reads as the unknown piece, and each byte that is not part of a character becomes
-    U+FFFD. Decoding undoes encoding, except that U+2581 in a text comes back as a space.
+    U+FFFD. Decoding undoes encoding, except for what the normaliser changed or the model could not
+    spell, and that U+2581 in a text comes back as a space.
     """
     decoder = PieceDecoder(PieceModel.read(model_path))
     return annotate(rows, lambda lists: [decoder.decode(lists)], "decoded string", F.col(ids))
 
 
-class Normaliser:
-    """A deterministic transducer has one path per input, so composing with it is a rewrite."""
-
-    def __init__(self, model: PieceModel):
-        self._squeezes = [("^ +", ""), (f"[ {SPACE_MARK}]+$", ""), ("  +", " ")]
-        self._squeezes *= model.squeeze_spaces
-        self._prefix = SPACE_MARK * model.dummy_prefix
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        for pattern, output in self._squeezes:
-            texts = pc.replace_substring_regex(texts, pattern, output)
-        marked = pc.replace_substring(texts, " ", SPACE_MARK)
-        prefixed = pc.binary_replace_slice(marked, 0, 0, self._prefix)
-        return pc.if_else(pc.equal(marked, ""), marked, prefixed)
-
-
 class PieceTransducer:
     """The three machines of a model."""
 
     def __init__(self, model: PieceModel):
         self._normalise = Normaliser(model)
         costs = {piece.text: -piece.score for piece in model.pieces if piece.kind == NORMAL}
+        # BPE sets user-defined pieces apart before merging; a unigram model weighs them.
+        self._frozen = frozenset(model.user_defined if model.kind == BPE else ())
+        if model.kind != BPE:
+            costs |= {text: _USER_BONUS * (1 - len(text.encode())) for text in model.user_defined}
+        self._byte_fallback, self._unknown = model.byte_fallback, model.unknown_id
         self._outputs = {
             piece.text: array("i", [number]).tobytes() for number, piece in enumerate(model.pieces)
         }
@@ -122,13 +123,27 @@ class PieceTransducer:
         meeting = np.ones(len(characters.codes) + 1, bool)
         meeting[1:-1] = ~self._joined.take(_joints(characters.codes))
         meeting[characters.bounds] = True
+        if self._frozen:
+            self._set_frozen_apart(characters, meeting)
         edges = np.flatnonzero(meeting)
         ids, bounds = self._paths(characters.cut(edges))
-        return to_lists(ids, bounds[np.searchsorted(edges, characters.bounds)])
+        bounds = bounds[np.searchsorted(edges, characters.bounds)]
+        if not self._byte_fallback:
+            ids, bounds = _merge_runs(ids, bounds, self._unknown)
+        return to_lists(ids, bounds)
+
+    def _set_frozen_apart(self, characters: Characters, meeting: np.ndarray) -> None:
+        pattern = re.compile(longest_of(self._frozen))
+        for first, last in pairwise(characters.bounds):
+            for start, end in map(re.Match.span, pattern.finditer(characters.joined, first, last)):
+                meeting[start:end] = False
+                meeting[[start, end]] = True
 
     def _shortest_path(self, stretch: bytes) -> bytes:
         """Relax the arcs of the composed machine, which has no cycle, in order of their ends."""
         text = stretch.decode()
+        if text in self._frozen:
+            return self._outputs[text]
         arcs = self._lexicon.iter(text)
         if not self._alphabet.issuperset(text):
             arcs = sorted([*arcs, *self._fallback_arcs(text)], key=lambda arc: arc[0])
@@ -154,6 +169,8 @@ class PieceTransducer:
 
     def _fallback_arcs(self, text: str) -> list[tuple]:
         def spelled(character: str) -> bytes:
+            if not self._byte_fallback:
+                return array("i", [self._unknown]).tobytes()
             return b"".join(self._outputs[f"<0x{byte:02X}>"] for byte in character.encode())
 
         return [
@@ -173,6 +190,14 @@ def _merge_grammar(costs: dict[str, float]) -> Grammar:
     return lambda state, piece: (piece, 1.0) if order.may_follow(state, piece) else None
 
 
+def _merge_runs(ids: np.ndarray, bounds: np.ndarray, value: int) -> tuple[np.ndarray, np.ndarray]:
+    """Within each text, keep only the first of a run of ``value``."""
+    kept = np.ones(len(ids) + 1, bool)
+    kept[1:-1] = (ids[1:] != value) | (ids[:-1] != value)
+    kept[bounds] = True
+    return ids[kept[:-1]], bounds_of(kept[:-1])[bounds]
+
+
 def _joints(codes: np.ndarray) -> np.ndarray:
     """A hash of each two adjacent characters. A collision only makes a stretch longer."""
     hashes = (codes[:-1] * GOLDEN_32 + codes[1:]) * GOLDEN_32
@@ -193,7 +218,7 @@ class PieceDecoder:
         # A piece that opens a text is read from the second half, where it lacks the added space.
         self._surfaces = pa.array(surfaces + openings, pa.binary())
         self._kinds = np.array([piece.kind for piece in pieces], np.uint8)
-        self._unknown = int(np.flatnonzero(self._kinds == UNKNOWN)[0])
+        self._unknown = model.unknown_id
         self._opens = self._kinds != CONTROL
         if model.squeeze_spaces:
             self._opens &= np.array([bool(opening) for opening in openings])
