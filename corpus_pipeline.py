@@ -6,6 +6,9 @@ stage that is run alone treats them as its operator in ``starlex.llm`` does. Tex
 whole.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,11 @@ from starlex.llm.personal_data import fit_span_model, mask_personal_data
 from starlex.llm.queries import BYTE_PAIR_FILE, CONTEXT_TOKENS, held_out, read_documents
 from starlex.llm.repeats import without_repeats
 from starlex.llm.retrieval_packing import pack_by_retrieval
+from starlex.llm.staged_run import publish_stages
 from starlex.llm.subwords import tokenizer_file
 from starlex.operators.joins import lookup
 from starlex.scratch import store
+from starlex.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,6 +81,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """As ``run``, but publish every stage's result and print its name, row count and path."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output")
+    parser.add_argument("--run-id", required=True, help="repeat it to resume a stopped run")
+    args = parser.parse_args(argv)
+    for result in publish_stages(build_session(), STAGES, args.data_dir, args.output, args.run_id):
+        print(*result, sep="\t")
+
+
 def _wrapped(docs: DataFrame, column: Column | str) -> DataFrame:
     """One column beside the whole ``row``, whose names thus cannot clash with an operator's."""
     return docs.select(column, F.struct("*").alias("row"))
@@ -84,3 +100,7 @@ def _wrapped(docs: DataFrame, column: Column | str) -> DataFrame:
 def _without(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     keyed = _wrapped(docs, key.alias("key"))
     return lookup(keyed, unwanted.toDF("key"), "key", how="left_anti").select("row.*")
+
+
+if __name__ == "__main__":
+    main()
