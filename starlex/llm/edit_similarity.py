@@ -8,6 +8,8 @@ from starlex.llm.columns import indices, let
 _LOOKAHEAD_WORDS = 32
 # Up to this many edits, the exact distance costs less than counting characters.
 _NARROW_BAND = 128
+# Up to this many, it also costs less than trying edit scripts on texts that are not similar.
+_DIRECT_BAND = 64
 _ROUNDING = 1e-6
 
 
@@ -34,7 +36,9 @@ def is_similar(a: Column, b: Column, min_similarity: float) -> Column:
 
     allowed = allowed_edits(F.length(a), F.length(b), min_similarity)
     case = F.struct(F.split(a, " ").alias("x"), F.split(b, " ").alias("y"), allowed.alias("limit"))
-    return let(let(let(case, _cut_and_turn), _cut_and_turn), within_limit)
+    direct = F.call_function("levenshtein", a, b, allowed.cast("int")) >= 0
+    bounded = let(let(let(case, _cut_and_turn), _cut_and_turn), within_limit)
+    return F.when(allowed <= _DIRECT_BAND, direct).otherwise(bounded)
 
 
 def _cut_and_turn(case: Column) -> Column:

@@ -6,8 +6,6 @@ Exchanging one feature for another thus leaves at least one block of every part
 """
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,13 +45,6 @@ def block(fingerprint: Column, number: int) -> Column:
     return F.shiftrightunsigned(fingerprint[f"part_{part}"], place).bitwiseAND(_NIBBLES)
 
 
-def hamming_distance(a: Column, b: Column, parts: int) -> Column:
-    """The share of their bits in which two fingerprints differ."""
-    names = (f"part_{part}" for part in range(parts))
-    bits = reduce(add, (F.bit_count(a[name].bitwiseXOR(b[name])) for name in names))
-    return bits / (parts * BLOCKS_PER_PART * 16)
-
-
 def _ballot(part: int, n: int) -> tuple[Column, Column]:
     """A feature's 16 ``bits`` for a part, and the offset of its block's counter as its ``seat``.
 
