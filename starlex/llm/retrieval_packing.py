@@ -18,13 +18,14 @@ from starlex.llm.characters import WordHasher
 from starlex.llm.columns import document_id, whole_text
 from starlex.llm.repeats import numbered_repeats
 from starlex.llm.subwords import UNIT_SLICE_SIZE
+from starlex.operators.joins import lookup
 
 SHARD_BYTES = 1 << 22
 # Counted on top of its bytes, so that a shard of short texts has a bounded number of them.
 _BYTES_PER_TEXT = 1 << 10
-# The documents of one routing term are split into groups of about this share of a shard.
+# A route with more than this share of a shard is hot, and is split into groups of about that size.
 _GROUP_SHARE = 1 / 8
-_ENCODED = "ids binary, terms binary, weights binary, route bigint, route_documents bigint"
+_ENCODED = "ids binary, terms binary, weights binary, route bigint"
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, "
     "sequence_id bigint, offset bigint, ids binary"
@@ -62,20 +63,18 @@ def pack_by_retrieval(
             to_binary(ended, id_bounds + np.arange(len(id_bounds))),
             to_binary(terms, bounds),
             to_binary(weights.astype(np.float16), bounds),
-            *_routes(terms, weights, bounds, statistics),
+            _routes(terms, weights, bounds),
         ]
 
     # However many documents share a route, they are salted into groups far smaller than a shard.
-    route_bytes = F.col("route_documents") * (F.octet_length("text") + float(_BYTES_PER_TEXT))
-    groups = F.pow(
-        2, F.ceil(F.log2(F.greatest(route_bytes / shard_bytes / _GROUP_SHARE, F.lit(1))))
-    )
-    salt = F.pmod(F.xxhash64("doc_id", "text", "copy"), groups.cast("bigint"))
+    hot = _hot_routes(texts, statistics, shard_bytes * _GROUP_SHARE)
+    salt = F.pmod("ticket", F.coalesce("groups", F.lit(1)))
     shards = (statistics.bytes + statistics.documents * _BYTES_PER_TEXT) // shard_bytes + 1
     shard = F.pmod(F.xxhash64("route", salt), F.lit(shards)).alias("shard")
-    rows = numbered_repeats(texts)
+    rows = numbered_repeats(texts).withColumn("ticket", F.xxhash64("doc_id", "text", "copy"))
+    encoded = annotate(rows, encode, _ENCODED, F.col("text"), slice_size=UNIT_SLICE_SIZE)
     return (
-        annotate(rows, encode, _ENCODED, F.col("text"), slice_size=UNIT_SLICE_SIZE)
+        lookup(encoded, hot, "route", how="left")
         .select(shard, "doc_id", "ids", "terms", "weights")
         .groupBy("shard")
         .applyInArrow(lambda members: _pack_shard(members, window, id_type), _PIECES)
@@ -92,10 +91,27 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _routes(
-    terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, statistics: CorpusStatistics
-) -> tuple[np.ndarray, np.ndarray]:
-    """One term per text, and a bound on the number of documents that can have drawn it.
+def _hot_routes(texts: DataFrame, statistics: CorpusStatistics, group_bytes: float) -> DataFrame:
+    """``(route, groups)`` for the routes whose documents do not fit into one group.
+
+    Drawing the routes in a pass of their own spares storing the encoded corpus.
+    """
+    hasher = WordHasher()
+
+    def draw(batch: pa.Array) -> list:
+        return [_routes(*statistics.weigh(hasher(batch)))]
+
+    sized = texts.withColumn("bytes", F.octet_length("text").cast("bigint") + _BYTES_PER_TEXT)
+    return (
+        annotate(sized, draw, "route bigint", F.col("text"))
+        .groupBy("route")
+        .agg(F.ceil(F.sum("bytes") / group_bytes).alias("groups"))
+        .where(F.col("groups") > 1)
+    )
+
+
+def _routes(terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One term per text.
 
     Terms are drawn in proportion to their weight, with the same random number in every text, so
     that texts which share weighty terms often draw the same. Texts without words share the route 0.
@@ -107,9 +123,8 @@ def _routes(
     rows = owners(bounds)
     drawn = np.flatnonzero(waits == shortest[rows])
     routes = np.zeros(len(shortest), np.int64)
-    crowds = np.full(len(shortest), statistics.documents)
-    routes[rows[drawn]], crowds[rows[drawn]] = terms[drawn], statistics.frequency(terms[drawn])
-    return routes, crowds
+    routes[rows[drawn]] = terms[drawn]
+    return routes
 
 
 def _pack_shard(members: pa.Table, window: int, id_type: np.dtype) -> pa.Table:

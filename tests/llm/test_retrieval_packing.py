@@ -81,6 +81,13 @@ def test_a_crowd_of_equal_texts_is_spread_over_the_shards(spark, text, ids):
     assert shards.total() == 3000 and max(shards.values()) < 700
 
 
+def test_a_common_term_that_few_documents_draw_keeps_them_in_one_shard(spark):
+    texts = ["common"] * 20 + [f"common {prose(n, 30)}" for n in range(1500)]
+    pieces = pack(numbered(spark, texts), shard_bytes=300_000).collect()
+    shards = {piece.doc_id: piece.sequence_id >> 32 for piece in pieces}
+    assert len({shards[n] for n in range(20)}) == 1 < len(set(shards.values()))
+
+
 def test_partitioning_does_not_matter(spark):
     docs = numbered(spark, [prose(n % 40, 20) for n in range(100)])
     layouts = (sorted(pack(docs.repartition(n), shard_bytes=30_000).collect()) for n in (1, 4))
