@@ -1,80 +1,129 @@
-"""All pairs of sparse vectors with a high cosine, by prefix filtering.
+"""All pairs of sparse vectors with a high cosine, by a blocked matrix product.
 
-Terms are ordered rarest first, and an entry's ``rest`` is the norm of its unit vector from that
-entry on. What two vectors share from a term on is at most the product of their rests there. So the
-common terms, whose long lists would pair everything, are left out while candidates are sought, and
-only pairs that the rare terms bring close enough get their exact cosine (Anastasiu and Karypis,
-2014).
+At a low threshold, nearly any two long vectors share terms that no bound can leave out, so a join
+on terms makes several rows for every pair. Here the vectors are packed into blocks of bounded size,
+and one task multiplies two blocks and returns only the pairs that reach the threshold. Each entry
+is shuffled once; the arithmetic is quadratic in the number of blocks.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlex.operators.joins import lookup, tiled_join
-from starlex.operators.sparse import dot_products
 from starlex.scratch import materialize
 
-# The share of the threshold that may lie in terms which the search leaves out.
-_LEFT_OUT = 2 / 3
-_STEPS_PER_DOUBLING = 8
+BLOCK_ITEMS = 1536
+_BLOCK_ENTRIES = 3 << 19
+_CELLS_AT_ONCE = 1 << 21
+# A term that this share of all pairs have in common is cheaper as a column of a dense matrix.
+_DENSE_SHARE = 1 / 500
 
 
-def similar_pairs(vectors: DataFrame, min_cosine: float) -> DataFrame:
+class _Block(NamedTuple):
+    """Unit vectors by term: the ``users`` of each term are a run of ``owners`` and ``weights``."""
+
+    terms: np.ndarray
+    users: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
+
+    def only(self, chosen: np.ndarray) -> "_Block":
+        entries = _ranges((np.cumsum(self.users) - self.users)[chosen], self.users[chosen])
+        return _Block(
+            self.terms[chosen], self.users[chosen], self.owners[entries], self.weights[entries]
+        )
+
+    def dense(self, items: int) -> np.ndarray:
+        matrix = np.zeros((len(self.terms), items))
+        matrix[np.repeat(np.arange(len(self.terms)), self.users), self.owners] = self.weights
+        return matrix
+
+
+def similar_pairs(
+    vectors: DataFrame, min_cosine: float, block_items: int = BLOCK_ITEMS
+) -> DataFrame:
     """``(item_a, item_b, cosine)`` for non-negative vectors given as ``(item, term, weight)``.
 
-    Exactly the pairs with a cosine of at least ``min_cosine``, which must be positive.
+    Exactly the pairs with a cosine of at least ``min_cosine``, which must be positive. Terms are
+    told apart by a hash of 64 bits.
     """
-    entries = materialize(_unit_entries(materialize(vectors.where("weight > 0"))))
-    cosines = dot_products(_candidates(entries, min_cosine), entries)
-    return cosines.where(F.col("dot") >= min_cosine).select(
-        F.least("shorter", "longer").alias("item_a"),
-        F.greatest("shorter", "longer").alias("item_b"),
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for left, right in (pair for batch in batches for pair in zip(*batch.columns)):
+            items, others = left["items"].values, right["items"].values
+            cosines = _cosines(_unpack(left), _unpack(right), len(items), len(others))
+            close = cosines >= min_cosine
+            a, b = np.nonzero(np.triu(close, 1) if left["block"] == right["block"] else close)
+            yield pa.record_batch({"a": items.take(a), "b": others.take(b), "dot": cosines[a, b]})
+
+    kind = vectors.schema["item"].dataType.simpleString()
+    blocks = materialize(_blocks(vectors, kind, block_items))
+    left, right = (blocks.select(F.struct("*").alias(side)) for side in ("left", "right"))
+    tiles = left.hint("shuffle_replicate_nl").join(right, F.expr("left.block <= right.block"))
+    return tiles.mapInArrow(multiply, f"a {kind}, b {kind}, dot double").select(
+        F.least("a", "b").alias("item_a"),
+        F.greatest("a", "b").alias("item_b"),
         F.col("dot").alias("cosine"),
     )
 
 
-def _unit_entries(vectors: DataFrame) -> DataFrame:
-    """``(item, terms, term, users, weight, rest)`` for the terms of two or more vectors.
-
-    Terms of about equal rarity make one step of the order, so a vector of any length has few steps.
-    """
-    users = vectors.groupBy("term").agg(F.count("*").alias("users"))
-    step = F.floor(F.log2("users") * _STEPS_PER_DOUBLING)
-    placed = lookup(vectors, users.withColumn("step", step), "term")
-    whole = Window.partitionBy("item")
-    steps = (
-        placed.groupBy("item", "step")
-        .agg(F.sum(F.col("weight") ** 2).alias("squares"), F.count("*").alias("terms"))
-        .select(
-            "item",
-            "step",
-            F.sum("terms").over(whole).alias("terms"),
-            F.sqrt(F.sum("squares").over(whole)).alias("norm"),
-            F.sqrt(F.sum("squares").over(whole.orderBy(F.desc("step")))).alias("rest"),
-        )
-    )
-    scaled = ((F.col(name) / F.col("norm")).alias(name) for name in ("weight", "rest"))
-    shared = lookup(placed.where("users > 1"), steps, "item", "step")
-    return shared.select("item", "terms", "term", "users", *scaled)
-
-
-def _candidates(entries: DataFrame, min_cosine: float) -> DataFrame:
-    """``(shorter, longer)``: the pairs that the terms left out could lift to ``min_cosine``."""
-    left_out = _LEFT_OUT * min_cosine
-    # Of two rests whose product counts, the larger is at least the square root of the limit.
-    larger = entries.where(F.col("rest") >= math.sqrt(left_out))
-    smaller = entries.where(F.col("rest") >= left_out).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("item", "terms", "weight", "rest")}
-    )
-    ends = F.struct("terms", "item"), F.expr("struct(other_terms AS terms, other_item AS item)")
-    return (
-        tiled_join(larger, smaller, "term", "users", "item", "other_item")
-        .where(F.struct("rest", "item") > F.struct("other_rest", "other_item"))
-        .where(F.col("rest") * F.col("other_rest") >= left_out)
-        .groupBy(F.least(*ends)["item"].alias("shorter"), F.greatest(*ends)["item"].alias("longer"))
-        .agg(F.sum(F.col("weight") * F.col("other_weight")).alias("found"))
-        .where(F.col("found") >= min_cosine - left_out)
-        .drop("found")
+def _blocks(vectors: DataFrame, kind: str, block_items: int) -> DataFrame:
+    """One row per partition, with its ``block`` number, its ``items`` and their unit vectors."""
+    entries = vectors.where("weight > 0 AND item IS NOT NULL AND term IS NOT NULL").select(
+        "item", F.xxhash64("term").alias("term"), F.col("weight").cast("double")
     )
+    size, items = entries.agg(F.count("*"), F.approx_count_distinct("item")).first()
+    count = math.ceil(max(1, size / _BLOCK_ENTRIES, items / block_items))
+    arrays = "terms array<bigint>, users array<bigint>, owners array<int>, weights array<double>"
+    dealt = entries.repartitionById(count, F.pmod(F.hash("item"), F.lit(count)))
+    packed = dealt.mapInArrow(_pack, f"items array<{kind}>, {arrays}")
+    return packed.withColumn("block", F.spark_partition_id())
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    entries = pa.concat_batches(held)
+    items = entries["item"].dictionary_encode()
+    owners = items.indices.to_numpy()
+    terms, weights = entries["term"].to_numpy(), entries["weight"].to_numpy()
+    weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    order = np.argsort(terms)
+    block = _Block(*np.unique(terms, return_counts=True), owners[order], weights[order])
+    lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in (items.dictionary, *block)]
+    yield pa.record_batch(lists, ["items", *_Block._fields])
+
+
+def _unpack(row: pa.StructScalar) -> _Block:
+    return _Block(*(row[name].values.to_numpy() for name in _Block._fields))
+
+
+def _cosines(left: _Block, right: _Block, height: int, width: int) -> np.ndarray:
+    """The product of two blocks: dense over their common terms, entry by entry over the rare."""
+    _, own, theirs = np.intersect1d(left.terms, right.terms, True, return_indices=True)
+    pairs = left.users[own] * right.users[theirs]
+    is_common = pairs > _DENSE_SHARE * height * width
+    common, rare = np.flatnonzero(is_common), np.flatnonzero(~is_common)
+    cosines = np.zeros((height, width))
+    for terms in _portions(common, np.full(len(common), max(height, width))):
+        cosines += left.only(own[terms]).dense(height).T @ right.only(theirs[terms]).dense(width)
+    for terms in _portions(rare, pairs[rare]):
+        a, b = left.only(own[terms]), right.only(theirs[terms])
+        partners = np.repeat(b.users, a.users)
+        met = _ranges(np.repeat(np.cumsum(b.users) - b.users, a.users), partners)
+        cells = np.repeat(a.owners.astype(np.int64) * width, partners) + b.owners[met]
+        np.add.at(cosines.ravel(), cells, np.repeat(a.weights, partners) * b.weights[met])
+    return cosines
+
+
+def _portions(terms: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    return np.split(terms, np.flatnonzero(np.diff(np.cumsum(cells) // _CELLS_AT_ONCE)) + 1)
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
