@@ -12,41 +12,51 @@ from starlex.operators.ratings import product_stats
 from starlex.operators.words import count_words
 from starlex.plans.files import stop_file
 from starlex.scratch import scratch_folder
+from starlex.session import HOT_KEY_ROWS
 from starlex.sources.tables import Tables
+from starlex.sources.text_files import read_stop_file
 from starlex.sources.views import STOP_WORDS_VIEW, query_views
 
-# Words are joined one by one and reviews are counted by rating, so a best-seller is never gathered.
+# A review is shuffled once, as text, to its product's title words. A best-seller's reviews go to
+# several parts, and there is at most one best-seller for each :part_rows reviews.
 TITLE_MENTIONS_STATEMENT = """
-WITH title_words AS (
-    SELECT DISTINCT asin, word
+WITH titles AS (
+    SELECT asin, collect_set(word) AS words
     FROM (SELECT asin, explode(split(lower(regexp_replace(title, :kept_then_deleted, '$1')), ' '))
           FROM metadata) AS pieces (asin, word)
     ANTI JOIN stop_words USING (word)
     WHERE word != ''
+    GROUP BY asin
+),
+best_sellers AS (
+    SELECT asin, ceil(count(*) / :part_rows) AS parts FROM items GROUP BY asin HAVING parts > 1
 ),
-rated AS (
-    SELECT review_id, asin, if(abs(overall) < double('inf'), overall, NULL) AS rating,
-           split(lower(regexp_replace(reviewText, :kept_then_deleted, '$1')), ' ') AS pieces
-    FROM items
+parted_titles AS (
+    SELECT /*+ BROADCAST(best_sellers) */
+           asin, words, explode(sequence(0L, coalesce(parts, 1) - 1)) AS part
+    FROM titles LEFT JOIN best_sellers USING (asin)
 ),
-mentioning AS (
-    SELECT DISTINCT review_id, asin, rating
-    FROM (SELECT review_id, asin, rating, explode(array_distinct(pieces)) AS word FROM rated)
-    SEMI JOIN title_words USING (asin, word)
+parted_reviews AS (
+    SELECT /*+ BROADCAST(best_sellers) */
+           asin, overall, reviewText, pmod(xxhash64(review_id), coalesce(parts, 1)) AS part
+    FROM items LEFT JOIN best_sellers USING (asin)
 ),
 tallies AS (
-    SELECT asin, rating, count_if(mention) AS hits, count_if(NOT mention) - hits AS others
-    FROM (SELECT asin, rating, false AS mention FROM rated
-          UNION ALL SELECT asin, rating, true FROM mentioning)
-    GROUP BY asin, rating
+    SELECT /*+ SHUFFLE_HASH(parted_titles) */
+           asin, if(abs(overall) < double('inf'), overall, NULL) AS rating,
+           arrays_overlap(
+               split(lower(regexp_replace(reviewText, :kept_then_deleted, '$1')), ' '), words
+           ) IS TRUE AS mention,
+           count(*) AS reviews
+    FROM parted_reviews JOIN parted_titles USING (asin, part)
+    GROUP BY ALL
 )
 SELECT asin, sum(hits + others) AS num, sum(hits) AS mentions,
        try_divide(sum(rating * hits), sum(nvl2(rating, hits, 0))) AS mention_avg,
        try_divide(sum(rating * others), sum(nvl2(rating, others, 0))) AS other_avg
-FROM tallies SEMI JOIN title_words USING (asin)
+FROM (SELECT *, if(mention, reviews, 0) AS hits, if(mention, 0, reviews) AS others FROM tallies)
 GROUP BY asin
 """
-from starlex.sources.text_files import read_stop_file
 
 
 def clean_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,5 +199,5 @@ def sql_title_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """In SQL: how often reviews use their product's title words, and how those reviews rate it."""
     tables = Tables(spark, data_dir)
     tables.stop_list().words.createOrReplaceTempView(STOP_WORDS_VIEW)
-    parameters = {"kept_then_deleted": KEPT_THEN_DELETED}
+    parameters = {"kept_then_deleted": KEPT_THEN_DELETED, "part_rows": HOT_KEY_ROWS.get(spark)}
     return query_views(tables.reviews(), tables.products(), TITLE_MENTIONS_STATEMENT, parameters)
