@@ -2,15 +2,16 @@
 
 Groups are found by passing labels back and forth between products and authors, so their number
 grows with the data, and every pass is linear in the reviews. No two products are ever paired.
+The labels are joined by shuffle, since broadcasts would take them through the driver on every pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlex.analyses.audiences import audiences
-from starlex.operators.joins import Measured, lookup, measure, measure_stored
+from starlex.operators.joins import HotKeySplit, lookup, measure, measure_stored
 from starlex.operators.ranking import number_rows, top_k
-from starlex.scratch import materialize_with, store
+from starlex.scratch import materialize_with, store, store_with
 
 # Weights are whole numbers, so their sums, and thus ties, do not depend on the order of addition.
 _WEIGHT_UNITS = 1000
@@ -27,12 +28,18 @@ def recommend(
     Products rank by their share of the reviews in the person's taste group, which ``shrinkage``
     lowers for small groups, plus a little of their share in all reviews.
     """
-    seen, totals = materialize_with(audiences(reviews), reviews=F.count("*"))
-    share = (F.count("*") / max(totals["reviews"], 1)).alias("share")
-    products = measure(seen.groupBy("item").agg(F.count("*").alias("audience"), share))
-    people = seen.groupBy("member").agg(F.count("*").alias("known"))
-    seen = store(lookup(lookup(seen, products, "item"), people, "member"))
-    grouped = lookup(seen, taste_groups(seen.where("known > 1"), passes), "member")
+    seen, totals = store_with(audiences(reviews), reviews=F.count("*"))
+    share = F.col("audience") / max(totals["reviews"], 1)
+    products = store(seen.groupBy("item").agg(F.count("*").alias("audience")))
+    seen = store(_shuffle_join(seen, products, "item", products)).withColumn("share", share)
+    people = store(
+        seen.groupBy("member").agg(F.count("*").alias("known"), F.sum(_weight()).alias("degree"))
+    )
+    known = people.drop("degree")
+    seen = store(_shuffle_join(seen.drop("share"), people, "member", known))
+    groups = taste_groups(seen.where("known > 1").withColumn("share", share), passes)
+    grouped = store(_shuffle_join(seen.drop("degree"), groups, "member", known))
+    seen, grouped, products = (x.withColumn("share", share) for x in (seen, grouped, products))
 
     sizes = grouped.groupBy("group").agg(F.count("*").alias("size"))
     popularity = _POPULARITY_WEIGHT * F.col("share")
@@ -44,38 +51,59 @@ def recommend(
     is_regular = F.col("known") >= min_products
     options = _best_unseen(grouped.where(is_regular), favourites, k).union(
         _best_unseen(
-            seen.where(is_regular).withColumns(everyone), products.rows.withColumns(everyone), k
+            seen.where(is_regular).withColumns(everyone), products.withColumns(everyone), k
         )
     )
     scores = options.groupBy("member", "item").agg(F.max("score").alias("score"))
-    unseen = scores.join(seen, ["member", "item"], "left_anti")
+    unseen = scores.join(seen.where(is_regular).hint("merge"), ["member", "item"], "left_anti")
     chosen = top_k(unseen, k, [F.desc("score"), "item"], ["member"])
     return chosen.select("member", "pos", "item").toDF("reviewer_id", "pos", "asin")
 
 
-def taste_groups(seen: DataFrame, passes: int) -> Measured:
-    """``(member, group)`` from ``(item, member, audience, share)``; each product starts a group."""
+def _weight() -> Column:
     evidence = F.col("audience") / (F.col("audience") + _THIN_AUDIENCE)
-    weight = F.ceil(_WEIGHT_UNITS * evidence / (1 + F.col("share") / _BEST_SELLER_SHARE))
-    links = seen.select("item", "member", weight.alias("weight"))
-    people = _choose_groups(links.withColumn("group", F.xxhash64("item")), "member")
+    return F.ceil(_WEIGHT_UNITS * evidence / (1 + F.col("share") / _BEST_SELLER_SHARE))
+
+
+def _shuffle_join(rows: DataFrame, table: DataFrame, key: str, key_counts: DataFrame) -> DataFrame:
+    return HotKeySplit.of(rows, [key], key_counts).join(table.hint("shuffle_hash"))
+
+
+def taste_groups(seen: DataFrame, passes: int) -> DataFrame:
+    """``(member, group)`` from ``(item, member, audience, share, degree)``.
+
+    A ``degree`` is the weight of all links of the member. Each product starts a group.
+    """
+    links = seen.select("item", "member", _weight().alias("weight"), "degree")
+    items = store(
+        links.groupBy("item").agg(F.count("*").alias("links"), F.sum("weight").alias("volume"))
+    )
+    by_item = HotKeySplit.of(links, ["item"], items.drop("volume"))
+    turned = by_item.join(items.drop("links").hint("shuffle_hash")).drop("degree")
+    by_member = HotKeySplit.of(store(turned.withColumnRenamed("volume", "degree")), ["member"])
+    products = items.select("item", F.xxhash64("item").alias("group"), "volume")
+    people = _choose_groups(by_item, products, "member")
     for _ in range(passes - 1):
-        products = _choose_groups(lookup(links, people, "member"), "item")
-        people = _choose_groups(lookup(links, products, "item"), "member")
-    return people
+        products = _choose_groups(by_member, people, "item")
+        people = _choose_groups(by_item, products, "member")
+    return people.drop("volume")
 
 
-def _choose_groups(links: DataFrame, node: str) -> Measured:
-    """Each node joins the group that has the most of its weight beyond what chance would give."""
+def _choose_groups(links: HotKeySplit, voters: DataFrame, node: str) -> DataFrame:
+    """Each node joins the group that has the most of its weight beyond what chance would give.
+
+    ``links`` carry the ``degree`` of the node. The ``voters`` at their other ends, like the result,
+    have a ``group`` and the ``volume`` of weight that they bring to it.
+    """
     volumes, totals = materialize_with(
-        links.groupBy("group").agg(F.sum("weight").alias("volume")), weight=F.sum("volume")
+        voters.groupBy("group").agg(F.sum("volume").alias("volume")), weight=F.sum("volume")
     )
-    votes = links.groupBy(node, "group").agg(F.sum("weight").alias("votes"))
-    degrees = links.groupBy(node).agg(F.sum("weight").alias("degree"))
+    ballots = links.join(voters.drop("volume").hint("shuffle_hash"))
+    votes = ballots.groupBy(node, "degree", "group").agg(F.sum("weight").alias("votes"))
     excess = F.col("votes") - F.col("degree") * (F.col("volume") / F.lit(totals["weight"]))
-    scored = lookup(lookup(votes, measure_stored(volumes), "group"), degrees, node)
     best = F.max(F.struct(excess, "group"))["group"].alias("group")
-    return measure_stored(store(scored.groupBy(node).agg(best)))
+    scored = lookup(votes, measure_stored(volumes), "group")
+    return store(scored.groupBy(node).agg(best, F.max("degree").alias("volume")))
 
 
 def _best_unseen(histories: DataFrame, scores: DataFrame, k: int) -> DataFrame:
