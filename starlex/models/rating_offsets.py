@@ -2,17 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlex.defaults import RATINGS
-from starlex.operators.joins import lookup
-from starlex.operators.linear import solve_symmetric
-from starlex.scratch import materialize, materialize_with
+from starlex.operators.joins import HotKeySplit, lookup
+from starlex.operators.linear import solve_diagonal_minus_gram
+from starlex.scratch import store, store_with
 from starlex.sinks.output import Output
 
 _LOWEST, _HIGHEST = float(min(RATINGS)), float(max(RATINGS))
-_PRODUCT, _AUTHOR = "p", "a"
 _PRODUCTS_SCHEMA = "asin string, rated bigint, avg double, product_offset double"
 _AUTHORS_SCHEMA = "reviewer_id bigint, author_offset double"
 
@@ -43,36 +42,46 @@ class RatingOffsets:
         """Minimise the squared error on ``signed_ratings`` plus ``penalty`` per squared offset.
 
         The normal equations have one unknown per product and per author, coupled by every review.
+        An author's offset follows from those of their products, so the authors are eliminated
+        exactly, and only the products are solved for.
         """
-        product = F.concat(F.lit(_PRODUCT), "asin")
-        author = F.concat(F.lit(_AUTHOR), F.col("reviewer_id").cast("string"))
-        both_ways = F.stack(F.lit(2), product, author, author, product).alias("node", "other")
-        couplings, totals = materialize_with(
-            ratings.groupBy("asin", "reviewer_id")
-            .agg(F.count("*").alias("coefficient"), F.sum("overall").alias("stars"))
-            .select(both_ways, "coefficient", "stars"),
-            mean=F.sum("stars") / F.sum("coefficient"),
+        pairs, totals = store_with(
+            ratings.groupBy("asin", "reviewer_id").agg(
+                F.count("*").alias("times"), F.sum("overall").alias("stars")
+            ),
+            mean=F.sum("stars") / F.sum("times"),
         )
-        mean = totals["mean"] or (_LOWEST + _HIGHEST) / 2
-        equations = (
-            couplings.groupBy("node")
-            .agg(F.sum("coefficient").alias("rated"), F.sum("stars").alias("stars"))
-            .withColumn("diagonal", F.col("rated") + penalty)
-            .withColumn("target", F.col("stars") - mean * F.col("rated"))
+        mean, times = totals["mean"] or (_LOWEST + _HIGHEST) / 2, F.col("times")
+        surplus = F.sum("stars") - mean * F.sum(times)
+        authors = store(
+            pairs.groupBy("reviewer_id").agg(
+                F.count("*").alias("products"),
+                (F.sum(times) + penalty).alias("inertia"),
+                surplus.alias("surplus"),
+            )
         )
-        solved = materialize(solve_symmetric(equations, couplings, tolerance))
-
-        def side(prefix: str, *columns: Column | str) -> DataFrame:
-            return solved.where(F.col("node").startswith(prefix)).select(*columns)
-
-        key, offset = F.substr("node", F.lit(2)), F.col("solution")
-        avg = (F.col("stars") / F.col("rated")).alias("avg")
-        author_id = key.try_cast("bigint").alias("reviewer_id")
-        return cls(
-            mean,
-            side(_PRODUCT, key.alias("asin"), "rated", avg, offset.alias("product_offset")),
-            side(_AUTHOR, author_id, offset.alias("author_offset")),
+        by_author = HotKeySplit.of(pairs, ["reviewer_id"], authors.drop("inertia", "surplus"))
+        signed = store(by_author.join(authors.hint("shuffle_hash")))
+        # An author of a single product couples it with no other, and only lowers its diagonal.
+        alone = F.sum(F.when(F.col("products") == 1, times * times / F.col("inertia")).otherwise(0))
+        equations = signed.groupBy(F.col("asin").alias("node")).agg(
+            F.sum(times).alias("rated"),
+            (F.sum("stars") / F.sum(times)).alias("avg"),
+            (F.sum(times) + penalty - alone).alias("diagonal"),
+            (surplus - F.sum(times * F.col("surplus") / F.col("inertia"))).alias("target"),
+        )
+        factors = signed.where("products > 1").selectExpr(
+            "asin AS node", "reviewer_id AS link", "times / sqrt(inertia) AS coefficient"
+        )
+        solved = solve_diagonal_minus_gram(equations, factors, tolerance)
+        products = store(
+            solved.selectExpr("node AS asin", "rated", "avg", "solution AS product_offset")
         )
+        by_product = HotKeySplit.of(pairs, ["asin"], products.select("asin", "rated"))
+        offset = (surplus - F.sum(times * F.col("product_offset"))) / (F.sum(times) + penalty)
+        explained = by_product.join(products.select("asin", "product_offset"))
+        author = F.col("reviewer_id").try_cast("bigint").alias("reviewer_id")
+        return cls(mean, products, explained.groupBy(author).agg(offset.alias("author_offset")))
 
     def save(self, folder: str) -> None:
         spark = self.products.sparkSession

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlex.operators.joins import HotKeySplit, Measured, lookup, measure
 from starlex.operators.parallelism import spread
-from starlex.scratch import materialize, materialize_with
+from starlex.scratch import materialize, materialize_with, store
 
 JoinCouplings = Callable[[DataFrame], DataFrame]
 
@@ -43,6 +43,31 @@ def solve_symmetric(
     return equations.join(solved.selectExpr("node AS _id", "solution"), "_id").drop("_id")
 
 
+def solve_diagonal_minus_gram(
+    equations: DataFrame, factors: DataFrame, tolerance: float = 1e-8, max_passes: int = 2000
+) -> DataFrame:
+    """As ``solve_symmetric`` for ``A = diagonal - B B'``, a product that is never formed.
+
+    ``factors`` holds the entries of ``B`` as ``(node, link, coefficient)`` and should be cheap to
+    read again. Such a system is left when one side of a bipartite system is eliminated. It takes
+    about half the passes of the whole system, and they carry no state for that side.
+    """
+    equations = store(equations.withColumn("_id", F.monotonically_increasing_id()))
+    numbers = Measured(equations.select("node", "_id").hint("shuffle_hash"), small=False)
+    factors = store(lookup(factors, numbers, "node").drop("node"))
+    inward = factors.selectExpr("link AS node", "_id AS other", "coefficient")
+    outward = factors.selectExpr("_id AS node", "link AS other", "-coefficient AS coefficient")
+    with _held_in_place(inward, False) as gather, _held_in_place(outward, False) as scatter:
+
+        def join_couplings(vector: DataFrame) -> DataFrame:
+            by_link = gather(vector.hint("merge")).groupBy(F.col("node").alias("other"))
+            return scatter(by_link.agg(F.expr("sum(coefficient * entry) AS entry")).hint("merge"))
+
+        numbered = equations.withColumn("node", F.col("_id"))
+        solved = _conjugate_gradients(numbered, join_couplings, tolerance, max_passes)
+    return equations.join(solved.selectExpr("node AS _id", "solution"), "_id").drop("_id")
+
+
 def _conjugate_gradients(
     equations: DataFrame, join_couplings: JoinCouplings, tolerance: float, max_passes: int
 ) -> DataFrame:
