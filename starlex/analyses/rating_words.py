@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from starlex.defaults import DISPLEASED_RATINGS, RATING_TOP_WORDS, RATINGS
 from starlex.functions.text import runs, tokens
+from starlex.operators.joins import HotKeySplit
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import with_rating
+from starlex.operators.sizing import tasks_for
 from starlex.operators.stop_list import StopList
 from starlex.operators.words import (
     count_words,
@@ -18,6 +20,10 @@ from starlex.operators.words import (
     with_word_arrays,
 )
 from starlex.scratch import materialize_with
+from starlex.session import HOT_KEY_ROWS
+
+# How often a phrase that is just hot turns up in the sample from which the counting is planned.
+_SAMPLED_HOT_ROWS = 1000
 
 
 def counts_by_rating(reviews: DataFrame, stop_list: StopList) -> DataFrame:
@@ -96,7 +102,28 @@ def top_phrases(reviews: DataFrame, stop_list: StopList, k: int = RATING_TOP_WOR
     """Each rating's most frequent phrases of two and of three tokens.
 
     A phrase neither starts nor ends with a stop word, but may have one in the middle.
+
+    Most phrases are rare, so counting them where they are read would hold nearly all of a split in
+    memory. They are dealt to tasks of bounded size first, and only very common ones are counted in
+    place. A sample chooses that plan; the counts are over all reviews.
     """
+    spark, key = reviews.sparkSession, ["rating", "n", "phrase"]
+    share = min(1.0, _SAMPLED_HOT_ROWS / max(1, HOT_KEY_ROWS.get(spark)))
+    sampled = _phrases(reviews.sample(share, seed=0), stop_list)
+    sampled, totals = materialize_with(sampled, uses=F.count("*"))
+    sampled = sampled.repartition(tasks_for(spark, totals["uses"]), *key)
+    expected = sampled.groupBy(*key).agg(F.count("*") / share)
+    split = HotKeySplit.of(_phrases(reviews, stop_list), key, expected)
+    dealt = split.cold_rows.repartition(tasks_for(spark, totals["uses"] / share), *key)
+    counts = dealt.groupBy(*key).count()
+    if split.hot_rows is not None:
+        counts = counts.union(split.hot_rows.groupBy(*key).count())
+    ranked = top_k(counts, k, [F.desc("count"), "phrase"], ["rating", "n"])
+    return ranked.select("rating", "n", "pos", "phrase", "count")
+
+
+def _phrases(reviews: DataFrame, stop_list: StopList) -> DataFrame:
+    """``(rating, n, phrase)`` for every use of a phrase."""
     starts = (
         with_rating(reviews)
         .select("rating", tokens("review_text").alias("tokens"))
@@ -109,13 +136,8 @@ def top_phrases(reviews: DataFrame, stop_list: StopList, k: int = RATING_TOP_WOR
         .select("rating", "first", both_lengths.alias("n", "middle", "last"))
         .where(F.col("last").isNotNull())
     )
-    counts = (
-        stop_list.drop(phrases, "last")
-        .groupBy("rating", "n", F.concat_ws(" ", "first", "middle", "last").alias("phrase"))
-        .count()
-    )
-    ranked = top_k(counts, k, [F.desc("count"), "phrase"], ["rating", "n"])
-    return ranked.select("rating", "n", "pos", "phrase", "count")
+    phrase = F.concat_ws(" ", "first", "middle", "last").alias("phrase")
+    return stop_list.drop(phrases, "last").select("rating", "n", phrase)
 
 
 def sentiment_lexicon(reviews: DataFrame, stop_list: StopList, min_reviews: int = 20) -> DataFrame:
