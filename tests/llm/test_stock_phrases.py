@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starlex.llm import fuzzy_lines
 from tests.llm.corpus import prose
 from tests.llm.test_fuzzy_lines import mistyped, removed_ids
+from tests.usage import usage_of
 
 
 def test_variants_that_share_only_a_stock_phrase_are_all_found(spark, monkeypatch):
@@ -13,3 +14,12 @@ def test_variants_that_share_only_a_stock_phrase_are_all_found(spark, monkeypatc
     lines = [prose(n, 20) for n in range(600)]
     variants = [mistyped(line, 11, n) for n, line in enumerate(lines)]
     assert removed_ids(spark, [*lines, *variants]) == list(range(600, 1200))
+
+
+def test_the_pairs_of_long_lines_with_a_stock_phrase_are_not_shuffled(spark, monkeypatch):
+    phrase = F.array(F.lit(12345).cast("bigint"))
+    monkeypatch.setattr(fuzzy_lines, "excerpt_hashes", lambda *_: phrase)
+    lines = [prose(n, 50) for n in range(600)]
+    with usage_of(spark) as usage:
+        assert removed_ids(spark, [*lines, mistyped(lines[0], 25, 0)]) == [600]
+    assert usage.shuffled_rows < 100 * len(lines)
