@@ -10,6 +10,7 @@ class Usage:
     shuffled_rows: int = 0
     rows_per_task: int = 0
     driver_bytes: int = 0
+    tasks: int = 0
 
 
 @contextmanager
@@ -27,6 +28,7 @@ def usage_of(spark):
     for number in {n for job in jobs for n in job.stageIds if tracker.getStageInfo(n)}:
         stage = metrics.lastStageAttempt(number)
         usage.shuffled_rows += stage.shuffleWriteRecords()
+        usage.tasks += stage.numCompleteTasks()
         tasks = max(1, stage.numCompleteTasks())
         # Every task reports a few kilobytes of metrics.
         usage.driver_bytes += max(0, stage.resultSize() - 15_000 * tasks)
