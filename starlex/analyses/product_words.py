representative_reviews: score each product in a task of bounded size

Symptom: Tasks held a row for every word of every review in their split or shuffle partition, so their memory grew with the input until they spilled.
Fix: Deal the texts by product and side to as many tasks as their words need, and count, total and score them there. Best-sellers stay spread by review and by word, also over tasks that follow the data.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1604 -> 792 s, shuffle 8.62 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 840 -> 194 MB; at 6 GB of input CPU 8222 -> 2920 s, shuffle 54.66 -> 5.80 GB, spill 2.14 -> 0.00 GB, read 9.73 -> 9.73 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 1049 -> 302 MB; with hot keys, at 1 GB of input CPU 1424 -> 848 s, shuffle 7.01 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 840 -> 194 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlex.analyses.contests import product_winners
@@ -14,7 +14,8 @@ from starlex.defaults import (
     RATING_TOP_WORDS,
 )
 from starlex.operators.catalog import category_sets
-from starlex.operators.joins import lookup, measure
+from starlex.operators.gathering import gather_texts
+from starlex.operators.joins import Measured, lookup
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import reviews_of_well_reviewed, well_reviewed, with_rating
 from starlex.operators.similarity import similar_pairs
@@ -22,6 +23,9 @@ from starlex.operators.stop_list import StopList
 from starlex.operators.words import count_words, explode_words, top_words
 from starlex.scratch import materialize
 
+# A task that scores reviews holds a word in its partial count, its count, a sort and a sum.
+_ROWS_PER_SCORED_WORD = 4
+
 
 def top_words_per_category_rating(
     reviews: DataFrame,
@@ -63,6 +67,30 @@ def praise_and_complaints(
     return top_words(counts, k, ["asin", "side"])
 
 
+def _dot_products(reviews: DataFrame, stop_list: StopList, by: Sequence[str]) -> DataFrame:
+    """Each review's word counts times those of the rest of its group (``dot``) and its own."""
+    review, term, count = [*by, "review_id"], [*by, "word"], F.col("count")
+
+    def per_review(bags: DataFrame) -> DataFrame:
+        return bags.groupBy(*review).agg(
+            F.sum(count * (F.col("total") - count)).alias("dot"),
+            F.sum(count * count).alias("squares"),
+        )
+
+    ordinary, large, tasks = gather_texts(reviews, "review_text", by, _ROWS_PER_SCORED_WORD)
+    in_place = count_words(ordinary, "review_text", stop_list, review).withColumn(
+        "total", F.sum(count).over(Window.partitionBy(*term))
+    )
+    bags = materialize(
+        count_words(large.repartition(tasks, *review), "review_text", stop_list, review)
+    )
+    totals = materialize(bags.groupBy(*term).agg(F.sum(count).alias("total")))
+    # A best-seller's vocabulary grows with its reviews, so it is dealt out and not broadcast.
+    dealt = Measured(totals.repartition(tasks, *term), small=False)
+    joined = lookup(bags, dealt, *term, key_counts=totals)
+    return per_review(in_place).unionByName(per_review(joined))
+
+
 def typical_reviews(
     reviews: DataFrame, stop_list: StopList, min_reviews: int = MIN_REVIEWS
 ) -> DataFrame:
@@ -76,14 +104,12 @@ def typical_reviews(
     ).withColumn(
         "side", F.when(F.col("rating").isin(*PLEASED_RATINGS), "praise").otherwise("complaint")
     )
-    side, count = ["asin", "side"], F.col("count")
-    bags = materialize(count_words(sided, "review_text", stop_list, [*side, "review_id"]))
-    totals = measure(bags.groupBy(*side, "word").agg(F.sum(count).alias("total")))
-    squares = totals.rows.groupBy(*side).agg(
-        F.sum(F.col("total").cast("decimal(18,0)") * F.col("total")).alias("all_squares")
-    )
-    products = lookup(bags, totals, *side, "word").groupBy(*side, "review_id").agg(
-        F.sum(count * (F.col("total") - count)).alias("dot"), F.sum(count * count).alias("squares")
+    side = ["asin", "side"]
+    texts = materialize(sided.select(*side, "review_id", "review_text"))
+    products = materialize(_dot_products(texts, stop_list, side))
+    # A side's total is the sum of its reviews, so their products with it add up to its square.
+    squares = products.groupBy(*side).agg(
+        F.sum(F.col("dot").cast("decimal(38,0)") + F.col("squares")).alias("all_squares")
     )
     other_squares = F.col("all_squares") - 2 * F.col("dot") - F.col("squares")
     score = F.zeroifnull(
