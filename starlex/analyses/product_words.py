product_keywords: shuffle each product's texts instead of its word counts

Symptom: The query shuffled three times its input, and more once the vocabulary was too large to broadcast.
Evidence: On 1.2 million reviews, 9.7 million partial counts took 203 MB. They scattered each product over all tasks, so the top lists shuffled another 93 MB.
Fix: Keep a product's counts in the task that its texts are dealt to; best-sellers are still counted where they are read. Only common words, of which there is a bounded number, are broadcast, and only the rows of rare words are shuffled to be weighed.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1297 -> 863 s, shuffle 5.42 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 2.32 GB, longest task 34 -> 4 s, peak JVM execution memory of a task 872 -> 218 MB; at 6 GB of input CPU 7374 -> 4307 s, shuffle 34.83 -> 9.81 GB, spill 9.12 -> 0.00 GB, read 4.64 -> 13.93 GB, longest task 53 -> 11 s, peak JVM execution memory of a task 940 -> 268 MB; with hot keys, at 1 GB of input CPU 1164 -> 914 s, shuffle 4.69 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 2.31 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 805 -> 185 MB.

@@ -15,16 +15,22 @@ from starlex.defaults import (
 )
 from starlex.operators.catalog import category_sets
 from starlex.operators.gathering import gather_texts
-from starlex.operators.joins import Measured, lookup
+from starlex.operators.joins import Measured, lookup, measure
+from starlex.operators.parallelism import merge_splits
 from starlex.operators.ranking import top_k
 from starlex.operators.ratings import reviews_of_well_reviewed, well_reviewed, with_rating
 from starlex.operators.similarity import similar_pairs
+from starlex.operators.sizing import tasks_for
 from starlex.operators.stop_list import StopList
 from starlex.operators.words import count_words, explode_words, top_words
-from starlex.scratch import materialize
+from starlex.scratch import materialize, materialize_with
+from starlex.session import COMMON_WORDS
 
-# A task that scores reviews holds a word in its partial count, its count, a sort and a sum.
+# A task holds a word in a partial and a final count; to score reviews, also in a sort and a sum.
+_ROWS_PER_COUNTED_WORD = 2
 _ROWS_PER_SCORED_WORD = 4
+# Parts of the counts share most of their words, so adding up several together shuffles fewer.
+_PARTS_PER_VOCABULARY = 4
 
 
 def top_words_per_category_rating(
@@ -143,17 +149,45 @@ def winner_words(
     return winners.join(words, "asin").select("category", "asin", "avg", "pos", "word", "count")
 
 
+def _with_users(counts: DataFrame, rows: int) -> DataFrame:
+    """Add ``users``, the number of products with the word, to ``counts`` of so many ``rows``.
+
+    Fewer than n words can each have over 1/n of the rows, so these common ones are broadcast. The
+    rest of the vocabulary grows with the data. Only its rows are shuffled, and none of it is hot.
+    """
+    spark, users = counts.sparkSession, F.count("*")
+    by_word = merge_splits(counts, _PARTS_PER_VOCABULARY).groupBy("word").agg(users.alias("users"))
+    common, covered = materialize_with(
+        by_word.where(F.col("users") * COMMON_WORDS.get(spark) > rows),
+        rows=F.zeroifnull(F.sum("users")),
+    )
+    table = measure(common)
+    # A rare word's row may be sorted twice in its task: by word, and for its product's top list.
+    tasks = tasks_for(spark, 2 * (rows - covered["rows"]))
+    rare = (
+        lookup(counts, table, "word", how="left_anti", key_counts=common)
+        .repartition(tasks, "word")
+        .withColumn("users", users.over(Window.partitionBy("word")))
+    )
+    return lookup(counts, table, "word", key_counts=common).unionByName(rare)
+
+
 def tf_idf(reviews: DataFrame, stop_list: StopList) -> DataFrame:
     """``(asin, word, count, score)``, taking all reviews of a product as one document.
 
     The score is the count times the log of the inverse share of products that use the word.
     """
     coded = reviews.where(F.col("asin").isNotNull())
-    counts = materialize(count_words(coded, "review_text", stop_list, ["asin"]))
+    ordinary, large, _ = gather_texts(coded, "review_text", ["asin"], _ROWS_PER_COUNTED_WORD)
+    counts, size = materialize_with(
+        count_words(ordinary, "review_text", stop_list, ["asin"]).unionByName(
+            count_words(large, "review_text", stop_list, ["asin"])
+        ),
+        rows=F.count("*"),
+    )
     products = counts.select("asin").distinct().count()
-    rarity = counts.groupBy("word").agg(F.log(products / F.count("*")).alias("rarity"))
-    score = F.col("count") * F.col("rarity")
-    return lookup(counts, rarity, "word").select("asin", "word", "count", score.alias("score"))
+    score = F.col("count") * F.log(products / F.col("users"))
+    return _with_users(counts, size["rows"]).select("asin", "word", "count", score.alias("score"))
 
 
 def keywords(reviews: DataFrame, stop_list: StopList, k: int = 10) -> DataFrame:

@@ -20,6 +20,7 @@ class Setting:
 
 ARCHIVE_BYTES = Setting("spark.starlex.archiveBytes", 256 * 1024 * 1024)
 BROADCAST_BYTES = Setting("spark.starlex.broadcastBytes", 64 * 1024 * 1024)
+COMMON_WORDS = Setting("spark.starlex.commonWords", 1_000_000)
 HOT_KEY_ROWS = Setting("spark.starlex.hotKeyRows", 1_000_000)
 INLINE_STOP_WORDS = Setting("spark.starlex.inlineStopWords", 10_000)
 TASK_ROWS = Setting("spark.starlex.taskRows", 1_000_000)

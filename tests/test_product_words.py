@@ -4,10 +4,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
-from starlex.analyses.product_words import typical_reviews
+import pytest
+
+from starlex.analyses.product_words import keywords, typical_reviews
 from starlex.operators.gathering import gather_texts
 from starlex.operators.stop_list import StopList
-from starlex.session import TASK_ROWS
+from starlex.session import BROADCAST_BYTES, COMMON_WORDS, TASK_ROWS
 from starlex.sources.schemas import REVIEWS
 from tests.support import assert_same_rows, frame, made_up_word, new_session, tokens_of
 from tests.usage import usage_of
@@ -59,6 +61,18 @@ def expected_typical_reviews(rows, min_reviews):
         yield from ((*side, len(bags), best, scores[best], r[3]) for r in rows if r[0] == best)
 
 
+def expected_keywords(rows, k):
+    bags = defaultdict(Counter)
+    for _, asin, _, text in rows:
+        if asin is not None and words_of(text):
+            bags[asin].update(words_of(text))
+    users = Counter(word for bag in bags.values() for word in bag)
+    for asin, bag in bags.items():
+        scores = {word: n * math.log(len(bags) / users[word]) for word, n in bag.items()}
+        best = sorted(sorted(scores), key=scores.get, reverse=True)[:k]
+        yield from ((asin, pos, word, bag[word], scores[word]) for pos, word in enumerate(best, 1))
+
+
 def test_typical_reviews_of_odd_rows_match_a_direct_calculation(either_spark):
     rows, stop_list = odd_reviews(), StopList.of(either_spark, STOP_WORDS)
     found = typical_reviews(frame(either_spark, REVIEWS, rows), stop_list, 4)
@@ -81,3 +95,24 @@ def test_a_best_seller_is_never_gathered_and_no_text_is_lost(spark):
     others = Counter(row[1] for row in rows if row[1] != "HOT")
     assert Counter(asin for asin, _ in placed) == others and len(set(placed)) == len(others)
     assert [row.asin for row in large.collect()] == ["HOT"] * (len(rows) - others.total())
+
+
+@pytest.mark.parametrize("common_words", [0, 200, COMMON_WORDS.default])
+def test_keywords_of_odd_rows_match_a_direct_calculation(spark, common_words):
+    spark, rows = new_session(spark, {COMMON_WORDS.key: str(common_words)}), odd_reviews()
+    found = keywords(frame(spark, REVIEWS, rows), StopList.of(spark, STOP_WORDS))
+    assert_same_rows(found.collect(), expected_keywords(rows, 10))
+
+
+def test_keywords_leave_most_counts_unshuffled_though_the_vocabulary_is_not_broadcast(spark):
+    spark = new_session(spark, {BROADCAST_BYTES.key: "30000", COMMON_WORDS.key: "10000"})
+    rng, common = random.Random(0), [made_up_word(n) for n in range(500)]
+    rows = [
+        (n, f"P{n % 300}", 5.0, " ".join([*rng.sample(common, 60), made_up_word(500 + n)]))
+        for n in range(1200)
+    ]
+    with usage_of(spark) as usage:
+        found = keywords(frame(spark, REVIEWS, rows), StopList.of(spark, [])).collect()
+    assert_same_rows(found, expected_keywords(rows, 10))
+    counts = {(asin, word) for _, asin, _, text in rows for word in text.split()}
+    assert usage.shuffled_rows < len(counts) / 2
