review_search: count each review's words once when building the index

Symptom: Building the index counted every review's words twice and then read the finished index back for two totals.
Evidence: On 1.2 million reviews, sampling the range bounds repeated the counting for 15 CPU seconds, and the totals scanned all 13.1 million postings.
Fix: Store the counts in the pass that tokenises the reviews, and take their number and mean length from that same pass. The postings no longer carry a marker column for it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1461 -> 1014 s, shuffle 3.25 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6381 -> 4692 s, shuffle 16.21 -> 14.93 GB, spill 13.53 -> 13.12 GB, read 17.98 -> 15.83 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 1407 -> 1127 s, shuffle 3.25 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,20 +23,22 @@ def _initial() -> Column:
     return F.substring("word", 1, 1).alias("initial")
 
 
-def _postings(worded: DataFrame) -> DataFrame:
-    """One row per run of equal ``words`` in a review's sorted array; counting needs no grouping."""
-    ends = "filter(sequence(1, size(words)), n -> NOT words[n - 1] <=> get(words, n))"
+def _counted(worded: DataFrame) -> DataFrame:
+    """A review's ``runs`` of equal ``words`` in its sorted array; counting needs no grouping."""
+    ends = "filter(sequence(1, size(words)), n -> NOT get(words, n - 1) <=> get(words, n))"
     runs = """transform(ends, (stop, n) ->
         struct(words[stop - 1] AS word, bigint(stop - nvl(get(ends, n - 1), 0)) AS count))"""
-    return (
-        worded.where(F.size("words") > 0)
-        .withColumns({"length": F.size("words"), "ends": F.expr(ends)})
-        .select("review_id", "length", F.posexplode(F.expr(runs)))
-        .selectExpr("col.word", "review_id", "length", "col.count", "pos = 0 AS opens_review")
-        .select("*", _initial())
+    return worded.withColumn("ends", F.expr(ends)).select(
+        "review_id", F.size("words").alias("length"), F.expr(runs).alias("runs")
     )
 
 
+def _postings(counted: DataFrame) -> DataFrame:
+    """One row per review and word that it holds."""
+    words = counted.select("review_id", "length", F.inline("runs"))
+    return words.select("word", "review_id", "length", "count", _initial())
+
+
 class SearchIndex:
     """Postings in one folder per initial, sorted by word, so that a search reads few pages."""
 
@@ -47,18 +49,24 @@ class SearchIndex:
     def build(self, reviews: DataFrame, stop_list: StopList) -> "SearchIndex":
         """Index every word of every review, replacing any earlier index."""
         worded = with_word_arrays(reviews, "review_text", stop_list, ["review_id"])
-        worded, size = store_with(
-            worded.select("review_id", F.sort_array("words").alias("words")),
-            uses=F.sum(F.size("words")),
+        length = F.nullifzero("length")
+        # Dealing by range reads its input twice, first for the bounds, so the counts are stored.
+        counted, size = store_with(
+            _counted(worded.select("review_id", F.sort_array("words").alias("words"))),
+            uses=F.sum(length),
+            reviews=F.count(length),
+            mean_length=F.avg(length),
         )
-        postings, order = _postings(worded), ["initial", "word", "review_id"]
+        postings, order = _postings(counted), ["initial", "word", "review_id"]
         ranged = postings.repartitionByRange(tasks_for(self._spark, size["uses"]), *order)
+        totals = self._spark.range(1, numPartitions=1).select(
+            F.lit(size["reviews"]).cast("bigint").alias("reviews"),
+            F.lit(size["mean_length"]).cast("double").alias("mean_length"),
+        )
         with self._output.publishing() as path:
             in_order = ranged.sortWithinPartitions(*order)
             in_order.write.partitionBy("initial").parquet(f"{path}/postings")
-            stored = self._spark.read.schema(postings.schema).parquet(f"{path}/postings")
-            totals = F.count("*").alias("reviews"), F.avg("length").alias("mean_length")
-            stored.where("opens_review").agg(*totals).write.parquet(f"{path}/totals")
+            totals.write.parquet(f"{path}/totals")
         return self
 
     def search(self, searches: DataFrame, key: str, text: str, k: int = 10) -> DataFrame:

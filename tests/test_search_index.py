@@ -1,9 +1,11 @@
-"""The size of the tasks that build and search the index of reviews."""
+"""The index of reviews: its results on odd rows, and what its tasks read and hold."""
+
+import math
 
 from starlex.jobs.review_search import SearchIndex
 from starlex.operators.stop_list import StopList
 from starlex.sources.schemas import REVIEWS
-from tests.support import frame, made_up_word, new_session
+from tests.support import assert_same_rows, frame, made_up_word, new_session
 from tests.usage import usage_of
 
 
@@ -18,3 +20,35 @@ def test_no_task_holds_more_postings_or_hits_than_set(spark, tmp_path):
         found = index.search(searches, "id", "text", 2).drop("score").collect()
     assert sorted(found) == [(n, *best) for n in range(3) for best in [(1, 7), (2, 57)]]
     assert usage.rows_per_task <= 1500
+
+
+def many_reviews(spark, count):
+    """Reviews made up for the tests, each with 50 of 1,000 words."""
+    texts = (" ".join(made_up_word((n + 7 * i) % 1000) for i in range(50)) for n in range(count))
+    return frame(spark, REVIEWS, [(n, "P", 5.0, text) for n, text in enumerate(texts)])
+
+
+def test_building_does_not_read_the_postings_back(spark, tmp_path):
+    with usage_of(spark) as usage:
+        SearchIndex(spark, str(tmp_path)).build(many_reviews(spark, 200), StopList.of(spark, []))
+    assert usage.scanned_rows < 4 * 200
+
+
+def test_wordless_reviews_do_not_count_and_repeated_ones_count_twice(spark, tmp_path):
+    texts = [(1, "a a b"), (2, "b"), (2, "b"), (3, None), (4, ""), (5, "the 12"), (None, "c b the")]
+    reviews = frame(spark, REVIEWS, [(n, None, None, text) for n, text in texts])
+    index = SearchIndex(spark, str(tmp_path)).build(reviews, StopList.of(spark, ["the"]))
+    asked = [(1, "A a b"), (2, None), (3, "the unknown"), (None, "a")]
+
+    def gain(count, length, holders):
+        return math.log(5 / (holders + 0.5)) * 2.2 * count / (count + 0.3 + 0.9 * length / 1.75)
+
+    assert_same_rows(
+        index.search(frame(spark, "id int, text string", asked), "id", "text").collect(),
+        [
+            (1, 1, 1, gain(2, 3, 1) + gain(1, 3, 4)),
+            (1, 2, 2, 2 * gain(1, 1, 4)),
+            (1, 3, None, gain(1, 2, 4)),
+            (None, 1, 1, gain(2, 3, 1)),
+        ],
+    )

@@ -11,6 +11,7 @@ class Usage:
     rows_per_task: int = 0
     driver_bytes: int = 0
     tasks: int = 0
+    scanned_rows: int = 0
 
 
 @contextmanager
@@ -28,6 +29,7 @@ def usage_of(spark):
     for number in {n for job in jobs for n in job.stageIds if tracker.getStageInfo(n)}:
         stage = metrics.lastStageAttempt(number)
         usage.shuffled_rows += stage.shuffleWriteRecords()
+        usage.scanned_rows += stage.inputRecords()
         usage.tasks += stage.numCompleteTasks()
         tasks = max(1, stage.numCompleteTasks())
         # Every task reports a few kilobytes of metrics.
