review_search: scan the index once per search

Symptom: Every search scanned the stored index twice, to count the reviews that hold each word and again to score them.
Evidence: On 1.2 million reviews, two stages each read nearly all of the 13.1 million postings under the same filter.
Fix: Checkpoint the postings that match a search word, and count and score from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1461 -> 1014 s, shuffle 3.25 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6381 -> 4692 s, shuffle 16.21 -> 14.93 GB, spill 13.53 -> 13.12 GB, read 17.98 -> 15.83 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 1407 -> 1127 s, shuffle 3.25 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -82,6 +82,8 @@ class SearchIndex:
             postings = postings.where(is_one_of("initial", initials) & is_one_of("word", listed))
         else:
             postings = lookup(postings, words, "word", how="left_semi")
+        # The matches are first counted and then scored.
+        postings = materialize(postings.drop("initial"))
 
         holders = postings.groupBy("word").agg(F.count("*").alias("holders"))
         rarity = F.log((reviews + 1) / (F.col("holders") + 0.5))

@@ -34,6 +34,15 @@ def test_building_does_not_read_the_postings_back(spark, tmp_path):
     assert usage.scanned_rows < 4 * 200
 
 
+def test_a_search_scans_the_index_once(spark, tmp_path):
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(many_reviews(spark, 200), StopList.of(spark, []))
+    searches = frame(spark, "id int, text string", [(1, " ".join(map(made_up_word, range(1000))))])
+    with usage_of(spark) as usage:
+        assert len(index.search(searches, "id", "text").collect()) == 10
+    assert usage.scanned_rows < 1.5 * 200 * 50
+
+
 def test_wordless_reviews_do_not_count_and_repeated_ones_count_twice(spark, tmp_path):
     texts = [(1, "a a b"), (2, "b"), (2, "b"), (3, None), (4, ""), (5, "the 12"), (None, "c b the")]
     reviews = frame(spark, REVIEWS, [(n, None, None, text) for n, text in texts])
