review_search: read only the index pages that hold a search word

Symptom: A search for more than ten words read almost the whole index, although it is sorted by word.
Evidence: On 1.2 million reviews, the one scan still read nearly all of the 13.1 million postings. For a longer list, Parquet skips no page between the first and the last word.
Fix: While the matches are read, let Spark hand Parquet up to 500 words one by one. Longer lists are scanned as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1461 -> 1014 s, shuffle 3.25 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6381 -> 4692 s, shuffle 16.21 -> 14.93 GB, spill 13.53 -> 13.12 GB, read 17.98 -> 15.83 GB, longest task 37 -> 28 s, peak JVM execution memory of a task 1208 -> 1107 MB; with hot keys, at 1 GB of input CPU 1407 -> 1127 s, shuffle 3.25 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.77 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -10,12 +10,20 @@ from starlex.operators.sizing import tasks_for
 from starlex.operators.stop_list import StopList
 from starlex.operators.words import explode_tokens, with_word_arrays
 from starlex.scratch import materialize, materialize_with, store_with
+from starlex.session import configured
 from starlex.sinks.output import Output
 
 # The usual constants of BM25: how fast repeats saturate, and how much length matters.
 _K1, _B = 1.2, 0.75
 # Up to this many search words are tested in the scan; more are only joined.
 _PUSHED_WORDS = 10_000
+# Parquet skips the pages between search words only if Spark hands it one test per word. The tests
+# are nested, so thousands would overflow the stack, and each would decode a file's dictionary anew.
+_SOUGHT_WORDS = 500
+_WORD_BY_WORD = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(_SOUGHT_WORDS),
+    "parquet.filter.dictionary.enabled": "false",
+}
 _POSTINGS = "word string, review_id bigint, count bigint, length int, initial string"
 
 
@@ -83,7 +91,8 @@ class SearchIndex:
         else:
             postings = lookup(postings, words, "word", how="left_semi")
         # The matches are first counted and then scored.
-        postings = materialize(postings.drop("initial"))
+        with configured(self._spark, _WORD_BY_WORD if len(listed) <= _SOUGHT_WORDS else {}):
+            postings = materialize(postings.drop("initial"))
 
         holders = postings.groupBy("word").agg(F.count("*").alias("holders"))
         rarity = F.log((reviews + 1) / (F.col("holders") + 0.5))

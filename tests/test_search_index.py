@@ -43,6 +43,20 @@ def test_a_search_scans_the_index_once(spark, tmp_path):
     assert usage.scanned_rows < 1.5 * 200 * 50
 
 
+def test_a_search_for_many_words_skips_the_pages_between_them(spark, tmp_path):
+    spark = new_session(spark, {"parquet.page.row.count.limit": "100"})
+    index = SearchIndex(spark, str(tmp_path))
+    index.build(many_reviews(spark, 1000), StopList.of(spark, []))
+    asked = [(n, made_up_word(n)) for n in range(0, 1000, 25)]
+    settings = spark.conf.getAll
+    with usage_of(spark) as usage:
+        found = index.search(frame(spark, "id int, text string", asked), "id", "text", 99).collect()
+    holders = [(n, (n - 7 * i) % 1000) for n, _ in asked for i in range(50)]
+    assert_same_rows([(row.id, row.review_id) for row in found], holders)
+    assert usage.scanned_rows < 1000 * 50 / 4
+    assert spark.conf.getAll == settings
+
+
 def test_wordless_reviews_do_not_count_and_repeated_ones_count_twice(spark, tmp_path):
     texts = [(1, "a a b"), (2, "b"), (2, "b"), (3, None), (4, ""), (5, "the 12"), (None, "c b the")]
     reviews = frame(spark, REVIEWS, [(n, None, None, text) for n, text in texts])
